@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import audit, cleaning, dashboard, indicators, ingest, insights, star
-from bourse.plans import pipeline
-from bourse.sources.landed import read_landed
-from bourse.sources.storage import Lake
+from bourse.plans import incremental, pipeline
+from bourse.sources.landed import read_landed, stream_landed
+from bourse.sources.storage import BucketedTable, Lake
+from bourse.streaming import bars as streams
 
 # Shared inputs -------------------------------------------------------------------
 
@@ -425,3 +426,70 @@ def duplicate_bar_audit(spark: SparkSession, landing: str) -> DataFrame:
 def late_bar_report(spark: SparkSession, landing: str) -> DataFrame:
     """Ticker-days first landed more than three days late."""
     return audit.late_bars(_bronze(spark, landing))
+
+
+# Incremental and streaming ----------------------------------------------------------
+
+UPDATE_BATCHES = 4
+
+
+def upsert_silver_prices(spark: SparkSession, landing: str, batches: int = UPDATE_BATCHES) -> DataFrame:
+    """Merge the landed bars into the silver price table batch by batch of load time."""
+    lake = Lake.for_run(spark, "upsert_silver_prices")
+    store = incremental.silver_store(spark, lake.path("silver", pipeline.SILVER_PRICES))
+    for batch in incremental.time_batches(_bronze(spark, landing), "ingestion_time", batches):
+        incremental.upsert_silver(store, batch)
+    return store.read()
+
+
+def incremental_volatility_refresh(spark: SparkSession, landing: str, batches: int = UPDATE_BATCHES) -> DataFrame:
+    """Refresh returns and volatility of touched tickers batch by batch of load time."""
+    lake = Lake.for_run(spark, "incremental_volatility_refresh")
+    store = incremental.volatility_store(spark, lake.path("silver", "silver_price_volatility"))
+    for batch in incremental.time_batches(_bronze(spark, landing), "ingestion_time", batches):
+        incremental.refresh_volatility(store, batch)
+    return store.read().select("ticker", "date", "daily_return", "rolling_volatility")
+
+
+def latest_company_profile(spark: SparkSession, landing: str, batches: int = 2) -> DataFrame:
+    """Upsert the newest profile per ticker into the company snapshot, load by load."""
+    lake = Lake.for_run(spark, "latest_company_profile")
+    store = incremental.profile_store(spark, lake.path("silver", "company_snapshot"))
+    for batch in incremental.time_batches(_fundamentals(spark, landing), "ingestion_time", batches):
+        incremental.upsert_profiles(store, batch)
+    return store.read()
+
+
+def stream_price_bars_to_bronze(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream landed price files into the bronze price log until all are consumed."""
+    lake = Lake.for_run(spark, "stream_price_bars_to_bronze")
+    path = lake.path(pipeline.BRONZE, pipeline.BRONZE_PRICES)
+    streams.stream_to_bronze(stream_landed(spark, landing, "price_bars"), path, lake.path("_checkpoints", "bronze_prices"))
+    return pipeline.read_bronze_prices(spark, lake)
+
+
+def streaming_silver_prices(spark: SparkSession, landing: str) -> DataFrame:
+    """Maintain silver prices from the stream of landed bars."""
+    lake = Lake.for_run(spark, "streaming_silver_prices")
+    store = incremental.silver_store(spark, lake.path("silver", pipeline.SILVER_PRICES))
+    streams.stream_silver(stream_landed(spark, landing, "price_bars"), store, lake.path("_checkpoints", "silver"))
+    return store.read()
+
+
+def streaming_latest_bar(spark: SparkSession, landing: str) -> DataFrame:
+    """Maintain the latest bar per ticker from the stream of landed bars."""
+    lake = Lake.for_run(spark, "streaming_latest_bar")
+    store = BucketedTable(spark, lake.path("silver", "latest_bar"), ["ticker"], streams.LATEST_BAR, 16)
+    streams.stream_latest_bar(stream_landed(spark, landing, "price_bars"), store, lake.path("_checkpoints", "latest"))
+    return store.read()
+
+
+def streaming_daily_dollar_volume(spark: SparkSession, landing: str) -> DataFrame:
+    """Maintain market-wide dollar volume per day from the stream of landed bars."""
+    lake = Lake.for_run(spark, "streaming_daily_dollar_volume")
+    winners = BucketedTable(spark, lake.path("silver", "bar_winners"), ["date"], streams.WINNERS, 32)
+    daily = BucketedTable(spark, lake.path("gold", "daily_dollar_volume"), ["date"], streams.DAILY_DOLLAR_VOLUME, 32)
+    streams.stream_daily_dollar_volume(
+        stream_landed(spark, landing, "price_bars"), winners, daily, lake.path("_checkpoints", "daily")
+    )
+    return daily.read()

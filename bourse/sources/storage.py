@@ -178,60 +178,78 @@ class BucketedTable:
     idempotent, repeating a batch after a failure gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, bucket_by: list[str], schema: T.StructType, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = keys
+        self.bucket_by = bucket_by
         self.schema = schema
         self.buckets = buckets
 
-    def read(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+
+    def ensure(self) -> None:
+        ensure_table(self.spark.createDataFrame([], self._full_schema()), self.path, [BUCKET])
 
-    def _read_buckets(self, ids: list[int]) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path).where(F.col(BUCKET).isin(ids))
+    def read(self) -> DataFrame:
+        self.ensure()
+        return self.spark.read.schema(self._full_schema()).parquet(self.path).select(*self.schema.fieldNames())
+
+    def read_buckets(self, ids: list[int]) -> DataFrame:
+        """Rows of some buckets only; the filter prunes the other bucket folders."""
+        self.ensure()
+        return (
+            self.spark.read.schema(self._full_schema())
+            .parquet(self.path)
+            .where(F.col(BUCKET).isin(ids))
+            .select(*self.schema.fieldNames())
+        )
 
-    def upsert(self, changes: DataFrame, merge) -> None:
-        """Merge ``changes`` into the table.
+    def bucket_ids(self, df: DataFrame) -> list[int]:
+        """Buckets that the rows of ``df`` fall in (at most ``buckets`` integers)."""
+        rows = df.select(bucket_of(*self.bucket_by, buckets=self.buckets).alias(BUCKET)).distinct().collect()
+        return sorted(r[0] for r in rows)
 
-        ``merge(current_and_changes)`` receives the union of the stored rows of the
-        touched buckets and the new rows (with the table's columns) and returns
-        the new content of those buckets.
-        """
-        changes = changes.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(*self.keys, buckets=self.buckets))
-        # At most `buckets` small integers: a bounded collect.
-        ids = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+    def replace_buckets(self, ids: list[int], content: DataFrame) -> None:
+        """Make ``content`` the whole content of buckets ``ids``."""
         if not ids:
-            ensure_table(self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0)), self.path, [BUCKET])
             return
-        current = self._read_buckets(ids)
-        combined = current.unionByName(changes).drop(BUCKET)
-        merged = merge(combined).select(*self.schema.fieldNames())
+        self.ensure()
         staged_path = f"{self.path}_staging/{uuid.uuid4().hex}"
         (
-            merged.withColumn(BUCKET, bucket_of(*self.keys, buckets=self.buckets))
+            content.select(*self.schema.fieldNames())
+            .withColumn(BUCKET, bucket_of(*self.bucket_by, buckets=self.buckets))
             .repartition(BUCKET)
             .write.mode("overwrite")
             .partitionBy(BUCKET)
             .parquet(staged_path)
         )
-        staged = self.spark.read.parquet(staged_path)
+        staged = self.spark.read.schema(self._full_schema()).parquet(staged_path)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
-        remove_own(self.spark, staged_path)
-        # A touched bucket that merged to nothing keeps its old files under a
-        # dynamic overwrite; clear it explicitly.
+        # A bucket whose new content is empty is not touched by a dynamic
+        # overwrite; clear it explicitly.
         kept = {r[0] for r in staged.select(BUCKET).distinct().collect()}
         for b in set(ids) - kept:
             remove_own(self.spark, f"{self.path}/{BUCKET}={b}")
+        remove_own(self.spark, staged_path)
+
+    def upsert(self, changes: DataFrame, merge) -> list[int]:
+        """Merge ``changes`` into the table; returns the touched bucket ids.
+
+        ``merge(rows)`` receives the stored rows of the touched buckets together
+        with the new rows (the table's columns) and returns the new content of
+        those buckets.
+        """
+        changes = changes.select(*self.schema.fieldNames())
+        ids = self.bucket_ids(changes)
+        if ids:
+            self.replace_buckets(ids, merge(self.read_buckets(ids).unionByName(changes)))
+        return ids
 
 
 # Versioned builds ---------------------------------------------------------------
