@@ -493,3 +493,11 @@ def streaming_daily_dollar_volume(spark: SparkSession, landing: str) -> DataFram
         stream_landed(spark, landing, "price_bars"), winners, daily, lake.path("_checkpoints", "daily")
     )
     return daily.read()
+
+
+def cross_asset_correlation(spark: SparkSession, landing: str, min_days: int = 30) -> DataFrame:
+    """Correlation of daily returns for every ticker pair with enough common days."""
+    from bourse.operators.correlation import cross_asset_correlation as correlate
+
+    lake = Lake.for_run(spark, "cross_asset_correlation")
+    return correlate(_silver(spark, landing), lake.staging("correlation"), min_days)

@@ -661,7 +661,23 @@ SELECT date, coalesce(sum(close_price * volume), 0.0) AS dollar_volume, count(cl
 FROM days GROUP BY date"""
 )
 
+CROSS_ASSET_CORRELATION = (
+    _ALL_SILVER
+    + """
+, r AS (SELECT ticker, date, daily_return FROM silver WHERE daily_return IS NOT NULL),
+p AS (
+    SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days,
+           covar_samp(a.daily_return, b.daily_return) AS cov,
+           var_samp(a.daily_return) AS va, var_samp(b.daily_return) AS vb
+    FROM r a JOIN r b ON a.date = b.date AND a.ticker < b.ticker
+    GROUP BY 1, 2
+)
+SELECT ticker_a, ticker_b, n_days, CASE WHEN va > 0 AND vb > 0 THEN cov / sqrt(va * vb) END AS correlation
+FROM p WHERE n_days >= 30"""
+)
+
 ALL = {
+    "cross_asset_correlation": CROSS_ASSET_CORRELATION,
     "silver_prices": SILVER_PRICES,
     "upsert_silver_prices": SILVER_PRICES,
     "streaming_silver_prices": SILVER_PRICES,
