@@ -408,6 +408,13 @@ def metric_catalog(spark: SparkSession, landing: str) -> DataFrame:
     return audit.metric_catalog(read_landed(spark, landing, "statement_lines"))
 
 
+def statement_latest_values(spark: SparkSession, landing: str) -> DataFrame:
+    """Latest value per ticker, period and normalised metric name, with restatement counts."""
+    from bourse.operators.statements import latest_values
+
+    return latest_values(read_landed(spark, landing, "statement_lines"))
+
+
 def bronze_preview(spark: SparkSession, landing: str, n: int = 10) -> DataFrame:
     """The first n bronze price rows in a fixed order."""
     return audit.preview(_bronze(spark, landing), n)

@@ -676,7 +676,37 @@ SELECT ticker_a, ticker_b, n_days, CASE WHEN va > 0 AND vb > 0 THEN cov / sqrt(v
 FROM p WHERE n_days >= 30"""
 )
 
+STATEMENT_LATEST_VALUES = """
+WITH k AS (
+    SELECT *, lower(regexp_replace(metric, '\\s', '', 'g')) AS metric_key,
+           value IS NOT NULL AND NOT isnan(value) AS ok
+    FROM statement_lines WHERE metric IS NOT NULL
+),
+names AS (
+    SELECT metric_key, metric FROM (
+        SELECT metric_key, metric, row_number() OVER (PARTITION BY metric_key ORDER BY n DESC, metric) AS r
+        FROM (SELECT metric_key, metric, count(*) AS n FROM k GROUP BY metric_key, metric)
+    ) WHERE r = 1
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, period_end, period_type, metric_key
+        ORDER BY ok DESC, fetched_at DESC, CASE WHEN ok THEN value END DESC NULLS LAST) AS rn
+    FROM k
+),
+agg AS (
+    SELECT ticker, period_end, period_type, metric_key,
+           count(DISTINCT value) FILTER (WHERE ok) AS versions, count(DISTINCT metric) AS spellings
+    FROM k GROUP BY ALL
+)
+SELECT a.ticker, a.period_end, a.period_type, a.metric_key, n.metric,
+       CASE WHEN r.ok THEN r.value END AS value, r.currency, r.fetched_at, a.versions, a.spellings
+FROM agg a
+JOIN ranked r ON r.rn = 1 AND r.ticker IS NOT DISTINCT FROM a.ticker AND r.period_end = a.period_end
+    AND r.period_type = a.period_type AND r.metric_key = a.metric_key
+LEFT JOIN names n ON n.metric_key = a.metric_key"""
+
 ALL = {
+    "statement_latest_values": STATEMENT_LATEST_VALUES,
     "cross_asset_correlation": CROSS_ASSET_CORRELATION,
     "silver_prices": SILVER_PRICES,
     "upsert_silver_prices": SILVER_PRICES,
