@@ -21,17 +21,6 @@ def valid_number(c) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def ranked_desc(c) -> Column:
-    """Sort key that orders larger numbers first and NULL/NaN after every number.
-
-    Used inside a struct compared with ``max``: the flag puts valid values above
-    missing ones, and the value breaks ties between valid ones.
-    """
-    c = col(c)
-    ok = valid_number(c)
-    return F.struct(ok.alias("ok"), F.when(ok, c).alias("v"))
-
-
 def date_key(d) -> Column:
     """Calendar day as the integer yyyymmdd."""
     d = col(d)

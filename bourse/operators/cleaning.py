@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.columns import day_start, growth, nan_to_null, ranked_desc
+from bourse.functions.columns import day_start, growth, nan_to_null
 from bourse.sources import schemas
 
 _RENAMES = [
@@ -23,22 +23,37 @@ _RENAMES = [
     ("bar_volume", "volume"),
 ]
 
-# Rows within one ticker and day compare by the latest load first, then by the
-# larger close, volume, open, high and low, with missing values last.
+# Copies of one (ticker, day) compare by the latest load first, then by the
+# larger close, volume, open, high and low; a missing value (NULL, or NaN
+# turned into NULL) ranks below every number.
 LATEST_COPY_ORDER = ["bar_close", "bar_volume", "bar_open", "bar_high", "bar_low"]
+_SILVER_ORDER = ["close_price", "volume", "open_price", "high_price", "low_price"]
 
 
-def copy_rank(prefix_ingestion: str = "ingestion_time", cols: list[str] | None = None) -> Column:
-    """Struct ordering copies of one bar: ``max`` of it is the winning copy."""
-    cols = cols or LATEST_COPY_ORDER
-    return F.struct(F.col(prefix_ingestion).alias("t"), *[ranked_desc(c).alias(c) for c in cols])
+def copy_key(time_col: str = "ingestion_time", cols: list[str] | None = None, renamed: bool = False) -> Column:
+    """A flat struct whose ``max`` is the winning copy of a bar.
+
+    Spark orders struct fields with NULL lowest, so after NaN becomes NULL a
+    plain ``max`` prefers present values.  The fields are the winning row's
+    values themselves, so no separate payload is carried.  With ``renamed``
+    the columns are already silver-shaped and NaN-free.
+    """
+    cols = cols or (_SILVER_ORDER if renamed else LATEST_COPY_ORDER)
+
+    def value(c: str) -> Column:
+        if renamed or c == "bar_volume":
+            return F.col(c)
+        return nan_to_null(c)
+
+    return F.struct(F.col(time_col).alias("ingestion_time"), *[value(c).alias(c) for c in cols])
 
 
 def latest_copies(bronze: DataFrame) -> DataFrame:
     """One row per (ticker, day): the winning copy, renamed, NaN as NULL.
 
     ``date`` is the calendar day at midnight.  Rows with a NULL ticker are
-    dropped; tickers compare exactly.
+    dropped; tickers compare exactly.  The ``max`` is combined map-side before
+    the shuffle, so many copies of one bar cost one row per task.
     """
     rows = bronze.where(F.col("ticker").isNotNull()).select(
         "ticker",
@@ -46,11 +61,7 @@ def latest_copies(bronze: DataFrame) -> DataFrame:
         "ingestion_time",
         *LATEST_COPY_ORDER,
     )
-    payload = F.struct(
-        "ingestion_time",
-        *[nan_to_null(c).alias(c) if c != "bar_volume" else F.col(c) for c in LATEST_COPY_ORDER],
-    )
-    best = rows.groupBy("ticker", "date").agg(F.max_by(payload, copy_rank()).alias("w"))
+    best = rows.groupBy("ticker", "date").agg(F.max(copy_key()).alias("w"))
     return best.select(
         "date",
         F.col("w.bar_open").alias("open_price"),
@@ -69,9 +80,7 @@ def merge_silver_copies(rows: DataFrame) -> DataFrame:
     The same rule as ``latest_copies``, applied to rows already renamed; used
     by upserts, where stored rows compete with newly landed copies.
     """
-    cols = ["close_price", "volume", "open_price", "high_price", "low_price"]
-    payload = F.struct("ingestion_time", "open_price", "high_price", "low_price", "close_price", "volume")
-    best = rows.groupBy("ticker", "date").agg(F.max_by(payload, copy_rank(cols=cols)).alias("w"))
+    best = rows.groupBy("ticker", "date").agg(F.max(copy_key(renamed=True)).alias("w"))
     return best.select(
         "date",
         "w.open_price",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bourse.functions import payloads
 from bourse.functions.columns import valid_number
@@ -132,13 +133,15 @@ def profile_audit(profiles: DataFrame) -> DataFrame:
 # Indicator pages ----------------------------------------------------------------
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """Pages with ``records``: the parsed record array (element 1), NULL when missing or not an array."""
-    from pyspark.sql import types as T
+    """Pages with ``records``: the parsed record array (element 1), NULL when missing or not an array.
 
-    element = payloads.parse("body")
-    records_json = F.try_variant_get(element, "$[1]", "variant")
-    is_array = F.coalesce(F.schema_of_variant(records_json).startswith("ARRAY"), F.lit(False))
-    records = F.from_json(F.to_json(records_json), T.ArrayType(schemas.INDICATOR_RECORD))
+    ``get_json_object`` extracts element 1 as JSON text without building the
+    whole document; ``from_json`` would wrap a lone object into a one-record
+    array, so the text must start as an array.
+    """
+    element = F.get_json_object("body", "$[1]")
+    is_array = F.coalesce(F.ltrim(element).startswith("["), F.lit(False))
+    records = F.from_json(element, T.ArrayType(schemas.INDICATOR_RECORD))
     return pages.withColumn("records", F.when(is_array, records))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bourse.functions.columns import day_start, nan_to_null
+from bourse.functions.columns import day_start
 from bourse.operators import cleaning, ingest
 from bourse.plans import incremental
 from bourse.sources.storage import BucketedTable, append_load, remove_own
@@ -71,26 +71,23 @@ def stream_silver(stream: DataFrame, store: BucketedTable, checkpoint: str, avai
     return _run(stream, checkpoint, handle, available_now)
 
 
-def _latest_bar_rank():
-    return F.struct(F.col("date").alias("d"), cleaning.copy_rank())
-
-
 def stream_latest_bar(stream: DataFrame, store: BucketedTable, checkpoint: str, available_now: bool = True):
     """Keep the latest bar per ticker: a streaming max per ticker, upserted by ticker.
 
     The aggregation state holds one row per ticker; each micro-batch emits
     the tickers whose latest bar changed (update mode), and the store replaces
-    their rows.
+    their rows.  The latest bar is the newest day, and within it the winning
+    copy (the same rule as the silver cleaning).
     """
     rows = stream.where(F.col("ticker").isNotNull()).withColumn("date", day_start("bar_date"))
-    payload = F.struct(
-        "date",
-        nan_to_null("bar_close").alias("close_price"),
-        F.col("bar_volume").alias("volume"),
-        "ingestion_time",
+    newest = F.max(F.struct(F.col("date").alias("d"), cleaning.copy_key().alias("c"))).alias("w")
+    latest = rows.groupBy("ticker").agg(newest).select(
+        "ticker",
+        F.col("w.d").alias("date"),
+        F.col("w.c.bar_close").alias("close_price"),
+        F.col("w.c.bar_volume").alias("volume"),
+        F.col("w.c.ingestion_time").alias("ingestion_time"),
     )
-    latest = rows.groupBy("ticker").agg(F.max_by(payload, _latest_bar_rank()).alias("w"))
-    latest = latest.select("ticker", "w.date", "w.close_price", "w.volume", "w.ingestion_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The emitted rows are few (one per changed ticker); stage them so the

@@ -28,7 +28,7 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_landing):
 
     text = plan_text(cleaning.latest_copies(ingest.bronze_prices(read_landed(spark, small_landing, "price_bars"))))
     # A partial aggregate runs below the exchange on (ticker, date).
-    assert text.count("partial_max_by") >= 1
+    assert text.count("partial_max(") >= 1
 
 
 def test_no_single_partition_exchange_on_prices(spark, small_landing):
