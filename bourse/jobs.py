@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import audit, cleaning, dashboard, indicators, ingest, insights, star
 from bourse.plans import incremental, pipeline
+from bourse.plans.parallel import run_together
 from bourse.sources.landed import read_landed, stream_landed
 from bourse.sources.storage import BucketedTable, Lake
 from bourse.streaming import bars as streams
@@ -190,9 +191,11 @@ def fact_performance(spark: SparkSession, landing: str) -> DataFrame:
 def build_gold_star(spark: SparkSession, landing: str) -> DataFrame:
     """Build, publish and export the four gold tables; report their row counts."""
     lake = Lake.for_run(spark, "build_gold_star")
-    silver = pipeline.write_silver_prices(spark, _bronze(spark, landing), lake)
-    companies = pipeline.write_clean_companies(spark, _fundamentals(spark, landing), lake)
-    economy = pipeline.write_clean_economy(spark, _uk_indicators(spark, landing), lake)
+    silver, companies, economy = run_together(
+        lambda: pipeline.write_silver_prices(spark, _bronze(spark, landing), lake),
+        lambda: pipeline.write_clean_companies(spark, _fundamentals(spark, landing), lake),
+        lambda: pipeline.write_clean_economy(spark, _uk_indicators(spark, landing), lake),
+    )
     builds = pipeline.build_gold(spark, silver, companies, economy, lake, export_dir=lake.path("gold", "export"))
     return pipeline.gold_row_counts(spark, builds)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.operators import cleaning, ingest, star
+from bourse.plans.parallel import run_together
 from bourse.sources import schemas
 from bourse.sources.landed import read_landed
 from bourse.sources.storage import (
@@ -175,18 +176,25 @@ def build_gold(
     """Build the four gold tables as one build, then publish and export them.
 
     The company dimension is written first and the fact joins the keys as
-    written.  The build becomes current only when all four tables exist, so a
+    written; the date and economy dimensions are written meanwhile.  The
+    build becomes current only when all four tables exist, so a
     stopped build leaves the previous set in place and a rerun starts afresh.
     """
     builds = BuildSet(spark, lake.path(GOLD, "star"))
     build_id = builds.new_build_id()
-    dim_company = write_dim_company(
-        spark, companies, builds.table_path(build_id, GOLD_DIM_COMPANY), lake.staging("company_key")
-    )
-    replace_table(star.fact_performance(silver, dim_company), builds.table_path(build_id, GOLD_FACT))
-    replace_table(star.dim_date(silver), builds.table_path(build_id, GOLD_DIM_DATE))
-    replace_table(
-        star.dim_economy(economy, lake.staging("economy_key")), builds.table_path(build_id, GOLD_DIM_ECONOMY)
+
+    def company_and_fact() -> None:
+        dim_company = write_dim_company(
+            spark, companies, builds.table_path(build_id, GOLD_DIM_COMPANY), lake.staging("company_key")
+        )
+        replace_table(star.fact_performance(silver, dim_company), builds.table_path(build_id, GOLD_FACT))
+
+    run_together(
+        company_and_fact,
+        lambda: replace_table(star.dim_date(silver), builds.table_path(build_id, GOLD_DIM_DATE)),
+        lambda: replace_table(
+            star.dim_economy(economy, lake.staging("economy_key")), builds.table_path(build_id, GOLD_DIM_ECONOMY)
+        ),
     )
     builds.commit(build_id)
     if export_dir:
@@ -216,11 +224,14 @@ def gold_row_counts(spark: SparkSession, builds: BuildSet) -> DataFrame:
 
 
 def refresh(spark: SparkSession, landing: str, lake: Lake) -> BuildSet:
-    """Landed files to gold exports, layer by layer."""
-    bronze = ingest_price_bars(spark, landing, lake)
-    fundamentals = ingest_company_profiles(spark, landing, lake)
-    indicators = ingest_uk_indicators(spark, landing, lake)
-    silver = write_silver_prices(spark, bronze, lake)
-    companies = write_clean_companies(spark, fundamentals, lake)
-    economy = write_clean_economy(spark, indicators, lake)
+    """Landed files to gold exports, layer by layer.
+
+    The three feeds are independent up to gold, so their bronze and silver
+    writes run as three concurrent chains.
+    """
+    silver, companies, economy = run_together(
+        lambda: write_silver_prices(spark, ingest_price_bars(spark, landing, lake), lake),
+        lambda: write_clean_companies(spark, ingest_company_profiles(spark, landing, lake), lake),
+        lambda: write_clean_economy(spark, ingest_uk_indicators(spark, landing, lake), lake),
+    )
     return build_gold(spark, silver, companies, economy, lake, export_dir=lake.path(GOLD, "export"))

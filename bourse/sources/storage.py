@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bourse.plans.parallel import run_together
+
 
 # File system --------------------------------------------------------------
 
@@ -144,12 +146,13 @@ def append_load(df: DataFrame, path: str, load_id: str) -> None:
 
 
 def export_tables(spark: SparkSession, tables: dict[str, str], folder: str) -> dict[str, str]:
-    """Copy stored tables to ``<folder>/<name>`` as Parquet."""
-    out = {}
-    for name, source in tables.items():
-        target = f"{folder.rstrip('/')}/{name}"
-        spark.read.parquet(source).write.mode("overwrite").parquet(target)
-        out[name] = target
+    """Copy stored tables to ``<folder>/<name>`` as Parquet (the copies run concurrently)."""
+    out = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+
+    def copy(name: str):
+        return lambda: spark.read.parquet(tables[name]).write.mode("overwrite").parquet(out[name])
+
+    run_together(*[copy(name) for name in tables])
     return out
 
 
@@ -211,7 +214,13 @@ class BucketedTable:
         return sorted(r[0] for r in rows)
 
     def replace_buckets(self, ids: list[int], content: DataFrame) -> None:
-        """Make ``content`` the whole content of buckets ``ids``."""
+        """Make ``content`` the whole content of buckets ``ids``.
+
+        ``content`` must hold at least one row in each bucket of ``ids`` (an
+        upsert keeps every key it was given); a dynamic overwrite replaces only
+        buckets that receive rows, so an emptied bucket is refused rather than
+        left stale.
+        """
         if not ids:
             return
         self.ensure()
@@ -224,6 +233,12 @@ class BucketedTable:
             .partitionBy(BUCKET)
             .parquet(staged_path)
         )
+        prefix = f"{BUCKET}="
+        staged_ids = {int(n[len(prefix):]) for n in list_names(self.spark, staged_path) if n.startswith(prefix)}
+        emptied = sorted(set(ids) - staged_ids)
+        if emptied:
+            remove_own(self.spark, staged_path)
+            raise ValueError(f"merge left buckets {emptied} of {self.path} empty; an upsert must keep every key")
         staged = self.spark.read.schema(self._full_schema()).parquet(staged_path)
         (
             staged.write.mode("overwrite")
@@ -231,11 +246,6 @@ class BucketedTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
-        # A bucket whose new content is empty is not touched by a dynamic
-        # overwrite; clear it explicitly.
-        kept = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-        for b in set(ids) - kept:
-            remove_own(self.spark, f"{self.path}/{BUCKET}={b}")
         remove_own(self.spark, staged_path)
 
     def upsert(self, changes: DataFrame, merge) -> list[int]:
