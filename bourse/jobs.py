@@ -511,3 +511,27 @@ def cross_asset_correlation(spark: SparkSession, landing: str, min_days: int = 3
 
     lake = Lake.for_run(spark, "cross_asset_correlation")
     return correlate(_silver(spark, landing), lake.staging("correlation"), min_days)
+
+
+def sector_correlation(spark: SparkSession, landing: str, min_days: int = 30) -> DataFrame:
+    """Mean pairwise return correlation within and across sectors (sector of each ticker's newest profile)."""
+    from bourse.operators import correlation
+
+    lake = Lake.for_run(spark, "sector_correlation")
+    pairs = correlation.cross_asset_correlation(_silver(spark, landing), lake.staging("correlation"), min_days)
+    sectors = cleaning.latest_profiles(_fundamentals(spark, landing))
+    return correlation.sector_correlation(pairs, sectors)
+
+
+def liquidity_trend(spark: SparkSession, landing: str) -> DataFrame:
+    """Rolling 20-day average dollar volume per ticker and its change against the 20 days before."""
+    return insights.liquidity_trend(_silver(spark, landing))
+
+
+# Symbol of the market benchmark series among the landed bars.
+BENCHMARK_TICKER = "ZQIX"
+
+
+def benchmark_beta(spark: SparkSession, landing: str, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
+    """Beta and correlation of each ticker's daily returns against the benchmark's."""
+    return insights.benchmark_beta(_silver(spark, landing), benchmark)

@@ -295,3 +295,51 @@ def portfolio_weights(view: DataFrame, periods: int = 252) -> DataFrame:
         (F.col("_inv") / F.lit(inv_total)).alias("risk_parity_weight"),
         mv.alias("mean_variance_weight"),
     )
+
+
+def liquidity_trend(silver: DataFrame, window: int = 20) -> DataFrame:
+    """Per ticker and day: dollar volume, its average over the last ``window`` rows, and the change.
+
+    ``avg_dollar_volume`` is defined once all ``window`` rows of the frame
+    have a dollar volume (close and volume present), like the volatility
+    guard.  ``prior_avg_dollar_volume`` is the same figure ``window`` rows
+    earlier, so the two frames do not overlap, and ``liquidity_change`` is
+    their ratio minus 1: a falling value marks liquidity drying up.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    frame = w.rowsBetween(-(window - 1), 0)
+    dv = F.col("close_price") * F.col("volume")
+    out = silver.select("ticker", "date", dv.alias("dollar_volume"))
+    full = F.count("dollar_volume").over(frame) == window
+    out = out.withColumn("avg_dollar_volume", F.when(full, F.avg("dollar_volume").over(frame)))
+    out = out.withColumn("prior_avg_dollar_volume", F.lag("avg_dollar_volume", window).over(w))
+    return out.withColumn("liquidity_change", growth("avg_dollar_volume", "prior_avg_dollar_volume"))
+
+
+def benchmark_beta(silver: DataFrame, benchmark: str, min_days: int = 30) -> DataFrame:
+    """Per ticker: beta and correlation of daily returns against the benchmark ticker's.
+
+    Only days on which both have a return count; tickers sharing fewer than
+    ``min_days`` such days are left out.  Beta is cov(r, r_b) / var(r_b),
+    NULL when either series is constant.  The benchmark series has one row
+    per trading day, so it is joined as a size-checked broadcast and the
+    ticker rows are never shuffled for the join.
+    """
+    returns = silver.where(F.col("daily_return").isNotNull())
+    bench = returns.where(F.col("ticker") == benchmark).select("date", F.col("daily_return").alias("_rb"))
+    rows = returns.where(F.col("ticker") != benchmark).select("ticker", "date", F.col("daily_return").alias("_r"))
+    joined = rows.join(sized_broadcast(bench), "date", "inner")
+    stats = joined.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.covar_samp("_r", "_rb").alias("_cov"),
+        F.var_samp("_r").alias("_vr"),
+        F.var_samp("_rb").alias("_vb"),
+    )
+    ok = (F.col("_vr") > 0) & (F.col("_vb") > 0)
+    return stats.where(F.col("n_days") >= min_days).select(
+        "ticker",
+        F.lit(benchmark).alias("benchmark"),
+        "n_days",
+        F.when(ok, F.col("_cov") / F.col("_vb")).alias("beta"),
+        F.when(ok, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vb"))).alias("correlation"),
+    )

@@ -661,9 +661,8 @@ SELECT date, coalesce(sum(close_price * volume), 0.0) AS dollar_volume, count(cl
 FROM days GROUP BY date"""
 )
 
-CROSS_ASSET_CORRELATION = (
-    _ALL_SILVER
-    + """
+# Ticker pairs with at least 30 common return days and their correlation.
+_PAIRS = """
 , r AS (SELECT ticker, date, daily_return FROM silver WHERE daily_return IS NOT NULL),
 p AS (
     SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days,
@@ -671,9 +670,69 @@ p AS (
            var_samp(a.daily_return) AS va, var_samp(b.daily_return) AS vb
     FROM r a JOIN r b ON a.date = b.date AND a.ticker < b.ticker
     GROUP BY 1, 2
+),
+pairs AS (
+    SELECT ticker_a, ticker_b, n_days, CASE WHEN va > 0 AND vb > 0 THEN cov / sqrt(va * vb) END AS correlation
+    FROM p WHERE n_days >= 30
+)"""
+
+CROSS_ASSET_CORRELATION = _ALL_SILVER + _PAIRS + "\nSELECT * FROM pairs"
+
+# Newest profile row per ticker; ties on load time go to the larger values, column by column.
+_LATEST_SECTOR = (
+    """
+, sectors AS (
+    SELECT ticker, sector FROM (
+        SELECT ticker, sector, row_number() OVER (PARTITION BY ticker ORDER BY ingestion_time DESC, """
+    + ", ".join(f"{name} DESC NULLS LAST" for name, _, _ in _FIELDS)
+    + """) AS rn
+        FROM fundamentals WHERE ticker IS NOT NULL
+    ) WHERE rn = 1
+)"""
+)
+
+SECTOR_CORRELATION = (
+    _with(_SILVER, _FUNDAMENTALS)
+    + _PAIRS
+    + _LATEST_SECTOR
+    + """
+, labelled AS (
+    SELECT coalesce(sa.sector, 'Unknown') AS s1, coalesce(sb.sector, 'Unknown') AS s2, correlation
+    FROM pairs LEFT JOIN sectors sa ON sa.ticker = pairs.ticker_a LEFT JOIN sectors sb ON sb.ticker = pairs.ticker_b
+)
+SELECT least(s1, s2) AS sector_a, greatest(s1, s2) AS sector_b, count(*) AS pairs,
+       count(correlation) AS correlated, avg(correlation) AS avg_correlation
+FROM labelled GROUP BY 1, 2"""
+)
+
+LIQUIDITY_TREND = (
+    _ALL_SILVER
+    + """
+, d AS (SELECT ticker, date, close_price * volume AS dollar_volume FROM silver),
+a AS (
+    SELECT *, CASE WHEN count(dollar_volume) OVER w20 = 20 THEN avg(dollar_volume) OVER w20 END AS avg_dollar_volume
+    FROM d WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+b AS (SELECT *, lag(avg_dollar_volume, 20) OVER (PARTITION BY ticker ORDER BY date) AS prior_avg_dollar_volume FROM a)
+SELECT ticker, date, dollar_volume, avg_dollar_volume, prior_avg_dollar_volume,
+       CASE WHEN prior_avg_dollar_volume <> 0 THEN avg_dollar_volume / prior_avg_dollar_volume - 1 END AS liquidity_change
+FROM b"""
+)
+
+BENCHMARK_BETA = (
+    _ALL_SILVER
+    + """
+, r AS (SELECT ticker, date, daily_return FROM silver WHERE daily_return IS NOT NULL),
+b AS (SELECT date, daily_return AS rb FROM r WHERE ticker = 'ZQIX'),
+s AS (
+    SELECT r.ticker, count(*) AS n_days, covar_samp(r.daily_return, b.rb) AS cov,
+           var_samp(r.daily_return) AS vr, var_samp(b.rb) AS vb
+    FROM r JOIN b ON r.date = b.date WHERE r.ticker <> 'ZQIX' GROUP BY r.ticker
 )
-SELECT ticker_a, ticker_b, n_days, CASE WHEN va > 0 AND vb > 0 THEN cov / sqrt(va * vb) END AS correlation
-FROM p WHERE n_days >= 30"""
+SELECT ticker, 'ZQIX' AS benchmark, n_days,
+       CASE WHEN vr > 0 AND vb > 0 THEN cov / vb END AS beta,
+       CASE WHEN vr > 0 AND vb > 0 THEN cov / sqrt(vr * vb) END AS correlation
+FROM s WHERE n_days >= 30"""
 )
 
 STATEMENT_LATEST_VALUES = """
@@ -707,6 +766,9 @@ LEFT JOIN names n ON n.metric_key = a.metric_key"""
 
 ALL = {
     "statement_latest_values": STATEMENT_LATEST_VALUES,
+    "sector_correlation": SECTOR_CORRELATION,
+    "liquidity_trend": LIQUIDITY_TREND,
+    "benchmark_beta": BENCHMARK_BETA,
     "cross_asset_correlation": CROSS_ASSET_CORRELATION,
     "silver_prices": SILVER_PRICES,
     "upsert_silver_prices": SILVER_PRICES,
