@@ -418,6 +418,17 @@ def statement_latest_values(spark: SparkSession, landing: str) -> DataFrame:
     return latest_values(read_landed(spark, landing, "statement_lines"))
 
 
+def data_quality_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Failing rows per landed table and check, with totals and shares."""
+    return audit.data_quality_report(
+        read_landed(spark, landing, "price_bars"),
+        read_landed(spark, landing, "company_profiles"),
+        read_landed(spark, landing, "statement_lines"),
+        read_landed(spark, landing, "indicator_pages"),
+        read_landed(spark, landing, "watchlist"),
+    )
+
+
 def bronze_preview(spark: SparkSession, landing: str, n: int = 10) -> DataFrame:
     """The first n bronze price rows in a fixed order."""
     return audit.preview(_bronze(spark, landing), n)

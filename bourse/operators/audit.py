@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import valid_number
+from bourse.operators import ingest
+from bourse.operators.statements import canonical_metric_names, metric_key
 from bourse.plans.joins import sized_broadcast
 
 PREVIEW_ORDER = [
@@ -84,3 +86,84 @@ def unused_days(dates: DataFrame, fact: DataFrame) -> DataFrame:
     """Date-dimension days that no fact row uses."""
     used = fact.select("date_key").distinct()
     return dates.join(sized_broadcast(used), "date_key", "left_anti").select("date_key", "full_date")
+
+
+# Data-quality report ------------------------------------------------------------
+
+
+def _rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
+    """One row per rule with its failing rows and the table's rows, from a single aggregate pass."""
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count(F.when(cond, F.lit(1))).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)],
+    )
+    checks = F.array(
+        *[F.struct(F.lit(name).alias("check_name"), F.col(f"_r{i}").alias("n")) for i, (name, _) in enumerate(rules)]
+    )
+    return agg.select(F.explode(checks).alias("c"), "_total").select(
+        F.lit(table).alias("table_name"), "c.check_name", F.col("c.n").alias("failing_rows"), F.col("_total").alias("total_rows")
+    )
+
+
+def _repeat_count(df: DataFrame, table: str, check: str, keys: list[Column]) -> DataFrame:
+    """Rows beyond the first of each key: copies are counted per key (combined map-side), then summed."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("failing_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
+    ).select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing_rows", "total_rows")
+
+
+def data_quality_report(
+    bars: DataFrame, profiles: DataFrame, statements: DataFrame, pages: DataFrame, watchlist: DataFrame
+) -> DataFrame:
+    """Failing rows per landed table and check, with the table's rows and the failing share.
+
+    Row rules come from the loaders (bar validation, profile parsing, page
+    records) plus tidiness checks (a metric spelled otherwise than its most
+    frequent spelling, a ticker not upper case and trimmed); repeat checks count rows beyond the
+    first of each key, such as a bar landed again or a batch landed twice.
+    Every part is an aggregate, so the report costs one pass per rule set and
+    one grouped pass per repeat check, whatever the skew of the keys.
+    """
+    t = F.col("ticker")
+    names = canonical_metric_names(statements).select("metric_key", F.col("metric").alias("_canonical"))
+    keyed = statements.withColumn("metric_key", metric_key("metric")).join(sized_broadcast(names), "metric_key", "left")
+    parts = [
+        _rule_counts(bars, "price_bars", ingest.bar_rules()),
+        _repeat_count(bars, "price_bars", "repeated_bar_copy", [F.col("ticker"), F.to_date("bar_date")]),
+        _repeat_count(bars, "price_bars", "exact_duplicate_row", [F.col(c) for c in bars.columns]),
+        _rule_counts(profiles, "company_profiles", ingest.profile_rules()),
+        _repeat_count(profiles, "company_profiles", "exact_duplicate_row", [F.col(c) for c in profiles.columns]),
+        _rule_counts(
+            keyed,
+            "statement_lines",
+            [
+                ("missing_value", ~valid_number("value")),
+                ("noncanonical_metric", F.coalesce(F.col("metric") != F.col("_canonical"), F.lit(False))),
+            ],
+        ),
+        _repeat_count(
+            statements,
+            "statement_lines",
+            "repeated_line",
+            [F.col("ticker"), F.col("period_end"), F.col("period_type"), metric_key("metric")],
+        ),
+        _rule_counts(
+            ingest.page_records(pages), "indicator_pages", [("page_without_records", F.col("records").isNull())]
+        ),
+        _repeat_count(
+            pages, "indicator_pages", "repeated_page", [F.col("country_code"), F.col("indicator_code"), F.col("page")]
+        ),
+        _rule_counts(
+            watchlist,
+            "watchlist",
+            [("untidy_ticker", F.coalesce(t != F.upper(F.trim(t)), F.lit(False)))],
+        ),
+        _repeat_count(watchlist, "watchlist", "repeated_entry", [F.col("list_name"), F.col("ticker")]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    share = F.when(F.col("total_rows") > 0, F.col("failing_rows") / F.col("total_rows"))
+    return out.withColumn("failing_share", share)

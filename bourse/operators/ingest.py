@@ -68,8 +68,8 @@ def select_universe(prices: DataFrame, watchlist: DataFrame, list_name: str) ->
     return joined.where(F.col("_from").isNull() | (F.col("bar_date") >= F.col("_from"))).select(*schemas.PRICE_COLUMNS)
 
 
-def bar_failures(prices: DataFrame) -> Column:
-    """Sorted names of the validation rules a landed bar fails (empty if none)."""
+def bar_rules() -> list[tuple[str, Column]]:
+    """Validation rules of a landed bar: (name, condition that is true when the bar fails)."""
     t = F.col("ticker")
     trimmed = F.trim(t)
     price_cols = ["bar_open", "bar_high", "bar_low", "bar_close"]
@@ -86,7 +86,12 @@ def bar_failures(prices: DataFrame) -> Column:
         ("date_not_midnight", F.col("bar_date") != F.to_date("bar_date").cast("timestamp_ntz")),
         ("missing_volume", F.col("bar_volume").isNull()),
     ]
-    flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
+    return [(name, F.coalesce(cond, F.lit(False))) for name, cond in rules]
+
+
+def bar_failures(prices: DataFrame) -> Column:
+    """Sorted names of the validation rules a landed bar fails (empty if none)."""
+    flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in bar_rules()])
     return F.array_sort(F.filter(flagged, lambda x: x.isNotNull()))
 
 
@@ -111,8 +116,8 @@ def load_fundamentals(profiles: DataFrame) -> DataFrame:
     return parsed.select("ticker", *fields, F.col("fetched_at").alias("ingestion_time"))
 
 
-def profile_audit(profiles: DataFrame) -> DataFrame:
-    """One row per landed profile and reason it cannot give a usable row."""
+def profile_rules() -> list[tuple[str, Column]]:
+    """Reasons a landed profile cannot give a usable row: (name, condition)."""
     v = payloads.parse("body")
     t = F.col("ticker")
     any_value = None
@@ -120,11 +125,16 @@ def profile_audit(profiles: DataFrame) -> DataFrame:
         has = payloads.has_value(v, key)
         any_value = has if any_value is None else (any_value | has)
     valid = payloads.is_object(v)
-    reasons = F.array(
-        F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing_ticker")),
-        F.when(~valid, F.lit("invalid_body")),
-        F.when(valid & ~F.coalesce(any_value, F.lit(False)), F.lit("empty_body")),
-    )
+    return [
+        ("missing_ticker", t.isNull() | (F.trim(t) == "")),
+        ("invalid_body", ~valid),
+        ("empty_body", valid & ~F.coalesce(any_value, F.lit(False))),
+    ]
+
+
+def profile_audit(profiles: DataFrame) -> DataFrame:
+    """One row per landed profile and reason it cannot give a usable row."""
+    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in profile_rules()])
     return profiles.select(
         "ticker", "fetched_at", F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason")
     )

@@ -610,8 +610,9 @@ WITH f AS (
 SELECT ticker, day, first_ingested, CAST(date_diff('day', day, CAST(first_ingested AS DATE)) AS INTEGER) AS delay_days
 FROM f WHERE first_ingested > CAST(day AS TIMESTAMP) + INTERVAL 72 HOUR"""
 
-PRICE_BAR_VALIDATION = """
-WITH r AS (
+# Each landed bar with the sorted names of the validation rules it fails.
+_BAR_REASONS = """
+bar_reasons AS (
     SELECT *, list_sort(list_filter([
         CASE WHEN ticker IS NULL OR trim(ticker) = '' THEN 'missing_ticker' END,
         CASE WHEN ticker IS NOT NULL AND trim(ticker) <> '' AND ticker <> upper(trim(ticker)) THEN 'untidy_ticker' END,
@@ -625,12 +626,14 @@ WITH r AS (
         CASE WHEN bar_volume IS NULL THEN 'missing_volume' END
     ], lambda x: x IS NOT NULL)) AS reasons
     FROM price_bars
-)
-SELECT * FROM r WHERE len(reasons) > 0"""
+)"""
 
-PROFILE_PARSE_AUDIT = (
+PRICE_BAR_VALIDATION = _with(_BAR_REASONS) + "\nSELECT * FROM bar_reasons WHERE len(reasons) > 0"
+
+# Per landed profile: whether the body is a JSON object, and whether it is one without any used key.
+_PROFILE_CHECKS = (
     """
-WITH p AS (
+p AS (
     SELECT ticker, fetched_at, json_valid(body) AND json_type(body) = 'OBJECT' AS ok,
            CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS body
     FROM company_profiles
@@ -640,7 +643,12 @@ q AS (
     + " OR ".join(f"coalesce(json_type(body, '$.{k}') <> 'NULL', false)" for _, k, _ in _FIELDS)
     + """) AS empty
     FROM p
+)"""
 )
+
+PROFILE_PARSE_AUDIT = (
+    _with(_PROFILE_CHECKS)
+    + """
 SELECT ticker, fetched_at, 'missing_ticker' AS reason FROM q WHERE ticker IS NULL OR trim(ticker) = ''
 UNION ALL SELECT ticker, fetched_at, 'invalid_body' FROM q WHERE NOT ok
 UNION ALL SELECT ticker, fetched_at, 'empty_body' FROM q WHERE empty"""
@@ -764,7 +772,96 @@ JOIN ranked r ON r.rn = 1 AND r.ticker IS NOT DISTINCT FROM a.ticker AND r.perio
     AND r.period_type = a.period_type AND r.metric_key = a.metric_key
 LEFT JOIN names n ON n.metric_key = a.metric_key"""
 
+
+def _rule_rows(table: str, source: str, checks: list[tuple[str, str]]) -> list[str]:
+    return [
+        f"SELECT '{table}' AS table_name, '{name}' AS check_name, "
+        f"count(*) FILTER (WHERE {cond}) AS failing_rows, count(*) AS total_rows FROM {source}"
+        for name, cond in checks
+    ]
+
+
+def _repeat_rows(table: str, check: str, source: str, keys: str) -> str:
+    return (
+        f"SELECT '{table}', '{check}', coalesce(sum(n - 1), 0), coalesce(sum(n), 0) "
+        f"FROM (SELECT count(*) AS n FROM {source} GROUP BY {keys})"
+    )
+
+
+# Lines keyed by spelling-insensitive metric, with the most frequent spelling of each key.
+_STATEMENT_NAMES = """
+lines AS (SELECT *, lower(regexp_replace(metric, '\\s', '', 'g')) AS metric_key FROM statement_lines),
+spellings AS (
+    SELECT metric_key, metric, row_number() OVER (PARTITION BY metric_key ORDER BY n DESC, metric) AS r
+    FROM (SELECT metric_key, metric, count(*) AS n FROM lines WHERE metric IS NOT NULL GROUP BY ALL)
+),
+named AS (
+    SELECT lines.*, s.metric AS canonical FROM lines LEFT JOIN spellings s ON s.metric_key = lines.metric_key AND s.r = 1
+)"""
+
+_BAR_RULE_NAMES = [
+    "missing_ticker",
+    "untidy_ticker",
+    "missing_close",
+    "nonpositive_price",
+    "high_below_low",
+    "date_not_midnight",
+    "missing_volume",
+]
+
+DATA_QUALITY_REPORT = (
+    _with(_BAR_REASONS, _PROFILE_CHECKS, _STATEMENT_NAMES)
+    + """
+, checks AS (
+"""
+    + "\nUNION ALL ".join(
+        _rule_rows("price_bars", "bar_reasons", [(n, f"list_contains(reasons, '{n}')") for n in _BAR_RULE_NAMES])
+        + [
+            _repeat_rows("price_bars", "repeated_bar_copy", "price_bars", "ticker, CAST(bar_date AS DATE)"),
+            _repeat_rows(
+                "price_bars",
+                "exact_duplicate_row",
+                "price_bars",
+                "bar_date, bar_open, bar_high, bar_low, bar_close, adj_close, bar_volume, ticker, ingestion_time",
+            ),
+        ]
+        + _rule_rows(
+            "company_profiles",
+            "q",
+            [
+                ("missing_ticker", "ticker IS NULL OR trim(ticker) = ''"),
+                ("invalid_body", "NOT ok"),
+                ("empty_body", "empty"),
+            ],
+        )
+        + [_repeat_rows("company_profiles", "exact_duplicate_row", "company_profiles", "ticker, body, fetched_at")]
+        + _rule_rows(
+            "statement_lines",
+            "named",
+            [
+                ("missing_value", "value IS NULL OR isnan(value)"),
+                ("noncanonical_metric", "coalesce(metric <> canonical, false)"),
+            ],
+        )
+        + [_repeat_rows("statement_lines", "repeated_line", "lines", "ticker, period_end, period_type, metric_key")]
+        + _rule_rows(
+            "indicator_pages",
+            "indicator_pages",
+            [("page_without_records", "NOT coalesce(json_type(body, '$[1]') = 'ARRAY', false)")],
+        )
+        + [_repeat_rows("indicator_pages", "repeated_page", "indicator_pages", "country_code, indicator_code, page")]
+        + _rule_rows("watchlist", "watchlist", [("untidy_ticker", "coalesce(ticker <> upper(trim(ticker)), false)")])
+        + [_repeat_rows("watchlist", "repeated_entry", "watchlist", "list_name, ticker")]
+    )
+    + """
+)
+SELECT table_name, check_name, CAST(failing_rows AS BIGINT) AS failing_rows, CAST(total_rows AS BIGINT) AS total_rows,
+       CASE WHEN total_rows > 0 THEN failing_rows / total_rows END AS failing_share
+FROM checks"""
+)
+
 ALL = {
+    "data_quality_report": DATA_QUALITY_REPORT,
     "statement_latest_values": STATEMENT_LATEST_VALUES,
     "sector_correlation": SECTOR_CORRELATION,
     "liquidity_trend": LIQUIDITY_TREND,
