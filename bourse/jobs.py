@@ -545,4 +545,5 @@ BENCHMARK_TICKER = "ZQIX"
 
 def benchmark_beta(spark: SparkSession, landing: str, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
     """Beta and correlation of each ticker's daily returns against the benchmark's."""
-    return insights.benchmark_beta(_silver(spark, landing), benchmark)
+    lake = Lake.for_run(spark, "benchmark_beta")
+    return insights.benchmark_beta(_silver(spark, landing), benchmark, lake.staging("benchmark"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bourse.functions.columns import days_since_epoch, growth
 from bourse.operators.indicators import latest_values
 from bourse.plans.joins import sized_broadcast
+from bourse.sources.storage import write_checkpointed
 
 MACRO_SERIES = [("GDP_GROWTH", "gdp_growth"), ("INFLATION", "inflation"), ("UNEMPLOYMENT", "unemployment")]
 
@@ -316,17 +317,21 @@ def liquidity_trend(silver: DataFrame, window: int = 20) -> DataFrame:
     return out.withColumn("liquidity_change", growth("avg_dollar_volume", "prior_avg_dollar_volume"))
 
 
-def benchmark_beta(silver: DataFrame, benchmark: str, min_days: int = 30) -> DataFrame:
+def benchmark_beta(silver: DataFrame, benchmark: str, staging_path: str, min_days: int = 30) -> DataFrame:
     """Per ticker: beta and correlation of daily returns against the benchmark ticker's.
 
     Only days on which both have a return count; tickers sharing fewer than
     ``min_days`` such days are left out.  Beta is cov(r, r_b) / var(r_b),
     NULL when either series is constant.  The benchmark series has one row
-    per trading day, so it is joined as a size-checked broadcast and the
-    ticker rows are never shuffled for the join.
+    per trading day; it is written to ``staging_path`` first, so the size
+    check before broadcasting it sees its real size rather than an estimate
+    inherited from the whole price table, and the ticker rows are never
+    shuffled for the join.
     """
     returns = silver.where(F.col("daily_return").isNotNull())
-    bench = returns.where(F.col("ticker") == benchmark).select("date", F.col("daily_return").alias("_rb"))
+    bench = write_checkpointed(
+        returns.where(F.col("ticker") == benchmark).select("date", F.col("daily_return").alias("_rb")), staging_path
+    )
     rows = returns.where(F.col("ticker") != benchmark).select("ticker", "date", F.col("daily_return").alias("_r"))
     joined = rows.join(sized_broadcast(bench), "date", "inner")
     stats = joined.groupBy("ticker").agg(

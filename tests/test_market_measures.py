@@ -46,7 +46,7 @@ def test_liquidity_trend_waits_for_full_frames(spark):
     assert len(b) == 1 and b[0].dollar_volume is None and b[0].avg_dollar_volume is None
 
 
-def test_benchmark_beta_matches_numpy(spark):
+def test_benchmark_beta_matches_numpy(spark, scratch):
     rng = np.random.default_rng(7)
     bench = rng.normal(0, 0.01, 60)
     noise = rng.normal(0, 0.002, 60)
@@ -56,7 +56,7 @@ def test_benchmark_beta_matches_numpy(spark):
     rows += [("X", d, 1.0, 1, None if d == 5 else float(1.5 * bench[d] + noise[d])) for d in x_days]
     rows += [("FLAT", d, 1.0, 1, 0.0) for d in range(60)]  # constant returns
     rows += [("SHORT", d, 1.0, 1, 0.01) for d in range(10)]  # too few common days
-    out = {r.ticker: r for r in insights.benchmark_beta(silver(spark, rows), "IDX", min_days=30).collect()}
+    out = {r.ticker: r for r in insights.benchmark_beta(silver(spark, rows), "IDX", scratch + "/bench", min_days=30).collect()}
     assert set(out) == {"X", "FLAT"}
     used = [d for d in x_days if d != 5]
     xr = np.array([1.5 * bench[d] + noise[d] for d in used])
