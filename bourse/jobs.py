@@ -134,7 +134,8 @@ def silver_prices(spark: SparkSession, landing: str) -> DataFrame:
 
 def silver_prices_all_loads(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed bar renamed, with returns over the load order."""
-    return cleaning.silver_prices_all_loads(_bronze(spark, landing))
+    lake = Lake.for_run(spark, "silver_prices_all_loads")
+    return cleaning.silver_prices_all_loads(_bronze(spark, landing), lake.staging("all_loads"))
 
 
 def daily_return_no_ffill(spark: SparkSession, landing: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.columns import day_start, growth, nan_to_null
 from bourse.sources import schemas
+from bourse.sources.storage import write_checkpointed
 
 _RENAMES = [
     ("bar_open", "open_price"),
@@ -142,7 +143,7 @@ def _renamed(bronze: DataFrame) -> DataFrame:
     ).select(*_ALL_LOAD_COLS)
 
 
-def silver_prices_all_loads(bronze: DataFrame) -> DataFrame:
+def silver_prices_all_loads(bronze: DataFrame, staging_path: str) -> DataFrame:
     """Every landed row, renamed, with returns over the load order.
 
     Within a ticker, rows are ordered by date, ingestion time, then close
@@ -157,6 +158,10 @@ def silver_prices_all_loads(bronze: DataFrame) -> DataFrame:
     per day.  No window partition is larger than a ticker's trading days or a
     day's distinct loads.  Runs are expanded back to rows in chunks, and the
     chunks of large runs are spread across tasks before expanding.
+
+    The runs are written to ``staging_path`` twice, after the per-day window
+    and with their returns, so the price log is scanned and shuffled once
+    although the day summary and both expansion branches read the runs.
     """
     rows = _renamed(bronze)
     keyed = rows.where(F.col("ticker").isNotNull())
@@ -175,6 +180,7 @@ def silver_prices_all_loads(bronze: DataFrame) -> DataFrame:
         .withColumn("_lb", F.lag("_la").over(within))
         .withColumn("_first_of_day", F.row_number().over(within) == 1)
     )
+    runs = write_checkpointed(runs, f"{staging_path}/runs")
 
     order_in_day = F.struct(
         "ingestion_time",
@@ -198,7 +204,7 @@ def silver_prices_all_loads(bronze: DataFrame) -> DataFrame:
         growth(a, b_first).alias("_r_first"),
         growth(a, a).alias("_r_repeat"),
     )
-    expanded = _expand_runs(runs)
+    expanded = _expand_runs(write_checkpointed(runs, f"{staging_path}/returns"))
     unkeyed = rows.where(F.col("ticker").isNull()).withColumn("daily_return", F.lit(None).cast("double"))
     cols = schemas.SILVER_COLUMNS
     return expanded.select(*cols).unionByName(unkeyed.select(*cols))

@@ -71,23 +71,23 @@ def test_tickers_compare_exactly_and_null_tickers_drop(spark):
     assert sorted(r.ticker for r in cleaning.silver_prices(df).collect()) == ["A", "A ", "a"]
 
 
-def test_all_loads_keeps_every_row_and_repeats_get_zero(spark):
+def test_all_loads_keeps_every_row_and_repeats_get_zero(spark, scratch):
     df = bars(spark, [("A", 0, 100.0, 0, 1), ("A", 1, 125.0, 0, 1), ("A", 0, 100.0, 24, 1), ("A", 1, 125.0, 24, 1)])
-    out = cleaning.silver_prices_all_loads(df).orderBy("date", "ingestion_time").collect()
+    out = cleaning.silver_prices_all_loads(df, scratch).orderBy("date", "ingestion_time").collect()
     assert [r.daily_return for r in out] == approx([None, 0.0, 0.25, 0.0])
 
 
-def test_all_loads_exact_duplicates_and_null_ticker(spark):
+def test_all_loads_exact_duplicates_and_null_ticker(spark, scratch):
     rows = [("A", 0, 100.0, 0, 1)] * 5 + [("A", 1, 110.0, 0, 1)] + [(None, 0, 1.0, 0, 1)]
-    out = cleaning.silver_prices_all_loads(bars(spark, rows))
+    out = cleaning.silver_prices_all_loads(bars(spark, rows), scratch)
     got = sorted((r.ticker or "", -1.0 if r.daily_return is None else round(r.daily_return, 9)) for r in out.collect())
     assert got == [("", -1.0), ("A", -1.0), ("A", 0.0), ("A", 0.0), ("A", 0.0), ("A", 0.0), ("A", 0.1)]
 
 
-def test_all_loads_large_runs_expand_in_chunks(spark, monkeypatch):
+def test_all_loads_large_runs_expand_in_chunks(spark, scratch, monkeypatch):
     monkeypatch.setattr(cleaning, "EXPAND_CHUNK", 3)
     rows = [("A", 0, 100.0, 0, 1)] * 10 + [("A", 1, 120.0, 0, 1)] * 7
-    out = cleaning.silver_prices_all_loads(bars(spark, rows))
+    out = cleaning.silver_prices_all_loads(bars(spark, rows), scratch)
     vals = sorted((r.date.day, r.daily_return is None, r.daily_return) for r in out.collect())
     assert len(vals) == 17
     assert sum(1 for v in vals if v[1]) == 1
