@@ -548,3 +548,13 @@ def benchmark_beta(spark: SparkSession, landing: str, benchmark: str = BENCHMARK
     """Beta and correlation of each ticker's daily returns against the benchmark's."""
     lake = Lake.for_run(spark, "benchmark_beta")
     return insights.benchmark_beta(_silver(spark, landing), benchmark, lake.staging("benchmark"))
+
+
+def volume_spikes(spark: SparkSession, landing: str) -> DataFrame:
+    """Days of unusual trading: volume at least 3x the mean of the previous 20 rows."""
+    return insights.volume_spikes(_silver(spark, landing))
+
+
+def risk_adjusted_returns(spark: SparkSession, landing: str) -> DataFrame:
+    """Annualised return, volatility and Sharpe ratio per ticker and year."""
+    return insights.risk_adjusted_returns(_silver(spark, landing))

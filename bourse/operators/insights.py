@@ -348,3 +348,45 @@ def benchmark_beta(silver: DataFrame, benchmark: str, staging_path: str, min_day
         F.when(ok, F.col("_cov") / F.col("_vb")).alias("beta"),
         F.when(ok, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vb"))).alias("correlation"),
     )
+
+
+def volume_spikes(silver: DataFrame, window: int = 20, factor: float = 3.0) -> DataFrame:
+    """Days whose volume is at least ``factor`` times the mean volume of the previous ``window`` rows.
+
+    The baseline excludes the day itself and is defined only when all
+    ``window`` earlier rows have a volume and their mean is positive.  Each
+    spike keeps the day's return, to tell news-driven moves from quiet
+    volume.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    before = w.rowsBetween(-window, -1)
+    full = F.count("volume").over(before) == window
+    out = silver.select("ticker", "date", "volume", "daily_return").withColumn(
+        "avg_prior_volume", F.when(full, F.avg("volume").over(before))
+    )
+    ratio = F.when(F.col("avg_prior_volume") > 0, F.col("volume") / F.col("avg_prior_volume"))
+    out = out.withColumn("volume_ratio", ratio)
+    return out.where(F.col("volume_ratio") >= factor).select(
+        "ticker", "date", "volume", "avg_prior_volume", "volume_ratio", "daily_return"
+    )
+
+
+def risk_adjusted_returns(silver: DataFrame, periods: int = 252) -> DataFrame:
+    """Per ticker and year: annualised mean return, annualised volatility and their ratio (Sharpe, no risk-free rate).
+
+    Years with fewer than two returns are left out; the ratio is NULL when
+    the returns are constant.
+    """
+    stats = silver.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count("daily_return").alias("n_returns"),
+        F.avg("daily_return").alias("_mean"),
+        F.stddev_samp("daily_return").alias("_sd"),
+    )
+    return stats.where(F.col("n_returns") >= 2).select(
+        "ticker",
+        "year",
+        "n_returns",
+        (F.col("_mean") * periods).alias("annual_return"),
+        (F.col("_sd") * math.sqrt(periods)).alias("annual_volatility"),
+        F.when(F.col("_sd") > 0, F.col("_mean") / F.col("_sd") * math.sqrt(periods)).alias("sharpe_ratio"),
+    )

@@ -860,7 +860,34 @@ SELECT table_name, check_name, CAST(failing_rows AS BIGINT) AS failing_rows, CAS
 FROM checks"""
 )
 
+VOLUME_SPIKES = (
+    _ALL_SILVER
+    + """
+, b AS (
+    SELECT ticker, date, volume, daily_return,
+           CASE WHEN count(volume) OVER w = 20 THEN avg(volume) OVER w END AS avg_prior_volume
+    FROM silver WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+),
+r AS (SELECT *, CASE WHEN avg_prior_volume > 0 THEN volume / avg_prior_volume END AS volume_ratio FROM b)
+SELECT ticker, date, volume, avg_prior_volume, volume_ratio, daily_return FROM r WHERE volume_ratio >= 3"""
+)
+
+RISK_ADJUSTED_RETURNS = (
+    _ALL_SILVER
+    + """
+, s AS (
+    SELECT ticker, year(date) AS year, count(daily_return) AS n_returns,
+           avg(daily_return) AS m, stddev_samp(daily_return) AS sd
+    FROM silver GROUP BY ALL
+)
+SELECT ticker, year, n_returns, m * 252 AS annual_return, sd * sqrt(252) AS annual_volatility,
+       CASE WHEN sd > 0 THEN m / sd * sqrt(252) END AS sharpe_ratio
+FROM s WHERE n_returns >= 2"""
+)
+
 ALL = {
+    "volume_spikes": VOLUME_SPIKES,
+    "risk_adjusted_returns": RISK_ADJUSTED_RETURNS,
     "data_quality_report": DATA_QUALITY_REPORT,
     "statement_latest_values": STATEMENT_LATEST_VALUES,
     "sector_correlation": SECTOR_CORRELATION,

@@ -93,3 +93,38 @@ def test_sector_correlation_orders_sector_pairs(spark):
     assert got[("Energy", "Unknown")] == (1, 1, pytest.approx(-0.3))
     assert got[("Tech", "Unknown")] == (1, 1, pytest.approx(0.7))
     assert len(got) == 4
+
+
+def test_volume_spikes_need_a_full_positive_baseline(spark):
+    vols = [100] * 25 + [400, 250, 400]  # day 25 is 4x its baseline, day 26 about 2.2x, day 27 about 3.3x
+    rows = [("A", d, 10.0, v, 0.01 * d) for d, v in enumerate(vols)]
+    # B: day 22 has a missing volume (day 5) in its baseline, so it is no spike; day 27 is one.
+    b_vols = [None if d == 5 else 10 for d in range(22)] + [100, 10, 10, 10, 10, 100]
+    rows += [("B", d, 10.0, v, None) for d, v in enumerate(b_vols)]
+    rows += [("Z", d, 10.0, 0, None) for d in range(20)] + [("Z", 20, 10.0, 50, None)]  # zero baseline
+    got = {(r.ticker, r.date.day - 1): r for r in insights.volume_spikes(silver(spark, rows), window=20).collect()}
+    assert set(got) == {("A", 25), ("A", 27), ("B", 27)}
+    assert got[("A", 25)].volume_ratio == pytest.approx(4.0)
+    assert got[("A", 25)].daily_return == pytest.approx(0.25)
+    baseline = (18 * 100 + 400 + 250) / 20
+    assert got[("A", 27)].avg_prior_volume == pytest.approx(baseline)
+    assert got[("A", 27)].volume_ratio == pytest.approx(400 / baseline)
+    assert got[("B", 27)].avg_prior_volume == pytest.approx((19 * 10 + 100) / 20)
+
+
+def test_risk_adjusted_returns_per_year(spark):
+    rets = [0.01, -0.02, 0.03, 0.005]
+    rows = [("A", d, 1.0, 1, r) for d, r in enumerate(rets)]
+    rows += [("A", 400, 1.0, 1, 0.02)]  # the only return of 2025
+    rows += [("C", d, 1.0, 1, 0.01) for d in range(5)]  # constant returns
+    rows += [("C", 5, 1.0, 1, None)]
+    got = {(r.ticker, r.year): r for r in insights.risk_adjusted_returns(silver(spark, rows)).collect()}
+    assert set(got) == {("A", 2024), ("C", 2024)}
+    x = np.array(rets)
+    a = got[("A", 2024)]
+    assert a.n_returns == 4
+    assert a.annual_return == pytest.approx(x.mean() * 252)
+    assert a.annual_volatility == pytest.approx(x.std(ddof=1) * math.sqrt(252))
+    assert a.sharpe_ratio == pytest.approx(x.mean() / x.std(ddof=1) * math.sqrt(252))
+    c = got[("C", 2024)]
+    assert c.n_returns == 5 and c.sharpe_ratio is None
