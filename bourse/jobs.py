@@ -15,7 +15,7 @@ from bourse.operators import audit, cleaning, dashboard, indicators, ingest, ins
 from bourse.plans import incremental, pipeline
 from bourse.plans.parallel import run_together
 from bourse.sources.landed import read_landed, stream_landed
-from bourse.sources.storage import BucketedTable, Lake
+from bourse.sources.storage import BucketedTable, Lake, write_checkpointed
 from bourse.streaming import bars as streams
 
 # Shared inputs -------------------------------------------------------------------
@@ -531,7 +531,11 @@ def sector_correlation(spark: SparkSession, landing: str, min_days: int = 30) ->
 
     lake = Lake.for_run(spark, "sector_correlation")
     pairs = correlation.cross_asset_correlation(_silver(spark, landing), lake.staging("correlation"), min_days)
-    sectors = cleaning.latest_profiles(_fundamentals(spark, landing))
+    # One row per ticker, written first so its broadcast check measures the real size; the other
+    # side of the join holds one row per ticker pair and must not be shuffled for it.
+    sectors = write_checkpointed(
+        cleaning.latest_profiles(_fundamentals(spark, landing)).select("ticker", "sector"), lake.staging("sectors")
+    )
     return correlation.sector_correlation(pairs, sectors)
 
 

@@ -35,3 +35,22 @@ def test_no_single_partition_exchange_on_prices(spark, small_landing):
     for name in ["silver_prices_all_loads", "rolling_volatility", "fact_performance"]:
         text = plan_text(getattr(jobs, name)(spark, small_landing))
         assert "SinglePartition" not in text, name
+
+
+def _is_broadcast(df):
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_sized_broadcast_bounds_rows_and_measured_bytes(spark):
+    from bourse.plans.joins import measured_size, sized_broadcast
+
+    narrow = spark.createDataFrame([(i, f"t{i}") for i in range(3)], "k long, name string")
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(3)], "k long, name string")
+    rows, size = measured_size(wide)
+    assert rows == 3 and size >= 3 * 1000
+    assert _is_broadcast(sized_broadcast(narrow, max_rows=3, max_bytes=1000))
+    assert not _is_broadcast(sized_broadcast(narrow, max_rows=2, max_bytes=1000))
+    assert not _is_broadcast(sized_broadcast(wide, max_rows=3, max_bytes=1000))
+    empty = spark.createDataFrame([], "k long, tags array<string>")
+    assert measured_size(empty) == (0, 0)
+    assert _is_broadcast(sized_broadcast(empty))
