@@ -430,6 +430,13 @@ def data_quality_report(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def statement_growth(spark: SparkSession, landing: str) -> DataFrame:
+    """Period-over-period change and growth of each financial statement line."""
+    from bourse.operators.statements import latest_values, statement_growth as growth_of
+
+    return growth_of(latest_values(read_landed(spark, landing, "statement_lines")))
+
+
 def bronze_preview(spark: SparkSession, landing: str, n: int = 10) -> DataFrame:
     """The first n bronze price rows in a fixed order."""
     return audit.preview(_bronze(spark, landing), n)

@@ -57,3 +57,32 @@ def latest_values(statements: DataFrame) -> DataFrame:
         "versions",
         "spellings",
     )
+
+
+def statement_growth(latest: DataFrame) -> DataFrame:
+    """Each statement line's value against the same line of the previous period.
+
+    ``latest`` holds one value per ticker, period and metric key (as from
+    ``latest_values``).  Within a ticker, period type and metric key, periods
+    follow their end dates; ``change`` is the value minus the previous
+    period's, and ``growth`` is the change over the previous value's size, so
+    a loss that narrows grows (NULL when the previous value is 0 or missing).
+    Missing values are not filled: the period after a gap compares with NULL.
+    A series holds one row per reported period, so windows stay small.
+    """
+    w = Window.partitionBy("ticker", "period_type", "metric_key").orderBy("period_end")
+    prev = F.lag("value").over(w)
+    out = latest.select(
+        "ticker",
+        "period_type",
+        "metric_key",
+        "metric",
+        "period_end",
+        "value",
+        F.lag("period_end").over(w).alias("prev_period_end"),
+        prev.alias("prev_value"),
+    )
+    change = F.col("value") - F.col("prev_value")
+    return out.withColumn("change", change).withColumn(
+        "growth", F.when(F.col("prev_value") != 0, change / F.abs(F.col("prev_value")))
+    )

@@ -885,7 +885,23 @@ SELECT ticker, year, n_returns, m * 252 AS annual_return, sd * sqrt(252) AS annu
 FROM s WHERE n_returns >= 2"""
 )
 
+STATEMENT_GROWTH = (
+    "WITH latest AS ("
+    + STATEMENT_LATEST_VALUES
+    + """
+),
+g AS (
+    SELECT ticker, period_type, metric_key, metric, period_end, value,
+           lag(period_end) OVER w AS prev_period_end, lag(value) OVER w AS prev_value
+    FROM latest WINDOW w AS (PARTITION BY ticker, period_type, metric_key ORDER BY period_end)
+)
+SELECT *, value - prev_value AS change,
+       CASE WHEN prev_value <> 0 THEN (value - prev_value) / abs(prev_value) END AS growth
+FROM g"""
+)
+
 ALL = {
+    "statement_growth": STATEMENT_GROWTH,
     "volume_spikes": VOLUME_SPIKES,
     "risk_adjusted_returns": RISK_ADJUSTED_RETURNS,
     "data_quality_report": DATA_QUALITY_REPORT,

@@ -128,3 +128,31 @@ def test_risk_adjusted_returns_per_year(spark):
     assert a.sharpe_ratio == pytest.approx(x.mean() / x.std(ddof=1) * math.sqrt(252))
     c = got[("C", 2024)]
     assert c.n_returns == 5 and c.sharpe_ratio is None
+
+
+def test_statement_growth_uses_latest_values_without_filling(spark):
+    from bourse.operators.statements import latest_values, statement_growth
+
+    schema = "ticker string, period_end date, period_type string, metric string, value double, currency string, fetched_at timestamp_ntz"
+    d = dt.date
+    t1, t2 = dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1)
+    rows = [
+        ("A", d(2021, 12, 31), "annual", "Net Income", -100.0, "USD", t1),
+        ("A", d(2022, 12, 31), "annual", "Net Income", -40.0, "USD", t1),
+        ("A", d(2022, 12, 31), "annual", "NetIncome", -50.0, "USD", t2),  # later restatement, other spelling
+        ("A", d(2023, 12, 31), "annual", "Net Income", float("nan"), "USD", t1),  # no usable value
+        ("A", d(2024, 12, 31), "annual", "Net Income ", 0.0, "USD", t1),
+        ("A", d(2025, 12, 31), "annual", "Net Income", 30.0, "USD", t1),
+        ("A", d(2025, 3, 31), "quarterly", "Net Income", 5.0, "USD", t1),  # its own series
+    ]
+    out = statement_growth(latest_values(spark.createDataFrame(rows, schema)))
+    got = {(r.period_type, r.period_end.year): r for r in out.collect()}
+    assert len(got) == 6
+    y22 = got[("annual", 2022)]
+    assert (y22.value, y22.prev_value, y22.change) == (-50.0, -100.0, 50.0)
+    assert y22.growth == pytest.approx(0.5)  # the loss narrowed
+    assert got[("annual", 2023)].value is None and got[("annual", 2023)].growth is None
+    assert got[("annual", 2024)].prev_value is None and got[("annual", 2024)].change is None
+    assert got[("annual", 2025)].prev_value == 0.0 and got[("annual", 2025)].growth is None
+    assert got[("annual", 2025)].change == 30.0
+    assert got[("quarterly", 2025)].prev_value is None
