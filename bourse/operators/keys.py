@@ -1,7 +1,9 @@
-"""Dense 1-based surrogate keys in a total order, without a single-partition sort.
+"""Dense 1-based surrogate keys in a total order, without a single-partition sort of large tables.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-sorted across tasks, tagged with
+That is kept for a table proven small (the broadcast bounds: measured rows
+and bytes), where one task sorts it faster than a distributed numbering.
+Otherwise the rows are range-sorted across tasks, tagged with
 ``monotonically_increasing_id`` (partition index in the upper bits, position
 in the lower bits) and written once, so the tags are fixed.  The rows per
 partition index form a table with one row per partition; its running total
@@ -13,16 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.plans.joins import sized_broadcast
+from bourse.plans.joins import MAX_BROADCAST_ROWS, proven_small, sized_broadcast
 
 _POSITION_BITS = 33
 
 
-def dense_key(df: DataFrame, order: list[Column], key: str, staging_path: str) -> DataFrame:
+def dense_key(
+    df: DataFrame, order: list[Column], key: str, staging_path: str, small_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """``df`` with ``key`` = 1-based position in ``order`` (ties in any order).
 
-    ``staging_path`` receives the sorted, tagged rows; the result reads them.
+    For a large table ``staging_path`` receives the sorted, tagged rows and
+    the result reads them; one proven to hold at most ``small_rows`` rows
+    (and the broadcast byte limit) is numbered in one task.
     """
+    if proven_small(df, max_rows=small_rows):
+        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged.write.mode("overwrite").parquet(staging_path)
     stored = df.sparkSession.read.parquet(staging_path)

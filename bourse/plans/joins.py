@@ -65,20 +65,26 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return int(rows), int(size)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``F.broadcast(df)`` when the side is proven small, else ``df`` unchanged.
+def proven_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` is measured to hold at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The side's rows and bytes are measured (one cheap aggregate over a small
-    side) and both must be within the limits.  A side whose Catalyst estimate
-    is far beyond the byte limit is not measured at all; an unknown estimate
-    is measured.  Otherwise the
-    planner falls back to a shuffle join, and adaptive execution may still
-    pick a broadcast once it has measured the real size.
+    The side's rows and bytes come from one aggregate (cheap over a small
+    side).  A side whose Catalyst estimate is far beyond the byte limit is not
+    measured at all; an unknown estimate is measured.
     """
     estimate = estimated_bytes(df)
     if ESTIMATE_GATE_BYTES < estimate < _UNKNOWN_SIZE:
-        return df
+        return False
     rows, size = measured_size(df)
-    if rows <= max_rows and size <= max_bytes:
+    return rows <= max_rows and size <= max_bytes
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when the side is proven small, else ``df`` unchanged.
+
+    Beyond the limits the planner falls back to a shuffle join, and adaptive
+    execution may still pick a broadcast once it has measured the real size.
+    """
+    if proven_small(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df

@@ -23,9 +23,11 @@ def test_key_to_date_rejects_impossible_days(spark):
     assert [r.d for r in df.select(key_to_date("k").alias("d")).collect()] == [dt.date(2024, 2, 29), None]
 
 
-def test_dense_key_runs_one_to_n_in_order(spark, scratch):
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_dense_key_runs_one_to_n_in_order(spark, scratch, small_rows):
+    # small_rows 0 forces the distributed numbering; 10,000 lets this table be numbered in one task.
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"), F.lit("x").alias("s"))
-    out = keys.dense_key(df, [F.asc("v")], "k", scratch + "/keys").collect()
+    out = keys.dense_key(df, [F.asc("v")], "k", scratch + "/keys", small_rows=small_rows).collect()
     assert sorted(r.k for r in out) == list(range(1, 5001))
     assert all(r.k == r.v + 1 for r in out)
 
