@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import audit, cleaning, dashboard, indicators, ingest, insights, star
+from bourse.operators import audit, cleaning, correlation, dashboard, indicators, ingest, insights, star, statements
 from bourse.plans import incremental, pipeline
 from bourse.plans.parallel import run_together
 from bourse.sources.landed import read_landed, stream_landed
@@ -414,9 +414,7 @@ def metric_catalog(spark: SparkSession, landing: str) -> DataFrame:
 
 def statement_latest_values(spark: SparkSession, landing: str) -> DataFrame:
     """Latest value per ticker, period and normalised metric name, with restatement counts."""
-    from bourse.operators.statements import latest_values
-
-    return latest_values(read_landed(spark, landing, "statement_lines"))
+    return statements.latest_values(read_landed(spark, landing, "statement_lines"))
 
 
 def data_quality_report(spark: SparkSession, landing: str) -> DataFrame:
@@ -432,9 +430,7 @@ def data_quality_report(spark: SparkSession, landing: str) -> DataFrame:
 
 def statement_growth(spark: SparkSession, landing: str) -> DataFrame:
     """Period-over-period change and growth of each financial statement line."""
-    from bourse.operators.statements import latest_values, statement_growth as growth_of
-
-    return growth_of(latest_values(read_landed(spark, landing, "statement_lines")))
+    return statements.statement_growth(statements.latest_values(read_landed(spark, landing, "statement_lines")))
 
 
 def bronze_preview(spark: SparkSession, landing: str, n: int = 10) -> DataFrame:
@@ -526,16 +522,12 @@ def streaming_daily_dollar_volume(spark: SparkSession, landing: str) -> DataFram
 
 def cross_asset_correlation(spark: SparkSession, landing: str, min_days: int = 30) -> DataFrame:
     """Correlation of daily returns for every ticker pair with enough common days."""
-    from bourse.operators.correlation import cross_asset_correlation as correlate
-
     lake = Lake.for_run(spark, "cross_asset_correlation")
-    return correlate(_silver(spark, landing), lake.staging("correlation"), min_days)
+    return correlation.cross_asset_correlation(_silver(spark, landing), lake.staging("correlation"), min_days)
 
 
 def sector_correlation(spark: SparkSession, landing: str, min_days: int = 30) -> DataFrame:
     """Mean pairwise return correlation within and across sectors (sector of each ticker's newest profile)."""
-    from bourse.operators import correlation
-
     lake = Lake.for_run(spark, "sector_correlation")
     pairs = correlation.cross_asset_correlation(_silver(spark, landing), lake.staging("correlation"), min_days)
     # One row per ticker, written first so its broadcast check measures the real size; the other
