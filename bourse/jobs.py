@@ -46,7 +46,7 @@ def _uk_indicators(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _economy(spark: SparkSession, landing: str) -> DataFrame:
-    return cleaning.clean_economy(_uk_indicators(spark, landing))
+    return cleaning.clean_economy(_uk_indicators(spark, landing), ordered=False)
 
 
 def _indicator_grid(spark: SparkSession, landing: str) -> DataFrame:

@@ -253,6 +253,11 @@ def latest_profiles(fundamentals: DataFrame) -> DataFrame:
     return best.select("ticker", *[F.col(f"w.{c}").alias(c) for c in cols if c != "ticker"]).select(*cols)
 
 
-def clean_economy(indicators: DataFrame) -> DataFrame:
-    """Distinct indicator rows, ordered by indicator and year."""
-    return standardize_names(indicators.dropDuplicates()).orderBy("indicator", "year")
+def clean_economy(indicators: DataFrame, ordered: bool = True) -> DataFrame:
+    """Distinct indicator rows, ordered by indicator and year.
+
+    The order is for the stored silver table; a caller that aggregates or
+    joins the rows further passes ``ordered=False`` and skips the global sort.
+    """
+    out = standardize_names(indicators.dropDuplicates())
+    return out.orderBy("indicator", "year") if ordered else out

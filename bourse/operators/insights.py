@@ -143,9 +143,14 @@ def macro_sensitivity(performance: DataFrame) -> DataFrame:
 def macro_resilience(performance: DataFrame, economy: DataFrame) -> DataFrame:
     """Mean yearly return in years when GDP growth fell, against the other years."""
     gdp = macro_table(economy).select(F.col("year").cast("int").alias("year"), "gdp_growth")
-    prev = gdp.select((F.col("year") + 1).alias("year"), F.col("gdp_growth").alias("prev_gdp"))
-    years = gdp.join(prev, "year", "inner").where(F.col("gdp_growth").isNotNull() & F.col("prev_gdp").isNotNull())
-    years = years.select("year", (F.col("gdp_growth") < F.col("prev_gdp")).alias("down"))
+    # The macro table holds one row per calendar year, so this unpartitioned window is small.
+    before = F.lag(F.struct("year", "gdp_growth")).over(Window.orderBy("year"))
+    years = gdp.withColumn("_prev", before).where(
+        (F.col("_prev.year") == F.col("year") - 1)
+        & F.col("gdp_growth").isNotNull()
+        & F.col("_prev.gdp_growth").isNotNull()
+    )
+    years = years.select("year", (F.col("gdp_growth") < F.col("_prev.gdp_growth")).alias("down"))
     rows = performance.join(sized_broadcast(years), "year", "left")
     used = F.col("down").isNotNull() & F.col("yearly_return").isNotNull()
     down, other = used & F.col("down"), used & ~F.col("down")
