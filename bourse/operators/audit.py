@@ -69,17 +69,18 @@ def late_bars(prices: DataFrame, late_days: int = 3) -> DataFrame:
 
 
 def unmatched_tickers(silver: DataFrame, companies: DataFrame) -> DataFrame:
-    """Tickers with prices but no company, and companies without prices."""
-    priced = silver.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
-    profiled = companies.select("ticker").distinct().withColumn("_profiled", F.lit(True))
-    both = priced.join(profiled, "ticker", "full_outer")
-    prices_only = both.where(F.col("_profiled").isNull()).select(
-        "ticker", F.lit("prices_only").alias("side"), "bars"
-    )
-    profile_only = both.where(F.col("bars").isNull()).select(
-        "ticker", F.lit("profile_only").alias("side"), F.lit(0).cast("long").alias("bars")
+    """Tickers with prices but no company, and companies without prices.
+
+    Both sides are tagged and stacked, then grouped once by ticker (combined
+    map-side), instead of two aggregates and a full outer join.
+    """
+    priced = silver.select("ticker", F.lit(1).alias("_bar"), F.lit(0).alias("_profile"))
+    profiled = companies.select("ticker", F.lit(0).alias("_bar"), F.lit(1).alias("_profile"))
+    sides = priced.unionByName(profiled).groupBy("ticker").agg(
+        F.sum("_bar").cast("long").alias("bars"), F.max("_profile").alias("_profiled")
     )
-    return prices_only.unionByName(profile_only)
+    side = F.when(F.col("_profiled") == 0, F.lit("prices_only")).when(F.col("bars") == 0, F.lit("profile_only"))
+    return sides.select("ticker", side.alias("side"), "bars").where(F.col("side").isNotNull())
 
 
 def unused_days(dates: DataFrame, fact: DataFrame) -> DataFrame:
