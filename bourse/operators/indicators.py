@@ -30,13 +30,19 @@ def indicator_pivot(grid: DataFrame) -> DataFrame:
 
 
 def indicator_yoy_change(grid: DataFrame) -> DataFrame:
-    """Latest value per economy, series and year, with the value of the year before."""
+    """Latest value per economy, series and year, with the value of the year before.
+
+    The year before is the previous row of the series when it is exactly one
+    year earlier (a window per economy and series, one row per year), so the
+    series is not joined with itself.
+    """
     latest = latest_values(grid, ["country_code", "indicator", "year"])
-    prev = latest.select(
-        "country_code", "indicator", (F.col("year") + 1).alias("year"), F.col("value").alias("prev_value")
-    )
-    return latest.join(prev, ["country_code", "indicator", "year"], "left").select(
-        "country_code", "indicator", "year", "value", "prev_value", (F.col("value") - F.col("prev_value")).alias("change")
+    w = Window.partitionBy("country_code", "indicator").orderBy("year")
+    before = F.lag(F.struct("year", "value")).over(w)
+    out = latest.withColumn("_p", before)
+    prev = F.when(F.col("_p.year") == F.col("year") - 1, F.col("_p.value"))
+    return out.select("country_code", "indicator", "year", "value", prev.alias("prev_value")).withColumn(
+        "change", F.col("value") - F.col("prev_value")
     )
 
 
