@@ -250,12 +250,12 @@ def watchlist_performance(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
         .otherwise(F.min("start_date"))
         .alias("start_date")
     )
-    prices = silver.select("ticker", "date", "close_price")
-    joined = entries.join(prices, "ticker", "left").where(
-        F.col("date").isNull()
-        | F.col("start_date").isNull()
-        | (F.col("date") >= F.col("start_date").cast("timestamp_ntz"))
+    prices = silver.select(F.col("ticker").alias("_ticker"), "date", "close_price")
+    # The start date belongs to the join condition: an entry whose bars all precede it keeps its row.
+    on = (F.col("ticker") == F.col("_ticker")) & (
+        F.col("start_date").isNull() | (F.col("date") >= F.col("start_date").cast("timestamp_ntz"))
     )
+    joined = entries.join(prices, on, "left")
     agg = joined.groupBy("list_name", "ticker", "start_date").agg(*_first_last_close())
     return agg.select(
         "list_name",

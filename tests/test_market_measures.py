@@ -156,3 +156,24 @@ def test_statement_growth_uses_latest_values_without_filling(spark):
     assert got[("annual", 2025)].prev_value == 0.0 and got[("annual", 2025)].growth is None
     assert got[("annual", 2025)].change == 30.0
     assert got[("quarterly", 2025)].prev_value is None
+
+
+def test_watchlist_entry_with_bars_only_before_its_start_keeps_a_row(spark):
+    watch = spark.createDataFrame(
+        [
+            ("A", "core", dt.date(2024, 1, 20), dt.datetime(2024, 1, 1)),  # every bar of A precedes this
+            ("B", "core", dt.date(2024, 1, 2), dt.datetime(2024, 1, 1)),
+            ("B", "core", None, dt.datetime(2024, 1, 2)),  # a second entry without a start: whole history
+            ("C", "core", None, dt.datetime(2024, 1, 1)),  # no bars at all
+        ],
+        "ticker string, list_name string, start_date date, added_at timestamp_ntz",
+    )
+    rows = [("A", d, 10.0 + d, 1, None) for d in range(5)] + [("B", d, 20.0 + d, 1, None) for d in range(5)]
+    got = {r.ticker: r for r in insights.watchlist_performance(watch, silver(spark, rows)).collect()}
+    assert set(got) == {"A", "B", "C"}
+    assert got["A"].start_date == dt.date(2024, 1, 20)
+    assert got["A"].first_close is None and got["A"].last_close is None and got["A"].total_return is None
+    assert got["B"].start_date is None
+    assert (got["B"].first_close, got["B"].last_close) == (20.0, 24.0)
+    assert got["B"].total_return == pytest.approx(0.2)
+    assert got["C"].first_close is None
