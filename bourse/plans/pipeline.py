@@ -226,12 +226,18 @@ def gold_row_counts(spark: SparkSession, builds: BuildSet) -> DataFrame:
 def refresh(spark: SparkSession, landing: str, lake: Lake) -> BuildSet:
     """Landed files to gold exports, layer by layer.
 
-    The three feeds are independent up to gold, so their bronze and silver
-    writes run as three concurrent chains.
+    Every bronze table is written before any silver table, and every silver
+    table before gold; within a layer the three feeds are independent, so
+    their writes run as concurrent Spark jobs.
     """
+    bronze, fundamentals, indicators = run_together(
+        lambda: ingest_price_bars(spark, landing, lake),
+        lambda: ingest_company_profiles(spark, landing, lake),
+        lambda: ingest_uk_indicators(spark, landing, lake),
+    )
     silver, companies, economy = run_together(
-        lambda: write_silver_prices(spark, ingest_price_bars(spark, landing, lake), lake),
-        lambda: write_clean_companies(spark, ingest_company_profiles(spark, landing, lake), lake),
-        lambda: write_clean_economy(spark, ingest_uk_indicators(spark, landing, lake), lake),
+        lambda: write_silver_prices(spark, bronze, lake),
+        lambda: write_clean_companies(spark, fundamentals, lake),
+        lambda: write_clean_economy(spark, indicators, lake),
     )
     return build_gold(spark, silver, companies, economy, lake, export_dir=lake.path(GOLD, "export"))
