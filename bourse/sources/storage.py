@@ -228,7 +228,9 @@ class BucketedTable:
         (
             content.select(*self.schema.fieldNames())
             .withColumn(BUCKET, bucket_of(*self.bucket_by, buckets=self.buckets))
-            .repartition(BUCKET)
+            # Group rows by bucket, but let adaptive execution split a large bucket over
+            # several tasks (and files) and merge small ones.
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .partitionBy(BUCKET)
             .parquet(staged_path)
