@@ -1,7 +1,6 @@
 """Queries without reference SQL, checked against brute-force computations."""
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
