@@ -177,3 +177,55 @@ def test_watchlist_entry_with_bars_only_before_its_start_keeps_a_row(spark):
     assert (got["B"].first_close, got["B"].last_close) == (20.0, 24.0)
     assert got["B"].total_return == pytest.approx(0.2)
     assert got["C"].first_close is None
+
+
+def _indicator_rows(spark, rows):
+    """rows: (country_code, indicator, year, value, fetched day)."""
+    schema = "country string, country_code string, indicator string, year bigint, value double, ingestion_time timestamp_ntz"
+    data = [("C", cc, ind, y, v, dt.datetime(2025, 1, day)) for cc, ind, y, v, day in rows]
+    return spark.createDataFrame(data, schema)
+
+
+def test_indicator_change_needs_the_year_just_before(spark):
+    from bourse.operators import indicators
+
+    grid = _indicator_rows(
+        spark,
+        [
+            ("GBR", "INFLATION", 2019, 2.0, 1),
+            ("GBR", "INFLATION", 2020, 1.0, 1),
+            ("GBR", "INFLATION", 2020, 1.5, 2),  # a later fetch revises 2020
+            ("GBR", "INFLATION", 2022, 9.0, 1),  # 2021 is missing
+            ("FRA", "INFLATION", 2021, 3.0, 1),  # another economy's series
+        ],
+    )
+    got = {(r.country_code, r.year): r for r in indicators.indicator_yoy_change(grid).collect()}
+    assert len(got) == 4
+    assert got[("GBR", 2019)].prev_value is None
+    assert (got[("GBR", 2020)].value, got[("GBR", 2020)].prev_value) == (1.5, 2.0)
+    assert got[("GBR", 2020)].change == pytest.approx(-0.5)
+    assert got[("GBR", 2022)].prev_value is None and got[("GBR", 2022)].change is None
+    assert got[("FRA", 2021)].prev_value is None
+
+
+def test_macro_resilience_compares_consecutive_years_only(spark):
+    economy = _indicator_rows(
+        spark,
+        [
+            ("GBR", "GDP_GROWTH", 2019, 2.0, 1),
+            ("GBR", "GDP_GROWTH", 2020, -9.0, 1),  # fell
+            ("GBR", "GDP_GROWTH", 2021, 7.0, 1),  # rose
+            ("GBR", "INFLATION", 2022, 9.0, 1),  # 2022 has no GDP figure
+            ("GBR", "GDP_GROWTH", 2023, 0.1, 1),  # 2022 missing: no comparison
+        ],
+    )
+    performance = spark.createDataFrame(
+        [("A", 2020, -0.2), ("A", 2021, 0.3), ("A", 2023, 0.05), ("A", 2019, 0.1), ("B", 2021, None)],
+        "ticker string, year int, yearly_return double",
+    )
+    got = {r.ticker: r for r in insights.macro_resilience(performance, economy).collect()}
+    a = got["A"]
+    assert (a.years_down, a.years_other) == (1, 1)
+    assert a.avg_return_down == pytest.approx(-0.2)
+    assert a.avg_return_other == pytest.approx(0.3)
+    assert (got["B"].years_down, got["B"].years_other) == (0, 0)
