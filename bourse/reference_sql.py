@@ -74,7 +74,8 @@ _FIELDS = [
 _FUNDAMENTALS = (
     """
 profiles AS (
-    SELECT ticker, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS body, fetched_at
+    SELECT ticker, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS body,
+           fetched_at
     FROM company_profiles
 ),
 fundamentals AS (
@@ -634,8 +635,9 @@ PRICE_BAR_VALIDATION = _with(_BAR_REASONS) + "\nSELECT * FROM bar_reasons WHERE
 _PROFILE_CHECKS = (
     """
 p AS (
-    SELECT ticker, fetched_at, json_valid(body) AND json_type(body) = 'OBJECT' AS ok,
-           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS body
+    SELECT ticker, fetched_at,
+           coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok,
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS body
     FROM company_profiles
 ),
 q AS (
