@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 #: The linear program ends when no solution can use this share fewer bins.
-GAP = 5e-4
+GAP = 2e-3
 
 
 def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -47,7 +47,8 @@ def fractional_patterns(demand: np.ndarray, capacity: int) -> tuple[np.ndarray,
     columns = np.diag(capacity // (rows + 1)).astype(float)
     cost, inverse = np.ones(m), np.diag(1 / columns.diagonal())
     used = inverse @ need
-    while True:
+    volume = need @ (rows + 1) / capacity
+    while cost @ used > volume * (1 + GAP):
         duals = cost @ inverse
         prices = np.zeros(len(demand))
         prices[rows] = duals
