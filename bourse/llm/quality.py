@@ -44,7 +44,7 @@ def _where_repeated(windows: str) -> Column:
     """Of the ``(hash, place)`` pairs sorted by hash, the places whose hash occurs again."""
     beside = lambda i: F.get(F.col(windows), i)["hash"]
     again = F.filter(F.col(windows), lambda x, i: x["hash"].eqNullSafe(beside(i - 1)) | x["hash"].eqNullSafe(beside(i + 1)))
-    return F.array_sort(F.transform(again, lambda x: x["place"]))
+    return F.sort_array(F.transform(again, lambda x: x["place"]))
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("_windows", F.when(last >= 0, F.transform(F.sequence(F.lit(0), last.cast("int")), window)).otherwise(F.array()))
-        .withColumn("_sorted", F.when(repeated, F.array_sort(pairs)).otherwise(F.array()))
+        .withColumn("_sorted", F.when(repeated, F.sort_array(pairs)).otherwise(F.array()))
         .withColumn("_places", _where_repeated("_sorted"))
         .withColumn("n_repeat_words", F.aggregate(F.transform("_places", gap), F.lit(0).cast("long"), lambda a, b: a + b))
         .drop("_words", "_lines", "_windows", "_sorted", "_places")
