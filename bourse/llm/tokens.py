@@ -32,6 +32,10 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_OF_TEXT_ID})
 
 
-def token_ids(text: str | None, folder: str) -> np.ndarray:
-    """The ids of a text as unsigned 32-bit numbers; null counts as empty."""
-    return encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+def token_ids(text: str | None, folder: str, end_of_text: bool = True) -> np.ndarray:
+    """The ids of a text as unsigned 32-bit numbers; null counts as empty.
+
+    With ``end_of_text`` the end-of-text string becomes its own id, else it is text like any other.
+    """
+    special = "all" if end_of_text else set()
+    return encoding(folder).encode_to_numpy(text or "", allowed_special=special, disallowed_special=())
