@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from bourse.sources.storage import new_run_dir
 
 
+#: Rows that a Python worker of these jobs gets at once, at most.  Rows hold whole texts, so Spark's
+#: usual 10,000 take hundreds of megabytes in each worker.
+ROWS_AT_ONCE = 1_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 class Staging:
-    """A fresh folder for one run, and the tables written into it."""
+    """A fresh folder for one run, and the tables written into it.
+
+    Lowers the session's Arrow batches to ``ROWS_AT_ONCE`` rows if they are larger.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
+        if not 0 < int(spark.conf.get(BATCH_ROWS)) <= ROWS_AT_ONCE:
+            spark.conf.set(BATCH_ROWS, ROWS_AT_ONCE)
         self.spark = spark
         self.root = new_run_dir(spark, label)
 

@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from bourse.llm.staging import Staging
 
 #: Labelled documents that the model is fitted on, at most, chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Terms of the lexicon, at most: those with the surest odds.
 LEXICON_TERMS = 2_000
 #: How many standard errors a term's log-odds must lie above zero.
@@ -50,6 +54,7 @@ FEATURES = [
 ]
 
 
+@lru_cache(maxsize=2**16)
 def plain_word(word: str) -> str:
     """A word in lower case, without punctuation around it and with disguised letters restored."""
     word = word.lower().strip(EDGES)
@@ -58,62 +63,77 @@ def plain_word(word: str) -> str:
 
 def text_terms(text: str | None) -> set[str]:
     """The distinct words of a text, and their stems marked by a hyphen."""
-    words = {plain_word(w) for w in (text or "").split()} - {""}
-    return words | {w[:n] + "-" for w in words for n in STEM_LETTERS if len(w) > n}
-
-
-def text_features(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
-    """The features of a whole text, in the order of ``FEATURES``; all zero for a text without words."""
-    text = text or ""
-    words = text.split()
-    n = len(words)
-    if not n:
-        return (0.0,) * len(FEATURES)
-    known: dict[str, tuple[float, float]] = {}
-    hits, weight, stems, places, found = 0, 0.0, 0, [], set()
-    for place, word in enumerate(words):
-        if word not in known:
-            plain = plain_word(word)
-            known[word] = (lexicon.get(plain, 0.0), max(lexicon.get(plain[:k] + "-", 0.0) for k in STEM_LETTERS))
-        whole, stem = known[word]
-        if whole or stem:
-            hits += whole > 0
-            stems += stem > 0
-            weight += max(whole, stem)
-            places.append(place)
-            found.add(word)
-    near = sum(any(plain_word(w) in SECOND_PERSON for w in words[max(0, p - NEAR_WORDS) : p + NEAR_WORDS + 1]) for p in places)
-    letters = max(1, len(text))
-    return (
-        hits / n,
-        weight / n,
-        stems / n,
-        math.log1p(len(found)),
-        near / n,
-        sum(w.isupper() and len(w) > 2 for w in known) / len(known),
-        text.count("!") / letters,
-        sum(map(text.count, ".,;:?")) / letters,
-        sum(bool(MIXED.search(w)) for w in known) / len(known),
-        sum(bool(STRETCHED.search(w)) for w in known) / len(known),
-    )
+    words = {plain_word(w) for w in set((text or "").split())} - {""}
+    return words | {w[:n] + "-" for n in STEM_LETTERS for w in words if len(w) > n}
+
+
+class Reader:
+    """Computes the features of texts; what is known of a word is kept for the next texts."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+        self.marks = lru_cache(maxsize=2**17)(self._marks)
+
+    def _marks(self, word: str) -> tuple[float, float, bool, bool, bool, bool] | None:
+        """Lexicon weights of the word and its stem, and whether it addresses the reader, shouts, is disguised or stretched."""
+        plain = plain_word(word)
+        marks = (
+            self.lexicon.get(plain, 0.0),
+            max(self.lexicon.get(plain[:n] + "-", 0.0) for n in STEM_LETTERS),
+            plain in SECOND_PERSON,
+            len(word) > 2 and word.isupper(),
+            bool(MIXED.search(word)),
+            bool(STRETCHED.search(word)),
+        )
+        return marks if any(marks) else None
+
+    def features(self, text: str | None) -> tuple[float, ...]:
+        """The features of a whole text, in the order of ``FEATURES``; all zero for a text without words."""
+        text = text or ""
+        words = text.split()
+        if not words:
+            return (0.0,) * len(FEATURES)
+        marked = [(place, marks) for place, marks in enumerate(map(self.marks, words)) if marks]
+        hits = [(place, max(whole, stem)) for place, (whole, stem, *_) in marked if whole or stem]
+        address = [place for place, marks in marked if marks[2]]
+        near = sum(bisect_left(address, p - NEAR_WORDS) < bisect_right(address, p + NEAR_WORDS) for p, _ in hits)
+        count = lambda i: sum(marks[i] > 0 for _, marks in marked) / len(words)
+        return (
+            count(0),
+            sum(weight for _, weight in hits) / len(words),
+            count(1),
+            math.log1p(len({words[place] for place, _ in hits})),
+            near / len(words),
+            count(3),
+            text.count("!") / len(text),
+            sum(map(text.count, ".,;:?")) / len(text),
+            count(4),
+            count(5),
+        )
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Log-odds of the terms that documents with ``toxic = 1`` hold more often than others, beyond doubt."""
 
-    @F.udf("array<string>", useArrow=True)
-    def terms(text):
-        return list(text_terms(text))
-
-    toxic, clean = (F.count_if(F.col("toxic") == y) for y in (1, 0))
-    totals = labelled.agg(toxic.alias("toxic"), clean.alias("clean")).first()
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The documents are a bounded sample, so a task's terms fit into its memory.
+        holders = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                holders[toxic].update(text_terms(text))
+        toxic, clean = holders[1], holders[0]
+        yield pd.DataFrame([(term, n, clean[term]) for term, n in toxic.items()], columns=["term", "t", "c"])
+        yield pd.DataFrame([(term, 0, n) for term, n in clean.items() if term not in toxic], columns=["term", "t", "c"])
+
+    totals = labelled.agg(*(F.count_if(F.col("toxic") == y).alias(name) for name, y in (("toxic", 1), ("clean", 0)))).first()
     # Odds with half a document added to every count, and their standard error.
     odds = F.log((F.col("t") + 0.5) / (totals["toxic"] - F.col("t") + 0.5)) - F.log((F.col("c") + 0.5) / (totals["clean"] - F.col("c") + 0.5))
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
     best = (
-        labelled.select("toxic", F.explode(terms("text")).alias("term"))
+        labelled.select("text", "toxic")
+        .mapInPandas(count, "term string, t long, c long")
         .groupBy("term")
-        .agg(toxic.alias("t"), clean.alias("c"))
+        .agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
         .where("t >= 3")
         .select("term", odds.alias("odds"), (odds / error).alias("sure"))
         .where(F.col("odds") > 0)
@@ -146,8 +166,10 @@ def with_features(documents: DataFrame, lexicon: dict[str, float], text: str = "
     """Adds the vector ``_features``."""
 
     @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
-    def features(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_features(t, lexicon) for t in texts], columns=FEATURES)
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        reader = Reader(lexicon)
+        for texts in batches:
+            yield pd.DataFrame([reader.features(t) for t in texts], columns=FEATURES)
 
     named = documents.withColumn("_named", features(text)).select("*", *(F.col(f"_named.{n}").alias(f"_{n}") for n in FEATURES))
     return VectorAssembler(inputCols=[f"_{n}" for n in FEATURES], outputCol="_features").transform(named)
@@ -168,7 +190,8 @@ def fit(labelled: DataFrame, staging: Staging | None = None) -> ToxicityModel:
     order = F.xxhash64("doc_id")
     rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     rows = rows.orderBy(order, "doc_id").limit(TRAINING_ROWS).dropDuplicates(["text"])
-    rows = staging.table("training", rows)
+    # A limited table is small and would be read by one task.
+    rows = staging.table("training", rows.repartition(labelled.sparkSession.sparkContext.defaultParallelism, order))
     rate = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return ToxicityModel({}, rate)
