@@ -54,7 +54,6 @@ FEATURES = [
 ]
 
 
-@lru_cache(maxsize=2**16)
 def plain_word(word: str) -> str:
     """A word in lower case, without punctuation around it and with disguised letters restored."""
     word = word.lower().strip(EDGES)
@@ -79,10 +78,10 @@ class Reader:
         plain = plain_word(word)
         marks = (
             self.lexicon.get(plain, 0.0),
-            max(self.lexicon.get(plain[:n] + "-", 0.0) for n in STEM_LETTERS),
+            max([self.lexicon.get(plain[:n] + "-", 0.0) for n in STEM_LETTERS]),
             plain in SECOND_PERSON,
             len(word) > 2 and word.isupper(),
-            bool(MIXED.search(word)),
+            not word.isalpha() and bool(MIXED.search(word)),
             bool(STRETCHED.search(word)),
         )
         return marks if any(marks) else None
