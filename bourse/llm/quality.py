@@ -88,7 +88,8 @@ def _rates() -> list[Column]:
     ]
 
 
-RATES = [f"rate_{i}" for i in range(len(_rates()))]
+#: Names of the rates, in the order of ``_rates``.
+RATES = ["rate_0", "rate_1", "rate_2", "rate_3"]
 
 
 def _total(terms: list[Column]) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
 from bourse.llm.staging import Staging
+from bourse.plans.joins import sized_broadcast
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -125,7 +126,7 @@ def fingerprint_links(nodes: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     total = nodes.count()
     segments = next(s for most, s in SEGMENTS.items() if total <= most)
     placed = nodes.withColumn("cell", _cell(F.col("fingerprint"), segments))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("slices"))
+    sizes = sized_broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("slices")))
     own_slice = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")
     # A row meets the cells beside it and, within its cell, the slices up to its own.
     met = (

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.staging import Staging
 
-#: Labelled documents that the model is fitted on, at most, chosen by a hash of their id.
+#: Labelled documents that the model is fitted on, about, if there are more; chosen by a hash of their id.
 TRAINING_ROWS = 10_000
 #: Terms of the lexicon, at most: those with the surest odds.
 LEXICON_TERMS = 2_000
@@ -181,15 +181,16 @@ def _margins(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 def fit(labelled: DataFrame, staging: Staging | None = None) -> ToxicityModel:
     """Learns from ``(doc_id, text, toxic)``; rows with a null label are ignored, equal texts count once.
 
-    At most ``TRAINING_ROWS`` rows are used.  A fifth of them is kept from the
+    About ``TRAINING_ROWS`` rows are used.  A fifth of them is kept from the
     trees for the calibration.  If either class is missing, the model gives the
     share of toxic rows (0 without any).
     """
     staging = staging or Staging(labelled.sparkSession, "toxicity")
     order = F.xxhash64("doc_id")
     rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(order, "doc_id").limit(TRAINING_ROWS).dropDuplicates(["text"])
-    # A limited table is small and would be read by one task.
+    share = TRAINING_ROWS / max(TRAINING_ROWS, rows.select("doc_id").count())
+    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(10**9)) < share * 10**9).dropDuplicates(["text"])
+    # The sample is small and would be read by one task.
     rows = staging.table("training", rows.repartition(labelled.sparkSession.sparkContext.defaultParallelism, order))
     rate = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if rate in (0.0, 1.0):
