@@ -16,8 +16,14 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def parse(body) -> Column:
-    """Parse text into a VARIANT; invalid JSON gives NULL."""
-    return F.try_parse_json(col(body))
+    """Parse text into a VARIANT; invalid JSON gives NULL.
+
+    The parser stops after the first value, so text that goes on behind it is
+    found by reading the body as the only element of an array.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]")))
+    element = lambda i: F.try_variant_get(whole, f"$[{i}]", "variant")
+    return F.when(element(1).isNull(), element(0))
 
 
 def is_object(v) -> Column:

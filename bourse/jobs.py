@@ -309,7 +309,7 @@ def detail_matrix(
 
 def formatted_matrix(spark: SparkSession, landing: str) -> DataFrame:
     """The detail table with display text."""
-    return dashboard.formatted_matrix(dashboard.detail_matrix(_view(spark, landing, "formatted_matrix")))
+    return dashboard.formatted_matrix(_view(spark, landing, "formatted_matrix"))
 
 
 def sector_daily_returns(spark: SparkSession, landing: str) -> DataFrame:

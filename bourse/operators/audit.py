@@ -50,8 +50,8 @@ def duplicate_bars(prices: DataFrame) -> DataFrame:
     rows = prices.where(F.col("ticker").isNotNull()).withColumn("day", F.to_date("bar_date"))
     agg = rows.groupBy("ticker", "day").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("ingestion_time").alias("loads"),
-        F.countDistinct(F.when(valid_number("bar_close"), F.col("bar_close"))).alias("closes"),
+        F.size(F.collect_set("ingestion_time")).cast("long").alias("loads"),
+        F.size(F.collect_set(F.when(valid_number("bar_close"), F.col("bar_close")))).cast("long").alias("closes"),
         F.min("ingestion_time").alias("first_ingested"),
         F.max("ingestion_time").alias("last_ingested"),
     )

@@ -88,7 +88,8 @@ def cross_filter(view: DataFrame, clicked: str | None = None) -> DataFrame:
 def _kpi_aggregates():
     return [
         F.avg("close_price").alias("avg_close"),
-        (F.coalesce(F.sum("volume"), F.lit(0)) / 1e6).cast("double").alias("total_volume_m"),
+        # Volumes of a large market add up past 64 bits.
+        (F.coalesce(F.sum(F.col("volume").cast("decimal(20,0)")), F.lit(0)).cast("double") / 1e6).alias("total_volume_m"),
         F.avg("rolling_volatility").alias("avg_volatility_pct"),
         (F.max("daily_return") * 100).alias("max_gain_pct"),
         (F.min("daily_return") * 100).alias("max_loss_pct"),

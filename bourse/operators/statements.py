@@ -41,8 +41,8 @@ def latest_values(statements: DataFrame) -> DataFrame:
     )
     agg = keyed.groupBy("ticker", "period_end", "period_type", "metric_key").agg(
         winner.alias("w"),
-        F.countDistinct(F.when(ok, F.col("value"))).alias("versions"),
-        F.countDistinct("metric").alias("spellings"),
+        F.size(F.collect_set(F.when(ok, F.col("value")))).cast("long").alias("versions"),
+        F.size(F.collect_set("metric")).cast("long").alias("spellings"),
     )
     names = canonical_metric_names(statements)
     return agg.join(sized_broadcast(names), "metric_key", "left").select(

@@ -8,6 +8,7 @@ HDFS or an object store.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,26 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when it is whole."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_path(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, _fs_path(spark, path)[1]):
+        raise FileExistsError(path)
+
+
 def content_size(spark: SparkSession, path: str) -> int:
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
@@ -165,6 +186,7 @@ def write_checkpointed(df: DataFrame, path: str) -> DataFrame:
 # Bucketed tables with upserts ---------------------------------------------
 
 BUCKET = "bucket"
+VERSION = "version"
 
 
 def bucket_of(*keys: str, buckets: int):
@@ -174,11 +196,12 @@ def bucket_of(*keys: str, buckets: int):
 class BucketedTable:
     """A Parquet table hash-partitioned into buckets by key columns.
 
-    An upsert rewrites only the buckets that a batch touches: the current rows of
-    those buckets and the batch are merged by a caller-supplied function, the
-    result is staged (which also cuts lineage), and the staged buckets replace
-    the old ones with a dynamic partition overwrite.  Because merges are
-    idempotent, repeating a batch after a failure gives the same table.
+    An upsert writes new versions of only the buckets that a batch touches: their
+    current rows and the batch, merged by a caller-supplied function.  A manifest
+    then publishes them: one small file that names the version of every bucket.
+    Readers take the newest manifest, so a run stopped at any step leaves the
+    table as it was, and repeating the batch gives the result of an
+    uninterrupted run.  Replaced versions stay for readers that began earlier.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_by: list[str], schema: T.StructType, buckets: int = 64):
@@ -188,25 +211,27 @@ class BucketedTable:
         self.schema = schema
         self.buckets = buckets
 
-    def _full_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    def _manifests(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.path}/_manifests") if not n.startswith(".")]
 
-    def ensure(self) -> None:
-        ensure_table(self.spark.createDataFrame([], self._full_schema()), self.path, [BUCKET])
+    def _versions(self) -> dict[int, str]:
+        """The published version of each bucket that has rows."""
+        published = self._manifests()
+        if not published:
+            return {}
+        text = read_text(self.spark, f"{self.path}/_manifests/{published[-1]}")
+        return {int(bucket): version for bucket, version in json.loads(text).items()}
 
     def read(self) -> DataFrame:
-        self.ensure()
-        return self.spark.read.schema(self._full_schema()).parquet(self.path).select(*self.schema.fieldNames())
+        return self.read_buckets(list(range(self.buckets)))
 
     def read_buckets(self, ids: list[int]) -> DataFrame:
-        """Rows of some buckets only; the filter prunes the other bucket folders."""
-        self.ensure()
-        return (
-            self.spark.read.schema(self._full_schema())
-            .parquet(self.path)
-            .where(F.col(BUCKET).isin(ids))
-            .select(*self.schema.fieldNames())
-        )
+        """Rows of some buckets only; the folders of the others are not listed."""
+        versions = self._versions()
+        paths = [f"{self.path}/{VERSION}={versions[i]}/{BUCKET}={i}" for i in ids if i in versions]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.schema.fieldNames())
 
     def bucket_ids(self, df: DataFrame) -> list[int]:
         """Buckets that the rows of ``df`` fall in (at most ``buckets`` integers)."""
@@ -216,39 +241,31 @@ class BucketedTable:
     def replace_buckets(self, ids: list[int], content: DataFrame) -> None:
         """Make ``content`` the whole content of buckets ``ids``.
 
-        ``content`` must hold at least one row in each bucket of ``ids`` (an
-        upsert keeps every key it was given); a dynamic overwrite replaces only
-        buckets that receive rows, so an emptied bucket is refused rather than
-        left stale.
+        ``content`` must hold at least one row in each bucket of ``ids``: an
+        upsert keeps every key it was given, so an emptied bucket is refused.
         """
         if not ids:
             return
-        self.ensure()
-        staged_path = f"{self.path}_staging/{uuid.uuid4().hex}"
+        version, published = uuid.uuid4().hex, self._manifests()
+        written = f"{self.path}/{VERSION}={version}"
         (
             content.select(*self.schema.fieldNames())
             .withColumn(BUCKET, bucket_of(*self.bucket_by, buckets=self.buckets))
             # Group rows by bucket, but let adaptive execution split a large bucket over
             # several tasks (and files) and merge small ones.
             .hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .partitionBy(BUCKET)
-            .parquet(staged_path)
+            .write.partitionBy(BUCKET)
+            .parquet(written)
         )
         prefix = f"{BUCKET}="
-        staged_ids = {int(n[len(prefix):]) for n in list_names(self.spark, staged_path) if n.startswith(prefix)}
-        emptied = sorted(set(ids) - staged_ids)
+        filled = {int(n[len(prefix):]) for n in list_names(self.spark, written) if n.startswith(prefix)}
+        emptied = sorted(set(ids) - filled)
         if emptied:
-            remove_own(self.spark, staged_path)
+            remove_own(self.spark, written)
             raise ValueError(f"merge left buckets {emptied} of {self.path} empty; an upsert must keep every key")
-        staged = self.spark.read.schema(self._full_schema()).parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        remove_own(self.spark, staged_path)
+        versions = self._versions() | dict.fromkeys(ids, version)
+        number = 1 + int(published[-1]) if published else 0
+        publish_text(self.spark, f"{self.path}/_manifests/{number:012d}", json.dumps(versions))
 
     def upsert(self, changes: DataFrame, merge) -> list[int]:
         """Merge ``changes`` into the table; returns the touched bucket ids.
