@@ -383,7 +383,7 @@ def watchlist_performance(spark: SparkSession, landing: str) -> DataFrame:
 
 def portfolio_optimizer(spark: SparkSession, landing: str) -> DataFrame:
     """Long-only risk-parity and mean-variance weights per ticker."""
-    return insights.portfolio_weights(_view(spark, landing, "portfolio_optimizer"))
+    return insights.portfolio_weights(_silver(spark, landing))
 
 
 # Indicators ----------------------------------------------------------------------------

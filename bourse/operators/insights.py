@@ -267,22 +267,21 @@ def watchlist_performance(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_weights(view: DataFrame, periods: int = 252) -> DataFrame:
-    """Long-only portfolio weights per ticker from mean return and risk.
+def portfolio_weights(prices: DataFrame, periods: int = 252) -> DataFrame:
+    """Long-only portfolio weights, one row per ticker, from the mean and risk of its daily returns.
 
     ``risk_parity_weight`` is proportional to 1 / volatility;
     ``mean_variance_weight`` to max(mean, 0) / variance (the tangency portfolio
     when returns are taken as uncorrelated), zero when no ticker has a positive
     mean.  Both sum to 1 over tickers with a defined volatility.
     """
-    per = view.groupBy("ticker", "sector").agg(
+    per = prices.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.count("daily_return").alias("n_returns"),
         F.avg("daily_return").alias("mean_return"),
         F.stddev_samp("daily_return").alias("_sd"),
     )
     per = per.where(F.col("_sd") > 0).select(
         "ticker",
-        "sector",
         "n_returns",
         (F.col("mean_return") * periods).alias("annual_return"),
         (F.col("_sd") * math.sqrt(periods)).alias("annual_volatility"),
@@ -294,7 +293,6 @@ def portfolio_weights(view: DataFrame, periods: int = 252) -> DataFrame:
     mv = F.col("_mv") / F.lit(mv_total) if mv_total else F.lit(0.0)
     return per.select(
         "ticker",
-        "sector",
         "n_returns",
         "annual_return",
         "annual_volatility",

@@ -8,6 +8,7 @@ import pandas as pd
 from bourse import jobs
 from tests.compare import duckdb_rows
 from bourse import reference_sql
+from bourse.operators import insights
 
 
 def silver_frame(landing):
@@ -69,3 +70,12 @@ def test_cross_asset_correlation_small_blocks(spark, landing, scratch):
             assert r.correlation is None or math.isnan(r.correlation)
         else:
             assert math.isclose(r.correlation, c, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_portfolio_has_one_weight_per_ticker(spark):
+    # Standard deviations 0.01 and 0.02, so inverse risk gives two thirds and one third.
+    rows = [("A", 0.01), ("A", 0.02), ("A", 0.03), ("B", 0.0), ("B", 0.02), ("B", 0.04), (None, 0.5), ("C", None)]
+    out = insights.portfolio_weights(spark.createDataFrame(rows, "ticker string, daily_return double")).collect()
+    assert {r["ticker"]: round(r["risk_parity_weight"], 9) for r in out} == {"A": 0.666666667, "B": 0.333333333}
+    # Equal means, variances 1 to 4.
+    assert {r["ticker"]: round(r["mean_variance_weight"], 9) for r in out} == {"A": 0.8, "B": 0.2}
