@@ -3,7 +3,9 @@
 The landing folder holds the landed tables as ``<name>.parquet``.  Jobs that
 store layers write under a fresh run folder inside the session's shared
 checkpoint folder and return a DataFrame that reads what they wrote; the
-others are lazy plans over the landed tables.
+others are lazy plans over the landed tables.  Loads and streams also take
+``store``, a folder of the caller's: a later call continues there, taking only
+files that landed since.
 """
 
 from __future__ import annotations
@@ -11,16 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import audit, cleaning, correlation, dashboard, indicators, ingest, insights, star, statements
+from bourse.operators import (
+    audit,
+    cleaning,
+    correlation,
+    dashboard,
+    forecast,
+    indicators,
+    ingest,
+    insights,
+    research,
+    star,
+    statements,
+)
 from bourse.plans import incremental, pipeline
 from bourse.plans.parallel import run_together
-from bourse.sources.landed import read_landed, stream_landed
-from bourse.sources.storage import BucketedTable, Lake, write_checkpointed
+from bourse.sources.landed import landed_path, read_landed, stream_landed
+from bourse.sources.storage import BucketedTable, BuildSet, Lake, data_files, identity_of, shared_dir, write_checkpointed
 from bourse.streaming import bars as streams
 
 # Shared inputs -------------------------------------------------------------------
 
 
+def _lake(spark: SparkSession, label: str, store: str | None) -> Lake:
+    """The store at ``store``, which a later call continues, or a fresh one for this run."""
+    return Lake(store) if store else Lake.for_run(spark, label)
+
+
 def _bronze(spark: SparkSession, landing: str) -> DataFrame:
     return ingest.bronze_prices(read_landed(spark, landing, "price_bars"))
 
@@ -78,9 +97,9 @@ def _view(spark: SparkSession, landing: str, label: str) -> DataFrame:
 # Ingest -----------------------------------------------------------------------------
 
 
-def ingest_price_bars(spark: SparkSession, landing: str) -> DataFrame:
+def ingest_price_bars(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Append landed bars to the bronze price log (idempotent per load) and read it back."""
-    return pipeline.ingest_price_bars(spark, landing, Lake.for_run(spark, "ingest_price_bars"))
+    return pipeline.ingest_price_bars(spark, landing, _lake(spark, "ingest_price_bars", store))
 
 
 def ingest_universe_prices(spark: SparkSession, landing: str, list_name: str = "uk_core") -> DataFrame:
@@ -167,7 +186,7 @@ def dim_date(spark: SparkSession, landing: str) -> DataFrame:
     """The date dimension of the trading days in silver, written."""
     lake = Lake.for_run(spark, "dim_date")
     path = lake.path("gold", pipeline.GOLD_DIM_DATE)
-    pipeline.replace_table(star.dim_date(_silver(spark, landing)), path)
+    pipeline.replace_table(star.dim_date(_silver(spark, landing)).orderBy("full_date"), path)
     return spark.read.parquet(path)
 
 
@@ -201,6 +220,37 @@ def build_gold_star(spark: SparkSession, landing: str) -> DataFrame:
     return pipeline.gold_row_counts(spark, builds)
 
 
+def stored_gold(spark: SparkSession, landing: str) -> BuildSet:
+    """The published gold tables of the landed files as they are now, built unless they exist.
+
+    The store is named after the landed files, so changed files get a new one.
+    """
+    tables = ["price_bars", "company_profiles", "indicator_pages", "series_codes"]
+    files = [f for t in tables for f in data_files(spark, landed_path(landing, t))]
+    lake = Lake(f"{shared_dir(spark)}/bourse/gold-{identity_of(files)}")
+    builds = BuildSet(spark, lake.path(pipeline.GOLD, "star"))
+    return builds if builds.current() else pipeline.refresh(spark, landing, lake)
+
+
+def dashboard_slices(spark: SparkSession, landing: str) -> DataFrame:
+    """KPIs of every sector and ticker choice of the dashboard, from the stored gold tables."""
+    gold = stored_gold(spark, landing)
+    return dashboard.slices(dashboard.analysis_view(gold.read(pipeline.GOLD_FACT), gold.read(pipeline.GOLD_DIM_COMPANY)))
+
+
+def layer_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
+    """Every landed bar accounted for, by day, from the bronze log to the gold fact."""
+    lake = Lake.for_run(spark, "layer_reconciliation")
+    builds = pipeline.refresh(spark, landing, lake)
+    return pipeline.reconcile_layers(
+        pipeline.read_bronze_prices(spark, lake),
+        spark.read.parquet(lake.path(pipeline.SILVER, pipeline.SILVER_PRICES)),
+        builds.read(pipeline.GOLD_DIM_COMPANY),
+        builds.read(pipeline.GOLD_FACT),
+        lake.path(pipeline.GOLD, "reconciliation"),
+    )
+
+
 def gold_row_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Row counts of the four gold tables."""
     lake = Lake.for_run(spark, "gold_row_counts")
@@ -231,14 +281,14 @@ def daily_refresh(spark: SparkSession, landing: str) -> DataFrame:
 
 def star_join(spark: SparkSession, landing: str) -> DataFrame:
     """Fact rows with their company and calendar day."""
-    silver, dim, fact = _star(spark, landing, "star_join")
-    return star.star_join(fact, dim, star.dim_date(silver))
+    _, dim, fact = _star(spark, landing, "star_join")
+    return star.star_join(fact, dim, dim_date(spark, landing))
 
 
 def dim_date_unused_days(spark: SparkSession, landing: str) -> DataFrame:
     """Date-dimension days that no fact row uses."""
-    silver, _, fact = _star(spark, landing, "dim_date_unused_days")
-    return audit.unused_days(star.dim_date(silver), fact)
+    _, _, fact = _star(spark, landing, "dim_date_unused_days")
+    return audit.unused_days(dim_date(spark, landing), fact)
 
 
 def unmatched_tickers(spark: SparkSession, landing: str) -> DataFrame:
@@ -317,6 +367,52 @@ def sector_daily_returns(spark: SparkSession, landing: str) -> DataFrame:
     return insights.sector_daily_returns(_view(spark, landing, "sector_daily_returns"))
 
 
+# Research ----------------------------------------------------------------------------
+
+
+def backfill_requests(spark: SparkSession, landing: str) -> DataFrame:
+    """Date ranges to request again, where a ticker lacks a close on days that others traded."""
+    lake = Lake.for_run(spark, "backfill_requests")
+    return research.missing_day_ranges(_bronze(spark, landing), lake.staging("calendar"))
+
+
+def company_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Dated versions of each company's description, stored as the company history table."""
+    path = Lake.for_run(spark, "company_history").path(pipeline.SILVER, "silver_company_history")
+    pipeline.replace_table(research.company_history(_companies(spark, landing)), path)
+    return spark.read.parquet(path)
+
+
+def financial_ratios(spark: SparkSession, landing: str) -> DataFrame:
+    """Yearly profitability and debt ratios per company beside its sector's median margin."""
+    history = research.company_history(_companies(spark, landing))
+    return research.financial_ratios(read_landed(spark, landing, "statement_lines"), history)
+
+
+def research_panel(spark: SparkSession, landing: str) -> DataFrame:
+    """Daily bars with the sector and annual results known on their day."""
+    history = research.company_history(_companies(spark, landing))
+    return research.research_panel(_silver(spark, landing), history, read_landed(spark, landing, "statement_lines"))
+
+
+def watchlist_risk(spark: SparkSession, landing: str) -> DataFrame:
+    """Value-at-risk and expected shortfall of each watchlist, equally weighted."""
+    members = insights.watchlist_members(read_landed(spark, landing, "watchlist"))
+    return research.watchlist_risk(members, _silver(spark, landing))
+
+
+def momentum_backtest(spark: SparkSession, landing: str, k: int = 10, lookback: int = 6) -> DataFrame:
+    """Monthly returns, turnover and growth of a portfolio of past winners."""
+    lake = Lake.for_run(spark, "momentum_backtest")
+    return research.momentum_backtest(_silver(spark, landing), lake.staging("momentum"), k, lookback)
+
+
+def volatility_forecast(spark: SparkSession, landing: str, cut: str = "2026-07-01") -> DataFrame:
+    """Each ticker's volatility over its next 30 rows, forecast by a model of the rows before ``cut``."""
+    lake = Lake.for_run(spark, "volatility_forecast")
+    return forecast.volatility_forecast(_volatility(spark, landing), cut, lake.staging("forecast"))
+
+
 # Insights ----------------------------------------------------------------------------
 
 
@@ -485,33 +581,33 @@ def latest_company_profile(spark: SparkSession, landing: str, batches: int = 2)
     return store.read()
 
 
-def stream_price_bars_to_bronze(spark: SparkSession, landing: str) -> DataFrame:
+def stream_price_bars_to_bronze(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Stream landed price files into the bronze price log until all are consumed."""
-    lake = Lake.for_run(spark, "stream_price_bars_to_bronze")
-    path = lake.path(pipeline.BRONZE, pipeline.BRONZE_PRICES)
-    streams.stream_to_bronze(stream_landed(spark, landing, "price_bars"), path, lake.path("_checkpoints", "bronze_prices"))
+    lake = _lake(spark, "stream_price_bars_to_bronze", store)
+    log = pipeline.bronze_log(spark, lake)
+    streams.stream_to_bronze(stream_landed(spark, landing, "price_bars"), log, lake.path("_checkpoints", "bronze_prices"))
     return pipeline.read_bronze_prices(spark, lake)
 
 
-def streaming_silver_prices(spark: SparkSession, landing: str) -> DataFrame:
+def streaming_silver_prices(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Maintain silver prices from the stream of landed bars."""
-    lake = Lake.for_run(spark, "streaming_silver_prices")
-    store = incremental.silver_store(spark, lake.path("silver", pipeline.SILVER_PRICES))
-    streams.stream_silver(stream_landed(spark, landing, "price_bars"), store, lake.path("_checkpoints", "silver"))
-    return store.read()
+    lake = _lake(spark, "streaming_silver_prices", store)
+    prices = incremental.silver_store(spark, lake.path("silver", pipeline.SILVER_PRICES))
+    streams.stream_silver(stream_landed(spark, landing, "price_bars"), prices, lake.path("_checkpoints", "silver"))
+    return prices.read()
 
 
-def streaming_latest_bar(spark: SparkSession, landing: str) -> DataFrame:
+def streaming_latest_bar(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Maintain the latest bar per ticker from the stream of landed bars."""
-    lake = Lake.for_run(spark, "streaming_latest_bar")
-    store = BucketedTable(spark, lake.path("silver", "latest_bar"), ["ticker"], streams.LATEST_BAR, 16)
-    streams.stream_latest_bar(stream_landed(spark, landing, "price_bars"), store, lake.path("_checkpoints", "latest"))
-    return store.read()
+    lake = _lake(spark, "streaming_latest_bar", store)
+    latest = BucketedTable(spark, lake.path("silver", "latest_bar"), ["ticker"], streams.LATEST_BAR, 16)
+    streams.stream_latest_bar(stream_landed(spark, landing, "price_bars"), latest, lake.path("_checkpoints", "latest"))
+    return latest.read()
 
 
-def streaming_daily_dollar_volume(spark: SparkSession, landing: str) -> DataFrame:
+def streaming_daily_dollar_volume(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Maintain market-wide dollar volume per day from the stream of landed bars."""
-    lake = Lake.for_run(spark, "streaming_daily_dollar_volume")
+    lake = _lake(spark, "streaming_daily_dollar_volume", store)
     winners = BucketedTable(spark, lake.path("silver", "bar_winners"), ["date"], streams.WINNERS, 32)
     daily = BucketedTable(spark, lake.path("gold", "daily_dollar_volume"), ["date"], streams.DAILY_DOLLAR_VOLUME, 32)
     streams.stream_daily_dollar_volume(

@@ -103,6 +103,20 @@ def kpis(view: DataFrame, by: list[str] | None = None) -> DataFrame:
     return view.agg(*_kpi_aggregates())
 
 
+def slices(view: DataFrame) -> DataFrame:
+    """KPIs and dollar volume of every choice of the sector and ticker slicers, NULL for 'All'.
+
+    One pass over the view serves all choices.  The row of both slicers at
+    'All' is there even when the view is empty.
+    """
+    cells = view.cube("sector", "ticker").agg(
+        *_kpi_aggregates(), F.coalesce(F.sum("dollar_volume"), F.lit(0.0)).alias("dollar_volume")
+    )
+    everything = view.sparkSession.range(1).select(F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("t"))
+    same = F.col("sector").eqNullSafe(F.col("s")) & F.col("ticker").eqNullSafe(F.col("t"))
+    return cells.join(everything, same, "full").drop("s", "t").na.fill(0.0, ["total_volume_m", "dollar_volume"])
+
+
 def kpi_labels(kpi_row: DataFrame) -> DataFrame:
     """Display text for the KPIs."""
     return kpi_row.select(

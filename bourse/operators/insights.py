@@ -243,13 +243,18 @@ def sector_daily_returns(view: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_performance(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per list and ticker: return from the list's start date to the latest close."""
-    entries = watchlist.groupBy("list_name", "ticker").agg(
+def watchlist_members(watchlist: DataFrame) -> DataFrame:
+    """One row per list and ticker with its earliest start date, NULL if any entry has none."""
+    return watchlist.groupBy("list_name", "ticker").agg(
         F.when(F.max(F.col("start_date").isNull().cast("int")) == 1, F.lit(None).cast("date"))
         .otherwise(F.min("start_date"))
         .alias("start_date")
     )
+
+
+def watchlist_performance(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per list and ticker: return from the list's start date to the latest close."""
+    entries = watchlist_members(watchlist)
     prices = silver.select(F.col("ticker").alias("_ticker"), "date", "close_price")
     # The start date belongs to the join condition: an entry whose bars all precede it keeps its row.
     on = (F.col("ticker") == F.col("_ticker")) & (

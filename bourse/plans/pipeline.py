@@ -7,24 +7,28 @@ build.  Each job returns a DataFrame that reads what it wrote.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from bourse.functions.columns import key_to_date
 from bourse.operators import cleaning, ingest, star
+from bourse.plans.joins import sized_broadcast
 from bourse.plans.parallel import run_together
 from bourse.sources import schemas
-from bourse.sources.landed import read_landed
+from bourse.sources.landed import landed_path, read_landed
 from bourse.sources.storage import (
     BuildSet,
     Lake,
-    append_load,
-    ensure_table,
+    LoadLog,
+    data_files,
     export_tables,
+    identity_of,
     read_table,
     replace_table,
+    write_checkpointed,
 )
 
 BRONZE = "bronze"
@@ -46,45 +50,50 @@ GOLD_FACT = "gold_fact_stock_performance"
 GOLD_TABLES = [GOLD_DIM_COMPANY, GOLD_DIM_DATE, GOLD_DIM_ECONOMY, GOLD_FACT]
 
 
-def load_id_of(df: DataFrame) -> str:
-    """A stable identity of a landed batch: its files with their sizes and times."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
 # Bronze ---------------------------------------------------------------------------
 
 
-_LOAD_PARTITIONED = T.StructType(list(schemas.PRICE_BARS.fields) + [T.StructField("load_id", T.StringType())])
+def bronze_log(spark: SparkSession, lake: Lake) -> LoadLog:
+    """The bronze price log: every load's rows, in the declared columns."""
+    return LoadLog(spark, lake.path(BRONZE, BRONZE_PRICES), schemas.PRICE_BARS)
 
 
 def read_bronze_prices(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The bronze price log: every load's rows, in the declared columns."""
-    return read_table(spark, lake.path(BRONZE, BRONZE_PRICES), _LOAD_PARTITIONED).select(*schemas.PRICE_COLUMNS)
+    return bronze_log(spark, lake).read()
+
 
+def _new_files(spark: SparkSession, landing: str, log: LoadLog) -> dict[str, str]:
+    """Landed price files that no load has taken yet."""
+    done = log.loaded_files()
+    return {i: path for i, path in data_files(spark, landed_path(landing, "price_bars")).items() if i not in done}
 
-def _ensure_bronze_prices(spark: SparkSession, path: str) -> None:
-    ensure_table(spark.createDataFrame([], _LOAD_PARTITIONED), path, partition_by=["load_id"])
 
+def _read_bars(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    return ingest.bronze_prices(spark.read.schema(schemas.PRICE_BARS).parquet(*files.values()))
 
-def ingest_price_bars(spark: SparkSession, landing: str, lake: Lake, load_id: str | None = None) -> DataFrame:
-    """Append the landed price bars to the bronze price log, once per load.
 
-    The bronze table is created empty with the declared schema if absent; the
-    load lands in its own partition, so a rerun replaces rather than repeats it.
+def ingest_price_bars(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
+    """Append the price files that landed since the last load to the bronze price log."""
+    log = bronze_log(spark, lake)
+    files = _new_files(spark, landing, log)
+    if files:
+        log.append(_read_bars(spark, files), identity_of(files), files)
+    return log.read()
+
+
+def load_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake) -> DataFrame:
+    """Append per-ticker downloads to the bronze price log, stamped with ticker and load time.
+
+    ``downloads`` has the price columns and ``label``, the ticker that each
+    download was requested for.  Every call is a load of its own.
     """
-    landed = ingest.bronze_prices(read_landed(spark, landing, "price_bars"))
-    path = lake.path(BRONZE, BRONZE_PRICES)
-    _ensure_bronze_prices(spark, path)
-    append_load(landed, path, load_id or load_id_of(landed))
-    return read_bronze_prices(spark, lake)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamped = downloads.withColumn("ticker", F.col("label")).withColumn(
+        "ingestion_time", F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    )
+    log = bronze_log(spark, lake)
+    log.append(ingest.bronze_prices(stamped), uuid.uuid4().hex)
+    return log.read()
 
 
 def ingest_company_profiles(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
@@ -118,22 +127,22 @@ def ingest_indicator_grid(spark: SparkSession, landing: str, lake: Lake) -> Data
 
 
 def validate_price_bars(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
-    """Split landed bars: passing rows to bronze, failing rows with reasons to quarantine.
+    """Split newly landed bars: passing rows to bronze, failing rows with reasons to quarantine.
 
     The rules are evaluated once into a staged table, which both writes read.
+    One manifest publishes both parts of a load.  Returns the whole quarantine.
     """
-    checked = ingest.validate_bars(ingest.bronze_prices(read_landed(spark, landing, "price_bars")))
-    staged = lake.staging("validated")
-    checked.write.mode("overwrite").parquet(staged)
-    checked = spark.read.parquet(staged)
-    passing = checked.where(F.size("reasons") == 0).drop("reasons")
-    failing = checked.where(F.size("reasons") > 0)
-    bronze = lake.path(BRONZE, BRONZE_PRICES)
-    _ensure_bronze_prices(spark, bronze)
-    append_load(passing, bronze, load_id_of(read_landed(spark, landing, "price_bars")))
-    quarantine = lake.path(BRONZE, "quarantine_stock_prices")
-    replace_table(failing, quarantine)
-    return spark.read.parquet(quarantine)
+    bronze = bronze_log(spark, lake)
+    quarantine = LoadLog(
+        spark, lake.path(BRONZE, "quarantine_stock_prices"), ingest.validate_bars(bronze.read()).schema
+    )
+    files = _new_files(spark, landing, bronze)
+    if files:
+        load_id = identity_of(files)
+        checked = write_checkpointed(ingest.validate_bars(_read_bars(spark, files)), lake.staging("validated"))
+        quarantine.write(checked.where(F.size("reasons") > 0), load_id)
+        bronze.append(checked.where(F.size("reasons") == 0).drop("reasons"), load_id, files)
+    return quarantine.read(bronze.loads())
 
 
 # Silver --------------------------------------------------------------------------
@@ -191,7 +200,7 @@ def build_gold(
 
     run_together(
         company_and_fact,
-        lambda: replace_table(star.dim_date(silver), builds.table_path(build_id, GOLD_DIM_DATE)),
+        lambda: replace_table(star.dim_date(silver).orderBy("full_date"), builds.table_path(build_id, GOLD_DIM_DATE)),
         lambda: replace_table(
             star.dim_economy(economy, lake.staging("economy_key")), builds.table_path(build_id, GOLD_DIM_ECONOMY)
         ),
@@ -241,3 +250,50 @@ def refresh(spark: SparkSession, landing: str, lake: Lake) -> BuildSet:
         lambda: write_clean_economy(spark, indicators, lake),
     )
     return build_gold(spark, silver, companies, economy, lake, export_dir=lake.path(GOLD, "export"))
+
+
+# Reconciliation ------------------------------------------------------------------------
+
+
+def reconcile_layers(bronze: DataFrame, silver: DataFrame, companies: DataFrame, fact: DataFrame, path: str) -> DataFrame:
+    """Account for every bronze row of each trading day through silver to the fact.
+
+    The stored tables are counted per ticker and day in one grouping, then per
+    day.  ``path`` receives the report.  Raises ``ValueError`` when the counts
+    of a day do not add up, as when a layer lost or invented rows.
+    """
+    names = companies.select("company_key", "ticker")
+    counted = {
+        "b": bronze.select("ticker", F.to_date("bar_date").alias("day")),
+        "s": silver.select("ticker", F.to_date("date").alias("day")),
+        "f": fact.join(sized_broadcast(names), "company_key", "left").select("ticker", key_to_date("date_key").alias("day")),
+    }
+    rows = None
+    for layer, table in counted.items():
+        marked = table.select("ticker", "day", *[F.lit(int(layer == c)).alias(c) for c in counted])
+        rows = marked if rows is None else rows.unionByName(marked)
+    pairs = rows.groupBy("ticker", "day").agg(*[F.sum(c).alias(c) for c in counted])
+    known = names.select("ticker", F.lit(True).alias("known")).distinct()
+    has_ticker = F.col("ticker").isNotNull()
+    report = (
+        pairs.join(sized_broadcast(known), "ticker", "left")
+        .groupBy("day")
+        .agg(
+            F.sum("b").alias("bronze_rows"),
+            F.sum(F.when(has_ticker, 0).otherwise(F.col("b"))).alias("no_ticker_rows"),
+            F.sum(F.when(has_ticker, F.greatest(F.col("b") - F.col("s"), F.lit(0))).otherwise(0)).alias("superseded_rows"),
+            F.sum("s").alias("silver_rows"),
+            F.sum(F.when(F.col("known"), 0).otherwise(F.col("s"))).alias("no_company_rows"),
+            F.sum("f").alias("fact_rows"),
+            F.sum(F.greatest(F.col("f") - F.col("s"), F.lit(0))).alias("extra_fact_rows"),
+        )
+    )
+    report = write_checkpointed(report, path)
+    adds_up = F.expr(
+        "bronze_rows = no_ticker_rows + superseded_rows + silver_rows"
+        " AND fact_rows = silver_rows - no_company_rows + extra_fact_rows"
+    )
+    lost = report.where(~adds_up).agg(F.count(F.lit(1)), F.min("day")).first()
+    if lost[0]:
+        raise ValueError(f"rows are unaccounted for on {lost[0]} days, the first of them {lost[1]}; see {path}")
+    return report

@@ -8,8 +8,10 @@ HDFS or an object store.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +91,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir`` or the SparkContext's
-    checkpoint folder).  Only when neither is set, a folder under the SQL
-    warehouse is taken and registered as the checkpoint folder.
+    checkpoint folder).  Only when neither is set, a local session takes a
+    folder under the SQL warehouse and registers it as the checkpoint folder;
+    on a cluster that folder might lie on one machine, so it is refused.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -101,6 +104,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback
@@ -156,14 +161,68 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def append_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Append one load to a load-partitioned log, idempotently.
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Path of each data file under ``path``, by an identity of path, size and time (one listing)."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listFiles(p, True)
+    files = {}
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            name = status.getPath().toString()
+            files[f"{name}|{status.getLen()}|{status.getModificationTime()}"] = name
+    return files
+
+
+def identity_of(files: Iterable[str]) -> str:
+    """A short name for a set of files."""
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
+class LoadLog:
+    """An append-only table with one partition per load.
 
-    The rows go to ``<path>/load_id=<load_id>``, replacing whatever an earlier,
-    possibly interrupted, attempt of the same load left there.  Re-running a
-    load therefore neither duplicates nor loses rows; other loads are untouched.
+    A load's rows become visible when its manifest is published, a small file
+    in ``<path>_loads`` that also names the landed files the load took.  Rows
+    of a stopped load are never read; a rerun takes its files again, alone or
+    with files landed since.
     """
-    df.write.mode("overwrite").parquet(f"{path}/load_id={load_id}")
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.manifests = f"{self.path}_loads"
+
+    def loads(self) -> list[str]:
+        return [n for n in list_names(self.spark, self.manifests) if not n.startswith(".")]
+
+    def loaded_files(self) -> set[str]:
+        """Identities of the landed files that published loads took."""
+        return {r.value for r in self.spark.read.text(self.manifests).collect()} if self.loads() else set()
+
+    def write(self, rows: DataFrame, load_id: str) -> None:
+        """Write a load's rows, in place of those of a stopped attempt; ``publish`` shows them."""
+        stored = T.StructType(list(self.schema.fields) + [T.StructField("load_id", T.StringType())])
+        ensure_table(self.spark.createDataFrame([], stored), self.path, partition_by=["load_id"])
+        rows.write.mode("overwrite").parquet(f"{self.path}/load_id={load_id}")
+
+    def publish(self, load_id: str, files: Iterable[str] = ()) -> None:
+        publish_text(self.spark, f"{self.manifests}/{load_id}", "".join(f"{f}\n" for f in sorted(files)))
+
+    def append(self, rows: DataFrame, load_id: str, files: Iterable[str] = ()) -> None:
+        """Append one load; a load that is already published is left as it is."""
+        if load_id not in self.loads():
+            self.write(rows, load_id)
+            self.publish(load_id, files)
+
+    def read(self, loads: list[str] | None = None) -> DataFrame:
+        """Rows of the published loads, or of the named ones."""
+        loads = self.loads() if loads is None else loads
+        if not loads or not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType(list(self.schema.fields) + [T.StructField("load_id", T.StringType())])
+        return read_table(self.spark, self.path, stored).where(F.col("load_id").isin(loads)).select(*self.schema.fieldNames())
 
 
 def export_tables(spark: SparkSession, tables: dict[str, str], folder: str) -> dict[str, str]:

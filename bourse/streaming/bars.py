@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from bourse.functions.columns import day_start
 from bourse.operators import cleaning, ingest
 from bourse.plans import incremental
-from bourse.sources.storage import BucketedTable, append_load, remove_own
+from bourse.sources.storage import BucketedTable, LoadLog, remove_own
 
 LATEST_BAR = T.StructType(
     [
@@ -48,16 +48,16 @@ def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True
     return query
 
 
-def stream_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True):
+def stream_to_bronze(stream: DataFrame, log: LoadLog, checkpoint: str, available_now: bool = True):
     """Append each micro-batch of landed bars to the load-partitioned bronze log.
 
-    A micro-batch lands in the partition named after its batch id, so a replay
-    of the same batch replaces its own rows instead of adding them again.
+    A micro-batch is a load named after its batch id, so a replay of a batch
+    that is already in the log adds nothing.
     """
     rows = ingest.bronze_prices(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_load(batch, bronze_path, f"stream-{batch_id:012d}")
+        log.append(batch, f"stream-{batch_id:012d}")
 
     return _run(rows, checkpoint, handle, available_now)
 

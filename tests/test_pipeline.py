@@ -34,10 +34,11 @@ def test_bronze_keeps_values_types_and_nan(spark, small_landing, scratch):
 
 
 def test_separate_loads_accumulate(spark, small_landing, scratch):
-    lake = Lake(scratch)
-    pipeline.ingest_price_bars(spark, small_landing, lake, load_id="a")
-    total = pipeline.ingest_price_bars(spark, small_landing, lake, load_id="b").count()
-    assert total == 2 * read_landed(spark, small_landing, "price_bars").count()
+    log = pipeline.bronze_log(spark, Lake(scratch))
+    bars = read_landed(spark, small_landing, "price_bars")
+    for load in ["a", "b", "b"]:
+        log.append(bars, load)
+    assert log.read().count() == 2 * bars.count()
 
 
 def test_gold_build_is_published_only_when_complete(spark, small_landing, scratch):

@@ -9,7 +9,7 @@ from bourse.operators import cleaning
 from bourse.plans import incremental
 from bourse.sources import schemas
 from bourse.sources.landed import read_landed, stream_landed
-from bourse.sources.storage import BucketedTable, read_table
+from bourse.sources.storage import BucketedTable, LoadLog
 from bourse.streaming import bars as streams
 
 
@@ -30,18 +30,15 @@ def rows_of(df, cols):
 
 def test_bronze_stream_survives_restart(spark, small_landing, scratch):
     landing, target, chunks = land_in_parts(small_landing, scratch, 3, [2, 0, 1])
-    bronze, ckpt = os.path.join(scratch, "bronze"), os.path.join(scratch, "ckpt")
+    bronze, ckpt = LoadLog(spark, os.path.join(scratch, "bronze"), schemas.PRICE_BARS), os.path.join(scratch, "ckpt")
     for i, chunk in enumerate(chunks):
         pq.write_table(chunk, os.path.join(target, f"part-{i}.parquet"))
         # Each run stops after the files present; the next run resumes from the checkpoint.
         streams.stream_to_bronze(stream_landed(spark, landing, "price_bars"), bronze, ckpt)
     # A further run with nothing new adds nothing.
     streams.stream_to_bronze(stream_landed(spark, landing, "price_bars"), bronze, ckpt)
-    from bourse.plans.pipeline import _LOAD_PARTITIONED
-
-    got = read_table(spark, bronze, _LOAD_PARTITIONED).select(*schemas.PRICE_COLUMNS)
     expected = read_landed(spark, small_landing, "price_bars")
-    assert rows_of(got, schemas.PRICE_COLUMNS) == rows_of(expected, schemas.PRICE_COLUMNS)
+    assert rows_of(bronze.read(), schemas.PRICE_COLUMNS) == rows_of(expected, schemas.PRICE_COLUMNS)
 
 
 def test_silver_stream_matches_batch_silver(spark, small_landing, scratch):
