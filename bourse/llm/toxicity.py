@@ -189,14 +189,17 @@ def fit(labelled: DataFrame, staging: Staging | None = None) -> ToxicityModel:
     order = F.xxhash64("doc_id")
     rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     share = TRAINING_ROWS / max(TRAINING_ROWS, rows.select("doc_id").count())
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(10**9)) < share * 10**9).dropDuplicates(["text"])
+    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(10**9)) < share * 10**9)
+    # Of equal texts the same one counts in every run, and rows keep their order, so that reruns learn the same model.
+    rows = rows.groupBy("text").agg(F.min(order).alias("place"), F.min_by("toxic", order).alias("toxic"))
     # The sample is small and would be read by one task.
-    rows = staging.table("training", rows.repartition(labelled.sparkSession.sparkContext.defaultParallelism, order))
+    parts = labelled.sparkSession.sparkContext.defaultParallelism
+    rows = staging.table("training", rows.repartition(parts, "place").sortWithinPartitions("place"))
     rate = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return ToxicityModel({}, rate)
     lexicon = learn_lexicon(rows)
-    featured = staging.table("features", with_features(rows, lexicon).select("_features", "toxic", F.pmod(order, F.lit(5)).alias("fold")))
+    featured = staging.table("features", with_features(rows, lexicon).select("_features", "toxic", F.pmod("place", F.lit(5)).alias("fold")))
     # Toxic rows are rare; with equal class weights the trees separate both.
     weight = F.when(F.col("toxic") == 1, 1 - rate).otherwise(rate)
     trees = GBTClassifier(
