@@ -153,6 +153,19 @@ def test_article_of_pages_that_share_a_template(spark):
     assert (found[50], found[51], found[52]) == ("", "just text <", "alone")
 
 
+def test_odd_pages_do_not_hide_the_template_of_their_host(spark):
+    draw = random.Random(10)
+    texts = [words(draw, 60) for _ in range(12)]
+    notice = "<p>All rights reserved by the house</p>"
+    page = lambda inner: f"<html><body><div class=top>{words(draw, 3)}</div>{inner}</body></html>"
+    bodies = [page(f"<article><p>{t}</p>{notice}</article>") for t in texts]
+    bodies += [None, "", "no markup", "<html><body><h1>Not found</h1></body></html>"]
+    bodies += [page(f"<article><p>{texts[0]} one</p></article><article><p>{texts[1]} two</p>{notice}</article>")]
+    rows = [(i, "http://h.example/a", b) for i, b in enumerate(bodies)]
+    found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(17)] == [*texts, "", "", "no markup", "Not found", f"{texts[0]} one\n\n{texts[1]} two"]
+
+
 def test_neighbours_against_all_vectors(spark):
     draw = np.random.default_rng(9)
     centres = draw.normal(size=(20, 24))
