@@ -29,7 +29,7 @@ ARTICLE_SHARE = 0.7
 #: Tokens of the template are in more than this share of a host's pages.
 MOST = 0.5
 #: Pages that must share a block of text before it counts as template.
-TEMPLATE_PAGES = 10
+TEMPLATE_PAGES = 2
 
 TOKENS = "host string, kind string, token string, pages long, once long, vector long, chars long, page_chars long"
 
@@ -55,6 +55,7 @@ def _page_tokens(html: str) -> dict[tuple[str, str], list[int]]:
             continue
         block = tokens["text", xxhash.xxh3_64_hexdigest(text)]
         block[0] += 1
+        block[1] += len(text)
         steps = path.split("/")
         for depth in range(1, len(steps) + 1):
             tokens["path", "/".join(steps[:depth])][1] += len(text)

@@ -166,6 +166,16 @@ def test_odd_pages_do_not_hide_the_template_of_their_host(spark):
     assert [found[i] for i in range(17)] == [*texts, "", "", "no markup", "Not found", f"{texts[0]} one\n\n{texts[1]} two"]
 
 
+def test_notices_go_on_small_hosts_and_copied_articles_stay(spark):
+    draw = random.Random(12)
+    texts = [words(draw, 60) for _ in range(3)]
+    page = lambda text: f"<html><body><article><p>{text}</p><p>All rights reserved by the house</p></article></body></html>"
+    rows = [(0, "http://two.example/a", page(texts[0])), (1, "http://two.example/b", page(texts[1]))]
+    rows += [(i, f"http://copies.example/{i}", f"<html><body><article><p>{texts[2]}</p></article></body></html>") for i in (2, 3)]
+    found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: texts[2]}
+
+
 def test_neighbours_against_all_vectors(spark):
     draw = np.random.default_rng(9)
     centres = draw.normal(size=(20, 24))
