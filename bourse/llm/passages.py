@@ -4,7 +4,8 @@ Texts are cut where a gear rolling hash over the last bytes is smallest among
 its neighbours, and at line ends.  Such cuts depend on nearby content only, so
 a copied passage is cut alike wherever it stands, whatever was inserted before
 it.  Chunks that start at a cut and run over at least ``MIN_WORDS`` words are
-compared by digest.
+compared by digest.  The last chunk runs to the end of the text, so that the
+chunks of a text cover all of it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.staging import Staging
 
-#: A chunk has at least so many words.  With the cuts at most ``CUT_WORDS`` words apart, every shared
+#: A chunk has at least so many words, unless it is a whole text.  With the cuts at most ``CUT_WORDS`` words apart, every shared
 #: passage of MIN_WORDS + 2 * CUT_WORDS words and the few that fill the hash holds a whole chunk.
 MIN_WORDS = 20
 CUT_WORDS = 12
@@ -45,21 +46,24 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First and end byte of each chunk of a text; none if it has fewer than MIN_WORDS words."""
+    """First and end byte of each chunk of a text; one of fewer than MIN_WORDS words is a chunk as a whole."""
     data = np.frombuffer(text, dtype=np.uint8)
     edges = np.diff(~SPACE[data], prepend=False, append=False).nonzero()[0]
     starts, ends = edges[::2], edges[1::2]
     n = len(starts)
     if n < MIN_WORDS:
-        return starts[:0], ends[:0]
+        return starts[:1], ends[-1:]
     hashes = gear_hash(data)[ends - 1]
     windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)
     lines = np.searchsorted(starts, np.flatnonzero(data == 10))
     # Cuts are numbers of the words that follow them.
     cuts = np.unique(np.concatenate([[0, n], lines, windows.argmin(axis=1) + np.arange(1, len(windows) + 1)]))
     last = np.searchsorted(cuts, cuts + MIN_WORDS)
-    whole = last < len(cuts)
-    return starts[cuts[whole]], ends[cuts[last[whole]] - 1]
+    whole = np.flatnonzero(last < len(cuts))
+    first, end = cuts[whole], cuts[last[whole]]
+    if end[-1] < n:
+        first, end = np.append(first, first[-1]), np.append(end, n)
+    return starts[first], ends[end - 1]
 
 
 CHUNK = "doc_id long, first int, end int, digest_a long, digest_b long"
@@ -127,9 +131,9 @@ def remove_repeated_passages(documents: DataFrame, staging: Staging | None = Non
     Adds ``removed_passages`` (int), ``removed_chars`` (int) and ``copied_from``
     (the documents that keep the removed chunks, ascending), in place of columns
     of these names.  Every row stays; a copy of a whole text is left without
-    words.  Passages repeated only within one document stay.  Null and short
-    texts stay as they are, as do rows without doc_id; rows that share a doc_id
-    count as one document.
+    words, however short it is.  Passages repeated only within one document stay.
+    Null texts and those without words stay as they are, as do rows without
+    doc_id; rows that share a doc_id count as one document.
     """
     staging = staging or Staging(documents.sparkSession, "passages")
 
