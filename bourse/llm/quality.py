@@ -146,14 +146,41 @@ def bulk_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
     return estimate
 
 
+def _groups(sizes: DataFrame) -> DataFrame:
+    """``(_lang, _source, group, estimates)`` of each ``(lang, source, n)``.
+
+    ``group`` is the estimate that judges the rows (null if there are too few in
+    all), and ``estimates`` are all those that the rows are part of.
+    """
+    small = F.col("n") < MIN_GROUP
+    languages = sizes.groupBy(F.col("lang").alias("_lang")).agg(
+        F.sum("n").alias("of_language"), F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).alias("of_small")
+    )
+    total, least = languages.agg(F.sum("of_language"), F.min("of_language")).first()
+    key = lambda level, *columns: F.to_json(F.struct(F.lit(level).alias("level"), *columns))
+    own, pool, language, everything = key("source", "lang", "source"), key("small", "lang"), key("language", "lang"), key("all")
+    pooled, spoken = F.col("of_small") >= MIN_GROUP, F.col("of_language") >= MIN_GROUP
+    group = F.when(~small, own).when(pooled, pool).when(spoken, language).when(F.lit((total or 0) >= MIN_GROUP), everything)
+    parts = [
+        F.when(~small, own).when(pooled, pool),
+        F.when(spoken & ~pooled & (F.col("of_small") > 0), language),
+        F.when(F.lit((total or 0) >= MIN_GROUP > (least or 0)), everything),
+    ]
+    return sizes.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "_lang", F.col("source").alias("_source"), group.alias("group"), F.array_compact(F.array(*parts)).alias("estimates")
+    )
+
+
 def judge(documents: DataFrame, staging: Staging | None = None) -> DataFrame:
     """Each document's counts and whether it is kept.
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated
     windows.  The others are compared with the bulk of their language and
     source (null is a value of its own); groups of fewer than ``MIN_GROUP``
-    are judged together with the language's other small ones, and kept if those
-    are too few as well.  Returns ``doc_id``, the counts, ``base_failed``,
+    are judged together with the language's other small ones.  If those are too
+    few as well, the bulk of the whole language counts, and for a small language
+    that of all documents; only fewer than ``MIN_GROUP`` documents in all are kept
+    without a distance.  Returns ``doc_id``, the counts, ``base_failed``,
     ``distance`` (null if not judged) and ``kept``, one row per row of
     ``documents``; an empty table gives no rows.  Other columns are ignored.
     """
@@ -161,14 +188,11 @@ def judge(documents: DataFrame, staging: Staging | None = None) -> DataFrame:
     counted = text_statistics(documents.select("doc_id", "text", "lang", "source")).drop("text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     counted = staging.table("counts", counted.withColumn("base_failed", failed).select("*", *(r.alias(n) for r, n in zip(_rates(), RATES))))
-    own, language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
     sizes = counted.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    groups = staging.table("groups", sizes.withColumn("group", F.when(F.col("n") >= MIN_GROUP, own).otherwise(language)))
-    large = groups.groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_GROUP).select("group")
-    groups = groups.join(large, "group").select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "group")
+    groups = staging.table("groups", _groups(staging.table("sizes", sizes)))
     of_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")) & ~F.col("base_failed")
     grouped = staging.table("vectors", counted.join(groups, of_group, "left").drop("_lang", "_source"))
-    estimates = bulk_estimates(grouped.where("group is not null").select("group", *RATES), staging)
+    estimates = bulk_estimates(grouped.select(F.explode("estimates").alias("group"), *RATES), staging)
     return _distance(grouped.join(estimates, "group", "left")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"),

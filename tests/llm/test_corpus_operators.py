@@ -111,6 +111,19 @@ def test_quality_counts_and_outliers(spark):
     assert quality.judge(documents(spark, [])).count() == 0
 
 
+def test_small_groups_are_judged_by_their_language_or_all_documents(spark):
+    draw = random.Random(13)
+    odd = " ".join(w + "%%#" for w in words(draw, 80).split())
+    rows = [(i, words(draw, 80), "en", "large") for i in range(90)]
+    rows += [(90, odd, "en", "small"), (91, words(draw, 80), "en", None), (92, odd, "de", "small"), (93, words(draw, 80), None, None)]
+    schema = "doc_id long, text string, lang string, source string"
+    found = {r["doc_id"]: r for r in quality.judge(spark.createDataFrame(rows, schema)).collect()}
+    assert len(found) == 94 and all(r["distance"] is not None for r in found.values())
+    assert {i for i in found if not found[i]["kept"]} == {90, 92}
+    few = quality.judge(spark.createDataFrame(rows[60:], schema)).collect()
+    assert len(few) == 34 and all(r["kept"] and r["distance"] is None for r in few)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Insults made up for the test.
     draw = random.Random(7)
