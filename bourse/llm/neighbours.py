@@ -84,16 +84,23 @@ def closest(query_ids, queries: np.ndarray, ids, candidates: np.ndarray, k: int)
     found = []
     query_size, size = np.sqrt((queries**2).sum(axis=1)), np.sqrt((candidates**2).sum(axis=1))
     step = max(1, BLOCK // len(candidates))
-    most = min(len(candidates), 2 * k + 2)
+    # So many places hold k different ids, even if some ids have several vectors.
+    places = min(len(candidates), k + len(ids) - len(np.unique(ids)))
+    rounding = 4 * (candidates.shape[1] + 4) * np.finfo(float).eps * query_size
     for at in range(0, len(queries), step):
         some = slice(at, at + step)
         rough = queries[some] @ (candidates / size[:, None]).T
         rough[query_ids[some, None] == ids[None, :]] = -np.inf
-        best = np.argpartition(-rough, most - 1, axis=1)[:, :most]
-        row = np.repeat(np.arange(at, at + len(best)), most)
-        column = best.ravel()
+        # All that tie with the last place within rounding stay, for their exact order is not known yet.
+        last = np.partition(rough, len(candidates) - places, axis=1)[:, len(candidates) - places]
+        row, column = np.nonzero((rough >= (last - rounding[some])[:, None]) & (rough > -np.inf))
+        row += at
         # Row by row, so that equal vectors get equal scores wherever they stand.
-        score = (queries[row] * candidates[column]).sum(axis=1) / (query_size[row] * size[column])
+        score = np.empty(len(row))
+        pairs = max(1, BLOCK // candidates.shape[1])
+        for first in range(0, len(row), pairs):
+            r, c = row[first : first + pairs], column[first : first + pairs]
+            score[first : first + pairs] = (queries[r] * candidates[c]).sum(axis=1) / (query_size[r] * size[c])
         rows = pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[column], "score": score})
         rows = rows[rows["query_id"] != rows["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         found.append(rows.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k))
@@ -137,7 +144,9 @@ def nearest_neighbours(
     usable = vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     # Of equal vectors, only the smallest ids can be among the k nearest (one more, as a query is not its own neighbour).
     copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
-    held = usable.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    held = usable.withColumn("copy", F.dense_rank().over(copies)).withColumn("before", F.lag("vec_id").over(copies))
+    # A row repeated exactly follows itself.
+    held = held.where((F.col("copy") <= k + 1) & ~F.col("before").eqNullSafe(F.col("vec_id"))).drop("copy", "before")
     held = staging.table("vectors", held)
     queries = usable.where(is_query)
     total = held.count()

@@ -220,6 +220,17 @@ def test_neighbours_against_all_vectors(spark):
     assert neighbours.nearest_neighbours(few, F.col("vec_id") == 0).count() == 3
 
 
+def test_repeated_and_scaled_vectors_hide_no_neighbours(spark):
+    near = [(i, [1.0, 0.1 * i, 0.0, 0.0]) for i in range(1, 7)]
+    rows = [(0, [1.0, 0.0, 0.0, 0.0])] + [near[0]] * 40 + near[1:]
+    schema = "vec_id long, embedding array<float>"
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") == 0).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
+    scaled = [(i, [2.0**i, 2.0**i, 0.0, 0.0]) for i in range(50)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(scaled, schema), F.col("vec_id") == 30).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("block_ids", [1, 3, 1000])
 def test_documents_across_blocks_of_token_files(spark, tmp_path, block_ids):
     files = {"a": [5, 5, 9, 9, 1, 2, 3, 4, 9, 7], "b": [9], "c": [1, 2], "d": []}
