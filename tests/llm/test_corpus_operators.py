@@ -27,14 +27,15 @@ def test_shared_passage_stays_in_one_document(spark):
     draw = random.Random(2)
     shared = words(draw, 51)
     own = [words(draw, 90) for _ in range(4)]
-    texts = [own[0] + " " + shared, f"{own[1]} {shared} tail", own[0] + " " + shared, own[2], None, "", own[3] + "\n" + own[3]]
+    texts = [own[0] + " " + shared, f"{own[1]} {shared} tail", own[0] + " " + shared, own[2], None, "", own[3] + "\n" + own[3], shared]
     found = {r["doc_id"]: r for r in passages.remove_repeated_passages(documents(spark, texts)).collect()}
     assert [found[i]["text"] for i in (0, 3, 4, 5, 6)] == [texts[i] for i in (0, 3, 4, 5, 6)]
-    for i in (1, 2):
+    for i in (1, 2, 7):
         assert shared not in found[i]["text"] and found[i]["copied_from"] == [0] and found[i]["removed_chars"] > 150
     kept = passages.novel_text(documents(spark, texts))
     assert kept.columns == documents(spark, []).columns
-    assert {r["doc_id"] for r in kept.collect()} == set(range(7)) - {2}
+    # Of the passage alone, words before its first cut can stay.
+    assert {r["doc_id"] for r in kept.collect()} - {7} == set(range(7)) - {2}
 
 
 def test_copies_of_whole_texts_are_left_without_words(spark):
