@@ -30,7 +30,7 @@ MIN_COUNT = 3
 MIN_RATIO = 2
 
 #: The letters counted at each level of the trie; the last level counts all others.
-LETTER_GROUPS = ("ae", "it", "no", "rs", "lu", "dh", "cm", "gp", "bfv")
+LETTER_GROUPS = (*"eaintrosludhcmgpbfv", "kw", "qy", "jxz")
 #: Upper levels whose counts name a subtree, the unit that goes to a task.
 CELL_LEVELS = 4
 #: Base of the number that these counts form.  Longer words may share a number, which adds work but no wrong result.
@@ -87,6 +87,24 @@ def one_edit(a: str, b: str) -> bool:
     return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
+def half_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of each word's first and last half, as for a word of its length and as for one a letter shorter."""
+    sizes = [(len(w), len(w) - 1) for w in words]
+    halves = [[hash(w[: n // 2]) for n in both] + [hash(w[len(w) - n + n // 2 :]) for n in both] for w, both in zip(words, sizes)]
+    return np.array(halves, dtype=np.int64).reshape(len(words), 2, 2)
+
+
+def share_half(a: np.ndarray, b: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Which pairs begin or end alike, as two words do that differ in one place.
+
+    ``a`` and ``b`` are their half hashes; ``longer`` is by how many letters
+    the first word is the longer one.
+    """
+    rows = np.arange(len(a))
+    a, b = a[rows, :, np.maximum(longer, 0)], b[rows, :, np.maximum(-longer, 0)]
+    return (a == b).any(axis=1)
+
+
 def search(held: np.ndarray, visiting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers (in visiting, in held) of all pairs whose counts differ by one surplus and one deficit at most.
 
@@ -121,8 +139,13 @@ def _neighbours(group: pd.DataFrame) -> pd.DataFrame:
     counts = letter_counts(held["word"].tolist())
     order = np.lexsort(counts.T[::-1])
     words, n, visitors = held["word"].to_numpy()[order], held["n"].to_numpy()[order], visiting["word"].tolist()
+    counts, visitor_counts = counts[order], letter_counts(visitors)
+    sizes, visitor_sizes = counts.sum(axis=1), visitor_counts.sum(axis=1)
+    halves, visitor_halves = half_hashes(words.tolist()), half_hashes(visitors)
     near, best = np.zeros(len(visitors), dtype=int), {}
-    for a, b in search(counts[order], letter_counts(visitors)):
+    for a, b in search(counts, visitor_counts):
+        alike = share_half(visitor_halves[a], halves[b], visitor_sizes[a] - sizes[b])
+        a, b = a[alike], b[alike]
         for i, j in zip(a.tolist(), b.tolist()):
             if one_edit(visitors[i], words[j]):
                 near[i] += 1
