@@ -188,10 +188,13 @@ def _weights(spans: DataFrame, chance: Column, signals: int) -> dict[tuple[int,
     right, wrong = PRIOR
     value, signal = F.col("value"), F.col("signal")
     is_vote = (signal > 0) & (signal < VOTES)
-    first = F.when(is_vote & (value == 1), right).when(is_vote, wrong).otherwise(1.0)
-    second = F.when(is_vote & (value == 1), wrong).when(is_vote, right).otherwise(1.0)
     of_signal = Window.partitionBy("kind", "signal")
-    part = lambda c: F.when(signal == 0, F.col(c)).otherwise(F.col(c) / F.sum(c).over(of_signal))
+    # Before any span is seen, votes are mostly right, and other signals say nothing.
+    usual = (right + wrong) * (F.col("yes") + F.col("no")) / F.sum(F.col("yes") + F.col("no")).over(of_signal)
+    before_yes = F.when(is_vote, F.when(value == 1, right).otherwise(wrong)).otherwise(usual)
+    before_no = F.when(is_vote, F.when(value == 1, wrong).otherwise(right)).otherwise(usual)
+    all_of = lambda c: F.when(signal == 0, 1.0).otherwise(F.sum(c).over(of_signal) + right + wrong)
+    odds = (F.col("yes") + before_yes) / all_of("yes") / ((F.col("no") + before_no) / all_of("no"))
     counted = (
         spans.withColumn("chance", F.when(F.col("sure"), 1.0).otherwise(chance))
         .select("kind", "n", "chance", F.posexplode(F.slice("signals", 1, signals)).alias("signal", "value"))
@@ -200,8 +203,7 @@ def _weights(spans: DataFrame, chance: Column, signals: int) -> dict[tuple[int,
         .withColumn("chance", F.when((signal == 1) & (value == 0), 0.0).otherwise(F.col("chance")))
         .groupBy("kind", "signal", "value")
         .agg(F.sum(F.col("n") * F.col("chance")).alias("yes"), F.sum(F.col("n") * (1 - F.col("chance"))).alias("no"))
-        .select("kind", "signal", "value", (F.col("yes") + first).alias("yes"), (F.col("no") + second).alias("no"))
-        .select("kind", "signal", "value", F.log(part("yes") / part("no")).alias("weight"))
+        .select("kind", "signal", "value", F.log(odds).alias("weight"))
     )
     return {(r.kind, r.signal, r.value): r.weight for r in counted.collect()}
 

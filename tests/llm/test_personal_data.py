@@ -32,7 +32,8 @@ def sure_spans(text: str | None) -> list[tuple]:
     found = [
         (m.start(), number, kind, m.end())
         for number, (kind, (pattern, rule)) in enumerate(rules.items())
-        for m in re.finditer(pattern, text or "")
+        if text and (kind != "email" or "@" in text)
+        for m in re.finditer(pattern, text)
         if rule(m)
     ]
     return [(start, kind, end) for start, _, kind, end in sorted(found)]
@@ -60,11 +61,7 @@ def test_sure_spans_match_the_plain_patterns(spark):
 def test_very_long_texts(spark, piece):
     """Texts that would make the plain patterns try again and again, or nest too deeply."""
     text = piece * 20_000
-    found = found_in(spark, [text])[0]
-    if "@" in piece or piece == "10.0.0.1 ":
-        assert [s[:3] for s in found if s[3]] == sure_spans(text)
-    else:
-        assert not any(s[3] for s in found)
+    assert [s[:3] for s in found_in(spark, [text])[0] if s[3]] == sure_spans(text)
 
 
 def test_classifier_adds_unusual_ways_of_writing(spark):
