@@ -83,8 +83,8 @@ CONTEXT = 40
 SIGNALS = ("share", "rules", "shape", "listed", "context", "form", "apart", "digits")
 VOTES = 5
 ROUNDS = 12
-#: Spans by which a labeler counts as right before any is seen, and as wrong.
-PRIOR = (8.0, 2.0)
+#: Spans by which a labeler counts as right before any is seen, and as wrong: the rules, and the others.
+RULES_PRIOR, PRIOR = (9.9, 0.1), (8.0, 2.0)
 #: Span lengths summed at once.
 SUMMED_AT_ONCE = 256
 
@@ -185,8 +185,8 @@ def _weights(spans: DataFrame, chance: Column, signals: int) -> dict[tuple[int,
     ``spans`` has ``(kind, sure, signals, n)`` and ``chance`` is the probability
     that a span is personal data.  The result has at most a few hundred entries.
     """
-    right, wrong = PRIOR
     value, signal = F.col("value"), F.col("signal")
+    right, wrong = (F.when(signal == 1, a).otherwise(b) for a, b in zip(RULES_PRIOR, PRIOR))
     is_vote = (signal > 0) & (signal < VOTES)
     of_signal = Window.partitionBy("kind", "signal")
     # Before any span is seen, votes are mostly right, and other signals say nothing.
