@@ -18,12 +18,15 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 def parse(body) -> Column:
     """Parse text into a VARIANT; invalid JSON gives NULL.
 
-    The parser stops after the first value, so text that goes on behind it is
-    found by reading the body as the only element of an array.
+    The parser stops after the first value, so what follows is found by reading
+    the body once as the only element of an array and once as an object's value.
+    Text that goes on behind a closing bracket fits at most one of the two.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), col(body), F.lit("]")))
-    element = lambda i: F.try_variant_get(whole, f"$[{i}]", "variant")
-    return F.when(element(1).isNull(), element(0))
+    text = col(body)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
+    element = lambda i: F.try_variant_get(in_array, f"$[{i}]", "variant")
+    return F.when(element(1).isNull() & in_object.isNotNull(), element(0))
 
 
 def is_object(v) -> Column:

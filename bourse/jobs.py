@@ -478,8 +478,9 @@ def watchlist_performance(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def portfolio_optimizer(spark: SparkSession, landing: str) -> DataFrame:
-    """Long-only risk-parity and mean-variance weights per ticker."""
-    return insights.portfolio_weights(_silver(spark, landing))
+    """Long-only weights per ticker: risk parity, least variance, and most return for the risk."""
+    lake = Lake.for_run(spark, "portfolio_optimizer")
+    return insights.portfolio_weights(_silver(spark, landing), lake.staging("portfolio"))
 
 
 # Indicators ----------------------------------------------------------------------------

@@ -6,6 +6,8 @@ and return the bronze rows; writing is left to the jobs in ``bourse.plans``.
 
 from __future__ import annotations
 
+import ast
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,17 @@ UK_COUNTRY_NAME = "United Kingdom"
 UK_SERIES = ["GDP_GROWTH", "INFLATION", "UNEMPLOYMENT"]
 
 
+#: The fields of a price download and the bronze columns that they fill.
+DOWNLOAD_FIELDS = {
+    "Open": "bar_open",
+    "High": "bar_high",
+    "Low": "bar_low",
+    "Close": "bar_close",
+    "Adj Close": "adj_close",
+    "Volume": "bar_volume",
+}
+DOWNLOAD_DATE = "Date"
+
 # Prices ---------------------------------------------------------------------
 
 
@@ -45,6 +58,55 @@ def bronze_prices(landed: DataFrame) -> DataFrame:
     return landed.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICE_BARS.fields])
 
 
+def read_heading(heading: str) -> tuple[str, str]:
+    """The field and ticker that a column heading such as ``('Close', 'ABCDE')`` names; a plain one has no ticker."""
+    try:
+        parts = ast.literal_eval(heading)
+    except (SyntaxError, ValueError):
+        return heading, ""
+    return (parts[0], parts[1]) if isinstance(parts, tuple) and len(parts) == 2 else (heading, "")
+
+
+def flatten_download(download: DataFrame) -> DataFrame:
+    """One row per ticker and day of a download that has a column for each field and ticker.
+
+    Headings are the pairs that pandas writes for columns with two levels,
+    beside one column of dates.  The result has the price columns and
+    ``label``, the ticker exactly as in its headings.  Days on which a ticker
+    has no value in any field give no row; a field without a column is NULL.
+    """
+    names = [f"_{i}" for i in range(len(download.columns))]
+    date, tickers = None, {}
+    for name, (field, ticker) in zip(names, map(read_heading, download.columns)):
+        if field == DOWNLOAD_DATE:
+            date = name
+        elif field in DOWNLOAD_FIELDS:
+            tickers.setdefault(ticker, {})[DOWNLOAD_FIELDS[field]] = name
+    if date is None:
+        raise ValueError(f"a download needs a column {DOWNLOAD_DATE!r}; it has {download.columns[:5]}")
+
+    types = {f.name: f.dataType for f in schemas.PRICE_BARS.fields}
+
+    def value(found: dict[str, str], column: str) -> Column:
+        missing = F.lit(None).cast(types[column])
+        if column not in found:
+            return missing.alias(column)
+        number = F.col(found[column]).cast("double")
+        return F.when(valid_number(number), F.col(found[column])).cast(types[column]).alias(column)
+
+    columns = list(DOWNLOAD_FIELDS.values())
+    # Columns are taken by position: tickers may differ only in case, which Spark's names don't tell apart.
+    bars = [F.struct(F.lit(t).alias("label"), *(value(found, c) for c in columns)) for t, found in tickers.items()]
+    types_of_bar = ", ".join(f"{c}: {types[c].simpleString()}" for c in columns)
+    every = F.array(*bars).cast(f"array<struct<label: string, {types_of_bar}>>")
+    return (
+        download.toDF(*names)
+        .select(F.to_date(date).cast("timestamp_ntz").alias("bar_date"), F.explode(every).alias("bar"))
+        .select("bar_date", "bar.*")
+        .where(F.coalesce(*(F.col(c).cast("double") for c in columns)).isNotNull())
+    )
+
+
 def select_universe(prices: DataFrame, watchlist: DataFrame, list_name: str) -> DataFrame:
     """Bars of the tickers on one watchlist, each from its entry's start date.
 

@@ -272,37 +272,81 @@ def watchlist_performance(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_weights(prices: DataFrame, periods: int = 252) -> DataFrame:
-    """Long-only portfolio weights, one row per ticker, from the mean and risk of its daily returns.
-
-    ``risk_parity_weight`` is proportional to 1 / volatility;
-    ``mean_variance_weight`` to max(mean, 0) / variance (the tangency portfolio
-    when returns are taken as uncorrelated), zero when no ticker has a positive
-    mean.  Both sum to 1 over tickers with a defined volatility.
+def _long_only(risks: DataFrame, wanted: str, market_variance: float, rounds: int = 60) -> Column:
+    """Weights, before scaling, that solve ``covariance x weights = wanted`` for every ticker held, none below zero.
+
+    With one common factor, covariance = own variance on the diagonal + market
+    variance x beta x beta.  Then a ticker's weight is
+    ``max(0, wanted - beta x c) / own variance``, where ``c``, the portfolio's
+    market variance per beta, is one number for all.  It is the root of a
+    falling, piecewise linear function: each round is one aggregate over the
+    tickers, a Newton step that falls back to halving the bracket.
     """
-    per = prices.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
-        F.count("daily_return").alias("n_returns"),
+    low, high, c = -math.inf, math.inf, 0.0
+    for _ in range(rounds):
+        rest = F.col(wanted) - F.col("beta") * c
+        beta, own = F.when(rest > 0, F.col("beta")), F.col("own_variance")
+        pull, slope = risks.agg(
+            F.coalesce(F.sum(beta * F.col(wanted) / own), F.lit(0.0)), F.coalesce(F.sum(beta * beta / own), F.lit(0.0))
+        ).first()
+        following = market_variance * pull / (1 + market_variance * slope)
+        if abs(following - c) <= 1e-12 * max(abs(c), abs(following)):
+            break
+        low, high = (c, high) if following > c else (low, c)
+        c = following if low < following < high else (low + high) / 2
+    return F.greatest(F.lit(0.0), F.col(wanted) - F.col("beta") * c) / F.col("own_variance")
+
+
+def ticker_risks(prices: DataFrame, staging_path: str) -> tuple[DataFrame, float]:
+    """Per ticker its mean return, variance, beta to the market and variance of its own, and the market's variance.
+
+    The market's return on a day is the mean over all tickers with one.
+    ``staging_path`` receives the tickers' figures.
+    """
+    returns = prices.where(F.col("ticker").isNotNull() & F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
+    market = write_checkpointed(returns.groupBy("date").agg(F.avg("daily_return").alias("market")), f"{staging_path}/market")
+    variance = market.agg(F.var_samp("market")).first()[0] or 0.0
+    per = returns.join(sized_broadcast(market), "date").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_returns"),
         F.avg("daily_return").alias("mean_return"),
-        F.stddev_samp("daily_return").alias("_sd"),
-    )
-    per = per.where(F.col("_sd") > 0).select(
+        F.var_samp("daily_return").alias("variance"),
+        F.var_samp("market").alias("_market"),
+        F.covar_samp("daily_return", "market").alias("_together"),
+    )
+    # Relative to the market on the ticker's own days; a flat market moves nobody.
+    beta = F.when(F.col("_market") > 0, F.col("_together") / F.col("_market")).otherwise(0.0)
+    # A ticker that is the market keeps a little risk of its own, so that it can be weighed.
+    own = F.greatest(F.col("variance") - beta * F.col("_together"), F.col("variance") * 1e-6)
+    risks = per.where(F.col("variance") > 0).select("ticker", "n_returns", "mean_return", "variance", beta.alias("beta"), own.alias("own_variance"))
+    return write_checkpointed(risks, f"{staging_path}/risks"), variance
+
+
+def portfolio_weights(prices: DataFrame, staging_path: str, periods: int = 252) -> DataFrame:
+    """Long-only portfolio weights, one row per ticker, from the mean and joint risk of its daily returns.
+
+    Tickers move together as far as they move with the market (a one-factor
+    covariance), so two that do share the weight that one would get.
+    ``minimum_variance_weight`` gives the least risky portfolio,
+    ``mean_variance_weight`` the one with the most mean return for its risk
+    (zero for all when no ticker has a positive mean), and
+    ``risk_parity_weight`` is proportional to 1 / volatility.  Each sums to 1
+    over the tickers whose returns vary.
+    """
+    risks, market_variance = ticker_risks(prices, staging_path)
+    risks = risks.withColumn("one", F.lit(1.0))
+    raw = {
+        "risk_parity_weight": 1 / F.sqrt("variance"),
+        "minimum_variance_weight": _long_only(risks, "one", market_variance),
+        "mean_variance_weight": _long_only(risks, "mean_return", market_variance),
+    }
+    totals = risks.agg(*(F.sum(w).alias(name) for name, w in raw.items())).first()
+    return risks.select(
         "ticker",
         "n_returns",
         (F.col("mean_return") * periods).alias("annual_return"),
-        (F.col("_sd") * math.sqrt(periods)).alias("annual_volatility"),
-        (1 / F.col("_sd")).alias("_inv"),
-        (F.greatest(F.col("mean_return"), F.lit(0.0)) / (F.col("_sd") * F.col("_sd"))).alias("_mv"),
-    )
-    # Two scalars: the normalising totals.
-    inv_total, mv_total = per.agg(F.sum("_inv"), F.sum("_mv")).first()
-    mv = F.col("_mv") / F.lit(mv_total) if mv_total else F.lit(0.0)
-    return per.select(
-        "ticker",
-        "n_returns",
-        "annual_return",
-        "annual_volatility",
-        (F.col("_inv") / F.lit(inv_total)).alias("risk_parity_weight"),
-        mv.alias("mean_variance_weight"),
+        (F.sqrt("variance") * math.sqrt(periods)).alias("annual_volatility"),
+        "beta",
+        *((w / totals[name] if totals[name] else F.lit(0.0)).alias(name) for name, w in raw.items()),
     )
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import key_to_date
@@ -64,8 +65,7 @@ def read_bronze_prices(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _new_files(spark: SparkSession, landing: str, log: LoadLog) -> dict[str, str]:
     """Landed price files that no load has taken yet."""
-    done = log.loaded_files()
-    return {i: path for i, path in data_files(spark, landed_path(landing, "price_bars")).items() if i not in done}
+    return log.new_files(data_files(spark, landed_path(landing, "price_bars")))
 
 
 def _read_bars(spark: SparkSession, files: dict[str, str]) -> DataFrame:
@@ -96,6 +96,12 @@ def load_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake)
     return log.read()
 
 
+def load_wide_downloads(spark: SparkSession, downloads: list[DataFrame], lake: Lake) -> DataFrame:
+    """Append downloads with a column per field and ticker to the bronze price log, as one load."""
+    rows = reduce(DataFrame.unionByName, map(ingest.flatten_download, downloads))
+    return load_price_downloads(spark, rows, lake)
+
+
 def ingest_company_profiles(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
     """Replace the bronze fundamentals table with the parsed profiles."""
     rows = ingest.load_fundamentals(read_landed(spark, landing, "company_profiles"))
@@ -255,45 +261,55 @@ def refresh(spark: SparkSession, landing: str, lake: Lake) -> BuildSet:
 # Reconciliation ------------------------------------------------------------------------
 
 
+def _fingerprints(table: DataFrame, day: Column, name: str) -> DataFrame:
+    """Per day: how many rows ``table`` has, and the sum of their hashes, which does not depend on their order."""
+    columns = [F.col(c) for c in sorted(table.columns)]
+    # A sum of hashes tells repeated rows from missing ones; 38 digits hold it for any number of rows.
+    digest = F.xxhash64(*columns).cast("decimal(38,0)")
+    return table.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias(f"{name}_rows"), F.sum(digest).alias(f"{name}_digest"))
+
+
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, companies: DataFrame, fact: DataFrame, path: str) -> DataFrame:
     """Account for every bronze row of each trading day through silver to the fact.
 
-    The stored tables are counted per ticker and day in one grouping, then per
-    day.  ``path`` receives the report.  Raises ``ValueError`` when the counts
-    of a day do not add up, as when a layer lost or invented rows.
+    What silver should hold follows from bronze, and what the fact should hold
+    from silver and the companies.  Stored and expected rows are compared by
+    their number and a checksum per day, so that one lost, repeated or altered
+    row is found without joining the layers row by row.  ``path`` receives the
+    report.  Raises ``ValueError`` when a day differs.
     """
-    names = companies.select("company_key", "ticker")
-    counted = {
-        "b": bronze.select("ticker", F.to_date("bar_date").alias("day")),
-        "s": silver.select("ticker", F.to_date("date").alias("day")),
-        "f": fact.join(sized_broadcast(names), "company_key", "left").select("ticker", key_to_date("date_key").alias("day")),
-    }
-    rows = None
-    for layer, table in counted.items():
-        marked = table.select("ticker", "day", *[F.lit(int(layer == c)).alias(c) for c in counted])
-        rows = marked if rows is None else rows.unionByName(marked)
-    pairs = rows.groupBy("ticker", "day").agg(*[F.sum(c).alias(c) for c in counted])
-    known = names.select("ticker", F.lit(True).alias("known")).distinct()
-    has_ticker = F.col("ticker").isNotNull()
-    report = (
-        pairs.join(sized_broadcast(known), "ticker", "left")
-        .groupBy("day")
-        .agg(
-            F.sum("b").alias("bronze_rows"),
-            F.sum(F.when(has_ticker, 0).otherwise(F.col("b"))).alias("no_ticker_rows"),
-            F.sum(F.when(has_ticker, F.greatest(F.col("b") - F.col("s"), F.lit(0))).otherwise(0)).alias("superseded_rows"),
-            F.sum("s").alias("silver_rows"),
-            F.sum(F.when(F.col("known"), 0).otherwise(F.col("s"))).alias("no_company_rows"),
-            F.sum("f").alias("fact_rows"),
-            F.sum(F.greatest(F.col("f") - F.col("s"), F.lit(0))).alias("extra_fact_rows"),
-        )
+    names = sized_broadcast(companies.select("ticker").distinct().withColumn("known", F.lit(True)))
+    parts = [
+        bronze.groupBy(F.to_date("bar_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("bronze_rows"), F.count_if(F.col("ticker").isNull()).alias("no_ticker_rows")
+        ),
+        _fingerprints(cleaning.silver_prices(bronze), F.to_date("date"), "expected_silver"),
+        _fingerprints(silver, F.to_date("date"), "silver"),
+        silver.join(names, "ticker", "left").groupBy(F.to_date("date").alias("day")).agg(F.count_if(F.col("known").isNull()).alias("no_company_rows")),
+        _fingerprints(star.fact_performance(silver, companies), key_to_date("date_key"), "expected_fact"),
+        _fingerprints(fact, key_to_date("date_key"), "fact"),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = every.groupBy("day").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in every.columns if c != "day"))
+    as_expected = F.expr(
+        "silver_rows = expected_silver_rows AND silver_digest = expected_silver_digest"
+        " AND fact_rows = expected_fact_rows AND fact_digest = expected_fact_digest"
     )
-    report = write_checkpointed(report, path)
-    adds_up = F.expr(
-        "bronze_rows = no_ticker_rows + superseded_rows + silver_rows"
-        " AND fact_rows = silver_rows - no_company_rows + extra_fact_rows"
+    report = write_checkpointed(
+        sums.select(
+            "day",
+            "bronze_rows",
+            "no_ticker_rows",
+            (F.col("bronze_rows") - F.col("no_ticker_rows") - F.col("expected_silver_rows")).alias("superseded_rows"),
+            "silver_rows",
+            "no_company_rows",
+            "fact_rows",
+            (F.col("expected_fact_rows") - F.col("silver_rows") + F.col("no_company_rows")).alias("extra_fact_rows"),
+            as_expected.alias("as_expected"),
+        ),
+        path,
     )
-    lost = report.where(~adds_up).agg(F.count(F.lit(1)), F.min("day")).first()
-    if lost[0]:
-        raise ValueError(f"rows are unaccounted for on {lost[0]} days, the first of them {lost[1]}; see {path}")
-    return report
+    wrong = report.where("NOT as_expected").agg(F.count(F.lit(1)), F.min("day")).first()
+    if wrong[0]:
+        raise ValueError(f"rows are unaccounted for on {wrong[0]} days, the first of them {wrong[1]}; see {path}")
+    return report.drop("as_expected")

@@ -12,6 +12,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +162,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def file_identity(uri: str, size: int, changed_ms: int) -> str:
+    """A file's place, size and time; the same however its URI is written."""
+    place = urlsplit(uri)
+    return f"{place.netloc}{unquote(place.path)}|{size}|{changed_ms}"
+
+
 def data_files(spark: SparkSession, path: str) -> dict[str, str]:
     """Path of each data file under ``path``, by an identity of path, size and time (one listing)."""
     fs, p = _fs_path(spark, path)
@@ -170,7 +177,7 @@ def data_files(spark: SparkSession, path: str) -> dict[str, str]:
         status = found.next()
         if not status.getPath().getName().startswith(("_", ".")):
             name = status.getPath().toString()
-            files[f"{name}|{status.getLen()}|{status.getModificationTime()}"] = name
+            files[file_identity(status.getPath().toUri().toString(), status.getLen(), status.getModificationTime())] = name
     return files
 
 
@@ -197,9 +204,13 @@ class LoadLog:
     def loads(self) -> list[str]:
         return [n for n in list_names(self.spark, self.manifests) if not n.startswith(".")]
 
-    def loaded_files(self) -> set[str]:
-        """Identities of the landed files that published loads took."""
-        return {r.value for r in self.spark.read.text(self.manifests).collect()} if self.loads() else set()
+    def new_files(self, files: dict[str, str]) -> dict[str, str]:
+        """Those of ``files`` (paths by identity) that no published load took."""
+        if not files or not self.loads():
+            return files
+        offered = self.spark.createDataFrame([(f,) for f in files], "value string")
+        left = offered.join(self.spark.read.text(self.manifests), "value", "left_anti")
+        return {r.value: files[r.value] for r in left.collect()}
 
     def write(self, rows: DataFrame, load_id: str) -> None:
         """Write a load's rows, in place of those of a stopped attempt; ``publish`` shows them."""

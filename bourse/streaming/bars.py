@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from bourse.functions.columns import day_start
 from bourse.operators import cleaning, ingest
 from bourse.plans import incremental
-from bourse.sources.storage import BucketedTable, LoadLog, remove_own
+from bourse.sources.storage import BucketedTable, LoadLog, file_identity, identity_of, remove_own
 
 LATEST_BAR = T.StructType(
     [
@@ -51,13 +51,18 @@ def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True
 def stream_to_bronze(stream: DataFrame, log: LoadLog, checkpoint: str, available_now: bool = True):
     """Append each micro-batch of landed bars to the load-partitioned bronze log.
 
-    A micro-batch is a load named after its batch id, so a replay of a batch
-    that is already in the log adds nothing.
+    A load is named after its files and leaves out those that any load has
+    taken before, be it a replay of this batch or a load outside the stream.
     """
-    rows = ingest.bronze_prices(stream)
+    rows = stream.select("*", F.col("_metadata").alias("_file"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, f"stream-{batch_id:012d}")
+        source = ("_file.file_path", "_file.file_size", F.unix_millis("_file.file_modification_time"))
+        paths = {file_identity(*file): file[0] for file in batch.select(*source).distinct().collect()}
+        files = log.new_files(paths)
+        if files:
+            new = batch.where(F.col("_file.file_path").isin(list(files.values())))
+            log.append(ingest.bronze_prices(new), identity_of(files), files)
 
     return _run(rows, checkpoint, handle, available_now)
 

@@ -16,6 +16,14 @@ def profiles(spark, bodies):
     return spark.createDataFrame([("X", b, T0) for b in bodies], schemas.COMPANY_PROFILES)
 
 
+def test_text_behind_a_profile_makes_it_invalid(spark):
+    # Made-up profile payloads for the test.
+    body = '{"sector": "A"}'
+    behind = ["", " \n", "] junk", "],[1", '], "a": [1', ', "end": 1} junk', ",null", ",", "}", "{", "1"]
+    rows = ingest.load_fundamentals(profiles(spark, [body + b for b in behind])).collect()
+    assert [r.sector for r in rows] == ["A", "A"] + [None] * (len(behind) - 2)
+
+
 def test_profile_fields_take_only_matching_json_types(spark):
     # Made-up profile payloads for the test.
     body = (

@@ -1,5 +1,6 @@
 """Loads of landed files, one by one, repeated and stopped, and the accounts of what they loaded."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bourse import jobs
-from bourse.operators import correlation, dashboard
+from bourse.operators import correlation, dashboard, ingest
 from bourse.plans import pipeline
 from bourse.sources.landed import read_landed
 from bourse.sources.storage import Lake
@@ -60,6 +61,38 @@ def test_streams_continue_in_a_kept_store(spark, halves, scratch):
     assert jobs.stream_price_bars_to_bronze(spark, landing, store).count() == total
 
 
+def test_streams_and_loads_take_each_file_once(spark, halves, scratch):
+    landing, half, total, land_rest = halves
+    stream_first, load_first = f"{scratch}/stream first", f"{scratch}/load first"
+    assert jobs.stream_price_bars_to_bronze(spark, landing, stream_first).count() == half
+    assert jobs.ingest_price_bars(spark, landing, load_first).count() == half
+    land_rest()
+    for store in (stream_first, load_first):
+        assert jobs.ingest_price_bars(spark, landing, store).count() == total
+        assert jobs.stream_price_bars_to_bronze(spark, landing, store).count() == total
+
+
+def test_wide_downloads_become_rows(spark, scratch):
+    # Made-up prices; two tickers differ only in case, one has no volume column, one no value on the second day.
+    headings = ["('Close', 'AB')", "('Close', 'ab')", "('Adj Close', 'AB')", "('Volume', 'AB')", "('Close', \"O'X \")", "note", "('Date', '')"]
+    nan = float("nan")
+    days = [dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 3)]
+    rows = [(1.5, 2.5, 1.25, 10.0, None, "x", days[0]), (nan, 3.5, None, nan, 4.5, "y", days[1])]
+    types = ["double"] * 5 + ["string", "timestamp_ntz"]
+    wide = spark.createDataFrame(rows, ", ".join(f"c{i} {t}" for i, t in enumerate(types))).toDF(*headings)
+    loaded = pipeline.load_wide_downloads(spark, [wide, wide.limit(0)], Lake(scratch))
+    found = loaded.select("ticker", "bar_date", "bar_open", "bar_close", "adj_close", "bar_volume").collect()
+    assert sorted(map(tuple, found)) == [
+        ("AB", days[0], None, 1.5, 1.25, 10),
+        ("O'X ", days[1], None, 4.5, None, None),
+        ("ab", days[0], None, 2.5, None, None),
+        ("ab", days[1], None, 3.5, None, None),
+    ]
+    assert loaded.where("ingestion_time is null").count() == 0
+    with pytest.raises(ValueError, match="Date"):
+        ingest.flatten_download(wide.drop("('Date', '')"))
+
+
 def test_downloads_are_stamped(spark, small_landing, scratch):
     bars = read_landed(spark, small_landing, "price_bars").where("ticker is not null")
     downloads = bars.withColumnRenamed("ticker", "label").drop("ingestion_time")
@@ -77,16 +110,23 @@ def test_reconciliation_adds_up_and_finds_lost_rows(spark, small_landing, scratc
     assert report.agg(F.sum("no_ticker_rows")).first()[0] == bars.where("ticker is null").count()
     lake = Lake(scratch)
     builds = pipeline.refresh(spark, small_landing, lake)
-    fact = builds.read(pipeline.GOLD_FACT)
-    lost_day = fact.agg(F.min("date_key")).first()[0]
-    with pytest.raises(ValueError, match="unaccounted"):
-        pipeline.reconcile_layers(
-            pipeline.read_bronze_prices(spark, lake),
-            spark.read.parquet(lake.path("silver", pipeline.SILVER_PRICES)),
-            builds.read(pipeline.GOLD_DIM_COMPANY),
-            fact.where(F.col("date_key") != lost_day),
-            f"{scratch}/report",
-        )
+    bronze = pipeline.read_bronze_prices(spark, lake)
+    silver = spark.read.parquet(lake.path("silver", pipeline.SILVER_PRICES))
+    companies, fact = builds.read(pipeline.GOLD_DIM_COMPANY), builds.read(pipeline.GOLD_FACT)
+    one = silver.where("close_price > 0").orderBy("ticker", "date").first()
+    chosen = (F.col("ticker") == one.ticker) & (F.col("date") == one.date)
+    shared = companies.groupBy("ticker").count().where("count > 1").join(companies, "ticker").join(fact, "company_key").first()
+    lost_fact = (F.col("company_key") == shared.company_key) & (F.col("date_key") == shared.date_key)
+    changed = {
+        "no silver": (silver.limit(0), fact),
+        "a lost silver row": (silver.where(~chosen), fact),
+        "a repeated silver row": (silver.unionByName(silver.where(chosen)), fact),
+        "an altered silver row": (silver.withColumn("close_price", F.when(chosen, 0.01).otherwise(F.col("close_price"))), fact),
+        "one of a company's fact rows": (silver, fact.where(~lost_fact)),
+    }
+    for number, (stored, facts) in enumerate(changed.values()):
+        with pytest.raises(ValueError, match="unaccounted"):
+            pipeline.reconcile_layers(bronze, stored, companies, facts, f"{scratch}/report-{number}")
 
 
 def test_slices_equal_the_sliced_view(spark, small_landing):
