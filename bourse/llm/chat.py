@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.arrays import running_sums
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 LINE_BREAK = "<|line|>"
 #: The role whose texts are learned from.
@@ -53,8 +55,20 @@ def visit(part: Column, of_text, of_attachment) -> Column:
     return chosen
 
 
-def _flat_text(part: Column) -> Column:
-    return visit(part, lambda p: escape(F.coalesce(p["text"], F.lit(""))), lambda p, kind: F.lit(placeholder(kind)))
+def flat_text(parts: Column) -> Column:
+    """All parts as one text, attachments as placeholders.
+
+    Text between two attachments is escaped as a whole, so that no control
+    string can form where one part ends and the next begins.
+    """
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        longer = lambda p: F.struct(so_far["done"], F.concat(so_far["open"], F.coalesce(p["text"], F.lit(""))).alias("open"))
+        closed = lambda _, kind: F.struct(F.concat(so_far["done"], escape(so_far["open"]), F.lit(placeholder(kind))).alias("done"), F.lit("").alias("open"))
+        return F.coalesce(visit(part, longer, closed), so_far)
+
+    return F.aggregate(parts, none, add, lambda all_: F.concat(all_["done"], escape(all_["open"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -85,27 +99,24 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         "conv_id",
         "turn",
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _flat_text), "").alias("body"),
+        flat_text(parts).alias("body"),
         (F.coalesce("role", F.lit("")) == LEARNED_ROLE).alias("learned"),
         F.filter(F.transform(parts, _attachment), lambda a: a.isNotNull()).alias("attachments"),
     )
     pieces = flat.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "head", "body", "learned", "attachments"))).alias("turns"))
 
-    def add_span(state: Column, turn: Column) -> Column:
-        start, length = state["end"] + F.length(turn["head"]), F.length(turn["body"])
-        span = F.array(F.struct(start.cast("long").alias("start"), length.cast("long").alias("length")))
-        return F.struct(
-            (start + length + len(TURN_END)).cast("long").alias("end"),
-            F.when(turn["learned"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
+    def span(turn: Column, end: Column) -> Column:
+        length = F.length(turn["body"])
+        start = end - len(TURN_END) - length
+        return F.when(turn["learned"], F.struct(start.cast("long").alias("start"), length.cast("long").alias("length")))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
     return (
         pieces.withColumn("attachments", F.flatten(F.transform("turns", lambda t: t["attachments"])))
+        .withColumn("lengths", F.transform("turns", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(TURN_END)))
         .select(
             "conv_id",
             F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(TURN_END))), "").alias("formatted"),
-            F.aggregate("turns", nothing, add_span)["spans"].alias("loss_spans"),
+            F.filter(F.zip_with("turns", running_sums("lengths"), span), lambda s: s.isNotNull()).alias("loss_spans"),
             "attachments",
             F.aggregate("attachments", F.lit(0).cast("long"), lambda total, a: total + a["tokens"]).alias("expanded_tokens"),
         )

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.markup import ROOT, read_blocks
+from bourse.llm.markup import ROOT, is_heading, read_blocks
 from bourse.llm.staging import Staging
 
 #: Elements that can hold a whole article.
@@ -101,7 +101,7 @@ def host_templates(pages: DataFrame, staging: Staging) -> DataFrame:
 
     The classes of tokens that most of the host's pages hold are the template.
     Its containers that occur once and hold most of their pages' text are the
-    slots of the article.  Text of the template is left out of articles, unless a
+    slots of the article.  Text of the template is left out at either end of articles, unless a
     class makes up much of the text of its pages, or all classes together of the
     host's: then these pages are copies of one article.
     """
@@ -132,14 +132,32 @@ def host_templates(pages: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
+def without_notices(blocks: list[tuple[str, str]], repeated: frozenset[str]) -> list[str]:
+    """The texts of an article's blocks without the template's text before its first own block and behind its last.
+
+    Between them, and in headings, a text that other pages hold too is the article's.
+    """
+    headings = {text for path, text in blocks if is_heading(path)}
+    dropped = set()
+    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+        for i in order:
+            text = blocks[i][1]
+            if text in headings:
+                continue
+            if xxhash.xxh3_64_hexdigest(text) not in repeated:
+                break
+            dropped.add(i)
+    return [text for i, (_, text) in enumerate(blocks) if i not in dropped]
+
+
 def main_blocks(html: str, articles: list[str], repeated: frozenset[str]) -> list[str]:
     """The blocks of text in the first of the slots that the page has text in; if in none, in the whole page."""
-    blocks = [(p, t) for p, chrome, t in read_blocks(html) if t and not chrome and xxhash.xxh3_64_hexdigest(t) not in repeated]
+    blocks = [(path, text) for path, chrome, text in read_blocks(html) if text and not chrome]
     for article in articles:
-        inside = [text for path, text in blocks if path == article or path.startswith(article + "/")]
+        inside = without_notices([b for b in blocks if b[0] == article or b[0].startswith(article + "/")], repeated)
         if inside:
             return inside
-    return [text for _, text in blocks]
+    return without_notices(blocks, repeated)
 
 
 def extract_main_text(pages: DataFrame, staging: Staging | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.arrays import running_sums
 from bourse.llm.staging import Staging
 
 KINDS = ("email", "ip", "card", "phone")
@@ -85,25 +86,6 @@ VOTES = 5
 ROUNDS = 12
 #: Spans by which a labeler counts as right before any is seen, and as wrong: the rules, and the others.
 RULES_PRIOR, PRIOR = (9.9, 0.1), (8.0, 2.0)
-#: Span lengths summed at once.
-SUMMED_AT_ONCE = 256
-
-
-def _running_sums(values: str) -> Column:
-    """The running sums of an array column, block by block, so that long arrays take little more than linear time."""
-    count = F.size(values)
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((count - 1) / SUMMED_AT_ONCE).cast("int")),
-        lambda i: F.slice(values, i * SUMMED_AT_ONCE + 1, SUMMED_AT_ONCE),
-    )
-    total = lambda part, start: F.aggregate(part, start, lambda a, b: a + b)
-
-    def append(so_far: Column, block: Column) -> Column:
-        sums = F.transform(block, lambda _, i: total(F.slice(block, 1, i + 1), so_far["last"]))
-        return F.struct(total(block, so_far["last"]).alias("last"), F.concat(so_far["sums"], sums).alias("sums"))
-
-    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("sums"))
-    return F.when(count > 0, F.aggregate(blocks, start, append)["sums"]).otherwise(F.array().cast("array<int>"))
 
 
 def _vote(holds: Column) -> Column:
@@ -161,7 +143,7 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
         before = F.transform(f"between_{i}", lambda b: F.substring(b, -CONTEXT, CONTEXT))
         after = F.transform(F.slice(f"between_{i}", 2, F.size(f"match_{i}")), lambda b: F.substring(b, 1, 1))
         spots = F.arrays_zip(
-            F.col(f"match_{i}").alias("match"), _running_sums(f"length_{i}").alias("end"), before.alias("before"), after.alias("after")
+            F.col(f"match_{i}").alias("match"), running_sums(f"length_{i}").alias("end"), before.alias("before"), after.alias("after")
         )
         spots = F.slice(spots.cast("array<struct<match:string,end:int,before:string,after:string>>"), 1, F.size(f"match_{i}"))
         found.append(F.transform(spots, partial(_judged, i)))
