@@ -89,9 +89,19 @@ def _star(spark: SparkSession, landing: str, label: str):
     return silver, dim, star.fact_performance(silver, dim)
 
 
-def _view(spark: SparkSession, landing: str, label: str) -> DataFrame:
-    _, dim, fact = _star(spark, landing, label)
-    return dashboard.analysis_view(fact, dim)
+def _view(
+    spark: SparkSession, landing: str, label: str, sector: str = "All", ticker: str = "All", clicked: str | None = None
+) -> DataFrame:
+    """The analysis view, or a slice of it that reads only the bars it needs."""
+    dim = _dim_company(spark, landing, Lake.for_run(spark, label))
+    bars = dashboard.chosen_bars(_bronze(spark, landing), dim, sector, ticker, clicked)
+    view = dashboard.analysis_view(star.fact_performance(cleaning.silver_prices(bars), dim), dim)
+    return dashboard.cross_filter(dashboard.slice_view(view, sector, ticker), clicked)
+
+
+def _watched_silver(spark: SparkSession, landing: str) -> DataFrame:
+    """Silver prices of the tickers on any watchlist."""
+    return cleaning.silver_prices(ingest.of_tickers(_bronze(spark, landing), read_landed(spark, landing, "watchlist")))
 
 
 # Ingest -----------------------------------------------------------------------------
@@ -311,8 +321,7 @@ def rolling_volatility(spark: SparkSession, landing: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, landing: str, sector: str = "All", ticker: str = "All") -> DataFrame:
     """Headline KPIs of one sector and ticker slice."""
-    view = dashboard.slice_view(_view(spark, landing, "dashboard_kpis"), sector, ticker)
-    return dashboard.kpis(view)
+    return dashboard.kpis(_view(spark, landing, "dashboard_kpis", sector, ticker))
 
 
 def kpis_by_sector(spark: SparkSession, landing: str) -> DataFrame:
@@ -327,34 +336,33 @@ def kpi_labels(spark: SparkSession, landing: str) -> DataFrame:
 
 def liquidity_ranking(spark: SparkSession, landing: str, sector: str = "All", ticker: str = "All") -> DataFrame:
     """Tickers of a slice by total dollar volume, with mean daily return."""
-    view = dashboard.slice_view(_view(spark, landing, "liquidity_ranking"), sector, ticker)
-    return dashboard.liquidity_ranking(view)
+    return dashboard.liquidity_ranking(_view(spark, landing, "liquidity_ranking", sector, ticker))
 
 
 def sector_options(spark: SparkSession, landing: str) -> DataFrame:
     """Sector choices of the slicer."""
-    return dashboard.sector_options(_view(spark, landing, "sector_options"))
+    dim = _dim_company(spark, landing, Lake.for_run(spark, "sector_options"))
+    return dashboard.sector_options(dashboard.traded_companies(_bronze(spark, landing), dim))
 
 
 def ticker_options(spark: SparkSession, landing: str) -> DataFrame:
     """Ticker choices within each sector."""
-    return dashboard.ticker_options(_view(spark, landing, "ticker_options"))
+    dim = _dim_company(spark, landing, Lake.for_run(spark, "ticker_options"))
+    return dashboard.ticker_options(dashboard.traded_companies(_bronze(spark, landing), dim))
 
 
 def trend_series(
     spark: SparkSession, landing: str, sector: str = "All", ticker: str = "All", clicked: str | None = None
 ) -> DataFrame:
     """Close and volatility series after the slicers and an optional clicked ticker."""
-    view = dashboard.slice_view(_view(spark, landing, "trend_series"), sector, ticker)
-    return dashboard.trend_series(dashboard.cross_filter(view, clicked))
+    return dashboard.trend_series(_view(spark, landing, "trend_series", sector, ticker, clicked))
 
 
 def detail_matrix(
     spark: SparkSession, landing: str, sector: str = "All", ticker: str = "All", clicked: str | None = None
 ) -> DataFrame:
     """The detail table, newest day first."""
-    view = dashboard.slice_view(_view(spark, landing, "detail_matrix"), sector, ticker)
-    return dashboard.detail_matrix(dashboard.cross_filter(view, clicked))
+    return dashboard.detail_matrix(_view(spark, landing, "detail_matrix", sector, ticker, clicked))
 
 
 def formatted_matrix(spark: SparkSession, landing: str) -> DataFrame:
@@ -398,7 +406,7 @@ def research_panel(spark: SparkSession, landing: str) -> DataFrame:
 def watchlist_risk(spark: SparkSession, landing: str) -> DataFrame:
     """Value-at-risk and expected shortfall of each watchlist, equally weighted."""
     members = insights.watchlist_members(read_landed(spark, landing, "watchlist"))
-    return research.watchlist_risk(members, _silver(spark, landing))
+    return research.watchlist_risk(members, _watched_silver(spark, landing))
 
 
 def momentum_backtest(spark: SparkSession, landing: str, k: int = 10, lookback: int = 6) -> DataFrame:
@@ -474,7 +482,7 @@ def approx_return_quantiles(spark: SparkSession, landing: str) -> DataFrame:
 
 def watchlist_performance(spark: SparkSession, landing: str) -> DataFrame:
     """Return of each watched ticker since its list's start date."""
-    return insights.watchlist_performance(read_landed(spark, landing, "watchlist"), _silver(spark, landing))
+    return insights.watchlist_performance(read_landed(spark, landing, "watchlist"), _watched_silver(spark, landing))
 
 
 def portfolio_optimizer(spark: SparkSession, landing: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions import labels
 from bourse.functions.columns import key_to_date
+from bourse.operators import ingest
 from bourse.plans.joins import sized_broadcast
 
 VOLATILITY_WINDOW = 30
@@ -80,6 +81,26 @@ def slice_view(view: DataFrame, sector: str | None = ALL, ticker: str | None = A
     return out
 
 
+def chosen_bars(prices: DataFrame, companies: DataFrame, sector: str | None = ALL, *tickers: str | None) -> DataFrame:
+    """All bars that a slice of the analysis view needs: those of every ticker with a company row in it.
+
+    A ticker is displayed as it is priced, so a chosen one is a filter on the
+    scan.  A ticker keeps all its bars, so its volatility is that of the whole view.
+    """
+    for ticker in tickers:
+        if ticker not in (None, ALL):
+            prices = prices.where(F.col("ticker") == ticker)
+    if sector in (None, ALL):
+        return prices
+    return ingest.of_tickers(prices, companies.where(F.coalesce("sector", F.lit(DEFAULT_SECTOR)) == sector))
+
+
+def traded_companies(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Displayed sector and ticker of every company row with prices, from the tickers alone."""
+    traded = companies.join(prices.select("ticker").distinct(), "ticker", "left_semi")
+    return traded.select(F.coalesce("sector", F.lit(DEFAULT_SECTOR)).alias("sector"), "ticker")
+
+
 def cross_filter(view: DataFrame, clicked: str | None = None) -> DataFrame:
     """Rows of the clicked ticker, or all rows when nothing is clicked."""
     return view if clicked is None else view.where(F.col("ticker") == clicked)

@@ -107,6 +107,11 @@ def flatten_download(download: DataFrame) -> DataFrame:
     )
 
 
+def of_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Bars of the tickers in a table, chosen while the prices are scanned if the table is small."""
+    return prices.join(sized_broadcast(tickers.select("ticker").distinct()), "ticker", "left_semi")
+
+
 def select_universe(prices: DataFrame, watchlist: DataFrame, list_name: str) -> DataFrame:
     """Bars of the tickers on one watchlist, each from its entry's start date.
 

@@ -54,3 +54,14 @@ def test_sized_broadcast_bounds_rows_and_measured_bytes(spark):
     empty = spark.createDataFrame([], "k long, tags array<string>")
     assert measured_size(empty) == (0, 0)
     assert _is_broadcast(sized_broadcast(empty))
+
+
+def test_selections_filter_the_scan(spark, small_landing):
+    text = plan_text(jobs.dashboard_kpis(spark, small_landing, ticker="ZQIX"))
+    scans = [line for line in text.splitlines() if "bar_close" in line and "PushedFilters" in line]
+    assert scans and all("EqualTo(ticker,ZQIX)" in line for line in scans)
+    # For tickers known from a table, the join stands below the aggregate that reduces copies.
+    for chosen in [jobs.dashboard_kpis(spark, small_landing, sector="Energy"), jobs.watchlist_performance(spark, small_landing)]:
+        text = plan_text(chosen)
+        assert text.index("partial_max(") < text.index("LeftSemi") < text.rindex("price_bars")
+    assert "bar_close" not in plan_text(jobs.ticker_options(spark, small_landing))

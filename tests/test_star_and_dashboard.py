@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from bourse import jobs
 from bourse.functions import labels
 from bourse.functions.columns import key_to_date
 from bourse.operators import dashboard, keys, star
@@ -98,3 +99,19 @@ def test_labels(spark):
         labels.percent(F.lit(2.5), signed=True).alias("p"),
     ).first()
     assert (row.g, row.v, row.c, row.n, row.p) == ("-1.00%", None, "$1,234,567.89", "1,234,567", "+2.50%")
+
+
+def test_slices_of_chosen_bars_equal_slices_of_the_whole_view(spark, small_landing):
+    """Volatility too: a ticker keeps all its bars, whatever the sectors of its company rows."""
+    view = jobs.analysis_view(spark, small_landing).cache()
+    choices = view.groupBy("ticker").agg(F.countDistinct("sector").alias("n"), F.max("sector").alias("sector"))
+    ticker, _, sector = choices.orderBy(F.desc("n"), "ticker").first()
+    for choice in [(sector, "All"), ("All", ticker), (sector, ticker), ("no such sector", "All")]:
+        expected = dashboard.trend_series(dashboard.slice_view(view, *choice))
+        found = jobs.trend_series(spark, small_landing, *choice)
+        assert found.count() == expected.count()
+        assert found.exceptAll(expected).isEmpty()
+    clicked = jobs.trend_series(spark, small_landing, clicked=ticker)
+    assert clicked.exceptAll(dashboard.trend_series(view.where(view.ticker == ticker))).isEmpty() and not clicked.isEmpty()
+    options = [tuple(r) for r in jobs.ticker_options(spark, small_landing).collect()]
+    assert options == [tuple(r) for r in dashboard.ticker_options(view).collect()]
