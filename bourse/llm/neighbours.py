@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A fast pseudo-rotation (random signs and Hadamard transforms, three times) turns
-a unit vector; the signed axis it then lies closest to is its bucket.  Each of
-several tables turns differently.  A query looks into the buckets of its nearest
-axes in every table, and all vectors found there are ranked by exact cosine.
+a unit vector; the signed axis it then lies closest to is its hash.  Two such
+hashes together name a bucket, and each of several tables turns differently.  A
+query looks into its likeliest buckets in every table, and all vectors found
+there are ranked by exact cosine.  How many buckets it takes is measured on a
+few sample vectors: the closer the neighbours of a growing table are, the smaller
+the share of the table that has to be compared.
 """
 
 from __future__ import annotations
@@ -16,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.staging import Staging
+from bourse.plans.joins import sized_broadcast
 
 TABLES = 4
-#: Buckets that a query looks into, in each table.
-PROBES = 32
+#: Share of the true neighbours that the buckets hold for the sample vectors.
+RECALL = 0.96
+#: Vectors whose true neighbours are searched to choose the number of buckets.
+SAMPLE = 128
 NEIGHBOURS = 5
-#: Vectors that a bucket's slice has on average; larger buckets are searched in several tasks.
+#: Vectors of one first hash that a task compares, on average; more are searched in several tasks.
 SLICE_ROWS = 10_000
 #: Cosines that are held at once.
 BLOCK = 2**21
@@ -41,24 +47,33 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def nearest_axes(vectors: np.ndarray, table: int, axes: int) -> np.ndarray:
-    """For each row, its ``axes`` nearest signed axes after the table's pseudo-rotation, nearest first."""
+def axis_gaps(vectors: np.ndarray, table: int, turn: int) -> np.ndarray:
+    """For each row, how far every signed axis lies behind the nearest one after a pseudo-rotation, squared."""
     n, d = vectors.shape
     width = 1 << (d - 1).bit_length()
     turned = np.zeros((n, width))
-    turned[:, :d] = vectors
-    for signs in np.random.default_rng([SEED, table, width]).choice([-1.0, 1.0], (ROTATIONS, width)):
+    turned[:, :d] = vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    for signs in np.random.default_rng([SEED, table, turn, width]).choice([-1.0, 1.0], (ROTATIONS, width)):
         turned = _hadamard(turned * signs) / np.sqrt(width)
     signed = np.concatenate([turned, -turned], axis=1)
-    return np.argsort(-signed, axis=1, kind="stable")[:, :axes]
+    return (signed.max(axis=1, keepdims=True) - signed) ** 2
+
+
+def likeliest_buckets(vector: np.ndarray, table: int, probes: int | None) -> np.ndarray:
+    """Which pairs of axes (first by second) are among the ``probes`` likeliest buckets of a vector's neighbours."""
+    first, second = (axis_gaps(vector[None], table, turn)[0] for turn in (0, 1))
+    gaps = first[:, None] + second[None, :]
+    if probes is None or probes >= gaps.size:
+        return np.ones(gaps.shape, dtype=bool)
+    return gaps <= np.partition(gaps, probes - 1, axis=None)[probes - 1]
 
 
 def _matrix(packed: pd.Series, number: str) -> np.ndarray:
     return np.frombuffer(b"".join(packed), dtype=number).reshape(len(packed), -1).astype(float)
 
 
-def _bucketed(vectors: DataFrame, tables: int, axes: int | None, number: str) -> DataFrame:
-    """``(vec_id, packed, dims, bucket)``: every vector with its nearest buckets (all, if axes is None)."""
+def _held(vectors: DataFrame, tables: int, number: str) -> DataFrame:
+    """``(vec_id, packed, dims, bucket, second)``: every vector once in each table, by its first and second hash."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,30 +81,51 @@ def _bucketed(vectors: DataFrame, tables: int, axes: int | None, number: str) ->
                 matrix = np.stack(rows["embedding"]).astype(number)
                 packed = [row.tobytes() for row in matrix]
                 for table in range(tables):
-                    near = nearest_axes(matrix.astype(float), table, axes or 4 * dims)
+                    first, second = (axis_gaps(matrix.astype(float), table, turn).argmin(axis=1) for turn in (0, 1))
+                    yield pd.DataFrame(
+                        {"vec_id": rows["vec_id"], "packed": packed, "dims": dims, "bucket": first * tables + table, "second": second}
+                    )
+
+    return vectors.select("vec_id", "embedding").mapInPandas(place, "vec_id long, packed binary, dims int, bucket int, second int")
+
+
+def _asked(queries: DataFrame, tables: int, probes: int | None, number: str) -> DataFrame:
+    """``(vec_id, packed, dims, bucket, seconds)``: every query for each first hash of its buckets, with the second ones as a mask."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for vec_id, embedding in zip(batch["vec_id"], batch["embedding"]):
+                vector = np.asarray(embedding).astype(number)
+                for table in range(tables):
+                    likely = likeliest_buckets(vector.astype(float), table, probes)
+                    first = np.flatnonzero(likely.any(axis=1))
+                    seconds = [row.tobytes() for row in np.packbits(likely[first], axis=1)]
                     yield pd.DataFrame(
-                        {
-                            "vec_id": np.repeat(rows["vec_id"].to_numpy(), near.shape[1]),
-                            "packed": np.repeat(np.array(packed, dtype=object), near.shape[1]),
-                            "dims": dims,
-                            "bucket": (near * tables + table).ravel(),
-                        }
+                        {"vec_id": vec_id, "packed": vector.tobytes(), "dims": len(vector), "bucket": first * tables + table, "seconds": seconds}
                     )
 
-    return vectors.select("vec_id", "embedding").mapInPandas(place, "vec_id long, packed binary, dims int, bucket int")
+    return queries.select("vec_id", "embedding").mapInPandas(place, "vec_id long, packed binary, dims int, bucket int, seconds binary")
+
 
+def closest(query_ids, queries: np.ndarray, wanted: np.ndarray, ids, candidates: np.ndarray, second: np.ndarray, k: int) -> pd.DataFrame:
+    """The k candidates of largest cosine for each query, itself excluded; ties go to the smaller id.
 
-def closest(query_ids, queries: np.ndarray, ids, candidates: np.ndarray, k: int) -> pd.DataFrame:
-    """The k candidates of largest cosine for each query, itself excluded; ties go to the smaller id."""
+    A query is compared with those candidates whose ``second`` hash it wants:
+    ``wanted`` has a row per query and a column per hash.  Candidates ascend by it.
+    """
     found = []
     query_size, size = np.sqrt((queries**2).sum(axis=1)), np.sqrt((candidates**2).sum(axis=1))
-    step = max(1, BLOCK // len(candidates))
+    unit, step = candidates / size[:, None], max(1, BLOCK // len(candidates))
+    axes, starts = np.unique(second, return_index=True)
     # So many places hold k different ids, even if some ids have several vectors.
     places = min(len(candidates), k + len(ids) - len(np.unique(ids)))
     rounding = 4 * (candidates.shape[1] + 4) * np.finfo(float).eps * query_size
     for at in range(0, len(queries), step):
         some = slice(at, at + step)
-        rough = queries[some] @ (candidates / size[:, None]).T
+        rough = np.full((len(queries[some]), len(candidates)), -np.inf)
+        for axis, start, end in zip(axes, starts, [*starts[1:], len(candidates)]):
+            who = np.flatnonzero(wanted[some, axis])
+            rough[who, start:end] = queries[some][who] @ unit[start:end].T
         rough[query_ids[some, None] == ids[None, :]] = -np.inf
         # All that tie with the last place within rounding stay, for their exact order is not known yet.
         last = np.partition(rough, len(candidates) - places, axis=1)[:, len(candidates) - places]
@@ -107,26 +143,74 @@ def closest(query_ids, queries: np.ndarray, ids, candidates: np.ndarray, k: int)
     return pd.concat(found)
 
 
-def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes: int | None, slices: int, number: str) -> DataFrame:
+def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes: int | None, number: str) -> DataFrame:
     """``(query_id, vec_id, score)``: the k nearest of each query among the vectors in its buckets."""
-    asked = _bucketed(queries, tables, probes, number).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    held = _bucketed(vectors, tables, 1, number).withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
-    key = ["dims", "bucket", "slice"]
+    held, asked, key = _held(vectors, tables, number), _asked(queries, tables, probes, number), ["dims", "bucket"]
+    # One row per first hash: as many as a table has signed axes.
+    parts = sized_broadcast(held.groupBy(*key).agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("parts")))
+    held = held.join(parts, key).withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
+    asked = asked.join(parts, key).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def rank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        held = held.sort_values("second")
+        wanted = np.unpackbits(np.frombuffer(b"".join(asked["seconds"]), dtype=np.uint8).reshape(len(asked), -1), axis=1).astype(bool)
+        queries, candidates = _matrix(asked["packed"], number), _matrix(held["packed"], number)
         return closest(
-            asked["vec_id"].to_numpy(), _matrix(asked["packed"], number), held["vec_id"].to_numpy(), _matrix(held["packed"], number), k
+            asked["vec_id"].to_numpy(), queries, wanted, held["vec_id"].to_numpy(), candidates, held["second"].to_numpy(), k
         )
 
+    key = [*key, "slice"]
     found = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def needed_probes(vectors: DataFrame, k: int, tables: int) -> int:
+    """Buckets per table that hold ``RECALL`` of the k nearest neighbours of ``SAMPLE`` vectors.
+
+    The sample is compared with all vectors, each task keeping k for each of
+    its vectors; only the sample and its neighbours reach the driver.
+    """
+    order = F.xxhash64("vec_id", F.lit(SEED))
+    sample = [np.asarray(r["embedding"], dtype=float) for r in vectors.orderBy(order).limit(SAMPLE).collect()]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dims, rows in batch.groupby(batch["embedding"].map(len)):
+                asked = [i for i, v in enumerate(sample) if len(v) == dims]
+                if not asked:
+                    continue
+                matrix = np.stack(rows["embedding"]).astype(float)
+                unit = matrix / np.sqrt((matrix**2).sum(axis=1, keepdims=True))
+                cosine = unit @ np.array([sample[i] / np.sqrt((sample[i] ** 2).sum()) for i in asked]).T
+                near = np.argsort(-cosine, axis=0, kind="stable")[: k + 1]
+                yield pd.DataFrame(
+                    {
+                        "sample": np.tile(asked, len(near)),
+                        "cosine": np.take_along_axis(cosine, near, 0).ravel(),
+                        "vector": [unit[i].tolist() for i in near.ravel()],
+                    }
+                )
+
+    near = vectors.select("embedding").mapInPandas(compare, "sample int, cosine double, vector array<double>")
+    place = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc("cosine")))
+    found = near.withColumn("place", place).where(F.col("place") <= k + 1).where("place > 1").collect()
+    ranks = []
+    for r in found:
+        vector, other = sample[r["sample"]], np.array(r["vector"])
+        by_table = []
+        for table in range(tables):
+            mine = [axis_gaps(vector[None], table, turn)[0] for turn in (0, 1)]
+            its = [axis_gaps(other[None], table, turn)[0].argmin() for turn in (0, 1)]
+            by_table.append(int(((mine[0][:, None] + mine[1][None, :]) <= mine[0][its[0]] + mine[1][its[1]]).sum()))
+        ranks.append(min(by_table))
+    return int(np.quantile(ranks, RECALL, method="higher")) if ranks else 1
+
+
 def nearest_neighbours(
-    vectors: DataFrame, is_query, k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES, staging: Staging | None = None
+    vectors: DataFrame, is_query, k: int = NEIGHBOURS, tables: int = TABLES, probes: int | None = None, staging: Staging | None = None
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k nearest vectors found for each row of ``(vec_id, embedding)`` that ``is_query`` selects.
 
@@ -135,7 +219,8 @@ def nearest_neighbours(
     is compared with all vectors instead.  Vectors that are null, empty, zero or
     hold a null or a value that is not finite take no part, nor do rows without
     an id; only vectors of equal length are compared.  Rows repeated exactly
-    count once.  An empty table gives no rows.  Other columns are ignored.
+    count once.  ``probes`` is the number of buckets looked into in each table,
+    measured unless given.  An empty table gives no rows.  Other columns are ignored.
     """
     staging = staging or Staging(vectors.sparkSession, "neighbours")
     number = "<f4" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "<f8"
@@ -144,18 +229,15 @@ def nearest_neighbours(
     usable = vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     # Of equal vectors, only the smallest ids can be among the k nearest (one more, as a query is not its own neighbour).
     copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
-    held = usable.withColumn("copy", F.dense_rank().over(copies)).withColumn("before", F.lag("vec_id").over(copies))
-    # A row repeated exactly follows itself.
-    held = held.where((F.col("copy") <= k + 1) & ~F.col("before").eqNullSafe(F.col("vec_id"))).drop("copy", "before")
+    held = usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     held = staging.table("vectors", held)
     queries = usable.where(is_query)
-    total = held.count()
-    slices = 1 + total // (SLICE_ROWS * 128)
-    found = staging.table("found", _search(queries, held, k, tables, probes, slices, number))
+    probes = probes or needed_probes(held, k, tables)
+    found = staging.table("found", _search(queries, held, k, tables, probes, number))
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
     short = staging.table("short", queries.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"))
     if not short.isEmpty():
-        rest = _search(short, held, k, 1, None, slices, number)
+        rest = _search(short, held, k, 1, None, number)
         found = found.join(short, found["query_id"] == short["vec_id"], "left_anti").unionByName(rest)
     return found.select("query_id", "rank", "vec_id", "score")
 

@@ -280,3 +280,17 @@ def test_article_text_that_looks_like_chrome_stays(spark):
     found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     whole = lambda t: "\n\n".join([t[:9].strip(), "Ingredients", t, "Method", "This sentence stands in two articles", t[5:].strip()])
     assert found == {0: texts[0], 1: texts[1], 2: f"{texts[2]}\n\n{texts[3]}", 3: f"{texts[4]}\n\nit's", 4: whole(texts[5]), 5: whole(texts[6]), 6: texts[7]}
+
+
+def test_larger_tables_compare_a_smaller_share(spark):
+    """The closer the neighbours, the fewer buckets hold them."""
+    draw = np.random.default_rng(11)
+    shares = []
+    for size in (300, 6_000):
+        vectors = draw.normal(size=(size, 16)).astype(np.float32)
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+        probes = neighbours.needed_probes(rows, 5, 4)
+        hashes = [[neighbours.axis_gaps(vectors.astype(float), t, turn).argmin(axis=1) for turn in (0, 1)] for t in range(4)]
+        buckets = [[neighbours.likeliest_buckets(v.astype(float), t, probes)[tuple(hashes[t])].mean() for t in range(4)] for v in vectors[:50]]
+        shares.append(np.sum(buckets) / 50)
+    assert shares[1] < 0.7 * shares[0]
