@@ -148,18 +148,17 @@ def remove_repeated_passages(documents: DataFrame, staging: Staging | None = Non
                 rows.append((text, 0))
         return pd.DataFrame(rows, columns=["text", "removed_passages"])
 
-    spans = repeated_spans(documents.select("doc_id", "text"), staging).select(
-        F.col("doc_id").alias("_doc_id"), "spans", F.col("copied_from").alias("_copied_from")
-    )
+    spans = repeated_spans(documents.select("doc_id", "text"), staging)
     made = ("removed_passages", "removed_chars", "copied_from")
     columns = [c for c in documents.columns if c not in made]
-    joined = documents.select(*columns).join(spans, F.col("doc_id") == F.col("_doc_id"), "left")
-    joined = joined.withColumn("_stripped", strip("text", F.coalesce("spans", F.array())))
+    # The caller's columns travel in one struct, so that none of them meets a name used here.
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    joined = rows.join(spans, "doc_id", "left").withColumn("stripped", strip("text", F.coalesce("spans", F.array())))
     return joined.select(
-        *(F.col("_stripped.text").alias("text") if c == "text" else F.col(c) for c in columns),
-        "_stripped.removed_passages",
-        F.coalesce(F.length("text") - F.length("_stripped.text"), F.lit(0)).alias("removed_chars"),
-        F.coalesce("_copied_from", F.array().cast("array<long>")).alias("copied_from"),
+        *(F.col("stripped.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in columns),
+        "stripped.removed_passages",
+        F.coalesce(F.length("text") - F.length("stripped.text"), F.lit(0)).alias("removed_chars"),
+        F.coalesce("copied_from", F.array().cast("array<long>")).alias("copied_from"),
     )
 
 

@@ -155,10 +155,13 @@ class ToxicityModel:
         """Adds the probability that each text is toxic."""
         if self.trees is None:
             return documents.withColumn(column, F.lit(self.base_rate))
-        margins = _margins(with_features(documents, self.lexicon, text), self.trees)
+        # The caller's columns travel in one struct, so that none of them meets a name used here.
+        kept = [c for c in documents.columns if c != column]
+        rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(f"`{text}`").alias("text"))
+        margins = _margins(with_features(rows, self.lexicon), self.trees)
         scored = self.calibration.transform(margins)
         bounded = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_calibrated")))
-        return scored.select(*(f"`{c}`" for c in documents.columns if c != column), bounded.alias(column))
+        return scored.select(*(f"row.`{c}`" for c in kept), bounded.alias(column))
 
 
 def with_features(documents: DataFrame, lexicon: dict[str, float], text: str = "text") -> DataFrame:
