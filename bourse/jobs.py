@@ -26,7 +26,7 @@ from bourse.operators import (
     star,
     statements,
 )
-from bourse.plans import incremental, pipeline
+from bourse.plans import figures, incremental, pipeline
 from bourse.plans.parallel import run_together
 from bourse.sources.landed import landed_path, read_landed, stream_landed
 from bourse.sources.storage import BucketedTable, BuildSet, Lake, data_files, identity_of, shared_dir, write_checkpointed
@@ -248,6 +248,13 @@ def dashboard_slices(spark: SparkSession, landing: str) -> DataFrame:
     return dashboard.slices(dashboard.analysis_view(gold.read(pipeline.GOLD_FACT), gold.read(pipeline.GOLD_DIM_COMPANY)))
 
 
+def dashboard_figures(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """The same figures from sums per ticker, of which a new price file replaces only those of its tickers."""
+    lake = _lake(spark, "dashboard_figures", store)
+    dim = _dim_company(spark, landing, Lake.for_run(spark, "dashboard_figures"))
+    return figures.refresh_figures(spark, landing, dim, lake)
+
+
 def layer_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed bar accounted for, by day, from the bronze log to the gold fact."""
     lake = Lake.for_run(spark, "layer_reconciliation")
@@ -403,6 +410,18 @@ def research_panel(spark: SparkSession, landing: str) -> DataFrame:
     return research.research_panel(_silver(spark, landing), history, read_landed(spark, landing, "statement_lines"))
 
 
+def results_reaction(spark: SparkSession, landing: str, benchmark: str = "ZQIX") -> DataFrame:
+    """How prices move against the benchmark around better and worse annual results."""
+    lake = Lake.for_run(spark, "results_reaction")
+    lines = read_landed(spark, landing, "statement_lines")
+    return research.results_reaction(_silver(spark, landing), lines, benchmark, lake.staging("benchmark"))
+
+
+def volume_revisions(spark: SparkSession, landing: str) -> DataFrame:
+    """Each month's dollar volume by the months that passed until it was counted."""
+    return research.volume_revisions(_bronze(spark, landing))
+
+
 def watchlist_risk(spark: SparkSession, landing: str) -> DataFrame:
     """Value-at-risk and expected shortfall of each watchlist, equally weighted."""
     members = insights.watchlist_members(read_landed(spark, landing, "watchlist"))
@@ -617,8 +636,8 @@ def streaming_latest_bar(spark: SparkSession, landing: str, store: str | None =
 def streaming_daily_dollar_volume(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Maintain market-wide dollar volume per day from the stream of landed bars."""
     lake = _lake(spark, "streaming_daily_dollar_volume", store)
-    winners = BucketedTable(spark, lake.path("silver", "bar_winners"), ["date"], streams.WINNERS, 32)
-    daily = BucketedTable(spark, lake.path("gold", "daily_dollar_volume"), ["date"], streams.DAILY_DOLLAR_VOLUME, 32)
+    winners = BucketedTable(spark, lake.path("silver", "bar_winners"), ["date"], streams.WINNERS, bucket=streams.by_month())
+    daily = BucketedTable(spark, lake.path("gold", "daily_dollar_volume"), ["date"], streams.DAILY_DOLLAR_VOLUME, bucket=streams.by_month())
     streams.stream_daily_dollar_volume(
         stream_landed(spark, landing, "price_bars"), winners, daily, lake.path("_checkpoints", "daily")
     )

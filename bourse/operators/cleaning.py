@@ -28,6 +28,8 @@ _RENAMES = [
 # larger close, volume, open, high and low; a missing value (NULL, or NaN
 # turned into NULL) ranks below every number.
 LATEST_COPY_ORDER = ["bar_close", "bar_volume", "bar_open", "bar_high", "bar_low"]
+#: Columns of a silver row before its return.
+SILVER_FIELDS = ["date", "open_price", "high_price", "low_price", "close_price", "volume", "ticker", "ingestion_time"]
 _SILVER_ORDER = ["close_price", "volume", "open_price", "high_price", "low_price"]
 
 
@@ -128,8 +130,6 @@ def returns_without_fill(bronze: DataFrame) -> DataFrame:
 # runs are spread over tasks before they are expanded.
 EXPAND_CHUNK = 4096
 
-_ALL_LOAD_COLS = ["date", "open_price", "high_price", "low_price", "close_price", "volume", "ticker", "ingestion_time"]
-
 
 def _renamed(bronze: DataFrame) -> DataFrame:
     return bronze.select(
@@ -140,7 +140,7 @@ def _renamed(bronze: DataFrame) -> DataFrame:
         ],
         "ticker",
         "ingestion_time",
-    ).select(*_ALL_LOAD_COLS)
+    ).select(*SILVER_FIELDS)
 
 
 def silver_prices_all_loads(bronze: DataFrame, staging_path: str) -> DataFrame:
@@ -165,7 +165,7 @@ def silver_prices_all_loads(bronze: DataFrame, staging_path: str) -> DataFrame:
     """
     rows = _renamed(bronze)
     keyed = rows.where(F.col("ticker").isNotNull())
-    runs = keyed.groupBy(*_ALL_LOAD_COLS).agg(F.count(F.lit(1)).alias("_n"))
+    runs = keyed.groupBy(*SILVER_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
 
     within = Window.partitionBy("ticker", "date").orderBy(
         "ingestion_time",
@@ -199,7 +199,7 @@ def silver_prices_all_loads(bronze: DataFrame, staging_path: str) -> DataFrame:
     a = F.coalesce(F.col("_la"), F.col("_carry"))
     b_first = F.when(F.col("_first_of_day"), F.col("_carry")).otherwise(F.coalesce(F.col("_lb"), F.col("_carry")))
     runs = runs.select(
-        *_ALL_LOAD_COLS,
+        *SILVER_FIELDS,
         "_n",
         growth(a, b_first).alias("_r_first"),
         growth(a, a).alias("_r_repeat"),

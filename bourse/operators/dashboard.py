@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import labels
-from bourse.functions.columns import key_to_date
+from bourse.functions.columns import key_to_date, ratio
 from bourse.operators import ingest
 from bourse.plans.joins import sized_broadcast
 
@@ -124,20 +124,53 @@ def kpis(view: DataFrame, by: list[str] | None = None) -> DataFrame:
     return view.agg(*_kpi_aggregates())
 
 
-def slices(view: DataFrame) -> DataFrame:
-    """KPIs and dollar volume of every choice of the sector and ticker slicers, NULL for 'All'.
+def every_choice(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """The aggregates for every choice of the sector and ticker slicers, NULL for 'All'.
 
-    One pass over the view serves all choices.  The row of both slicers at
-    'All' is there even when the view is empty.
+    One pass over the rows serves all choices.  The row of both slicers at
+    'All' is there even when there are no rows.
     """
-    cells = view.cube("sector", "ticker").agg(
-        *_kpi_aggregates(), F.coalesce(F.sum("dollar_volume"), F.lit(0.0)).alias("dollar_volume")
-    )
-    everything = view.sparkSession.range(1).select(F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("t"))
+    cells = rows.cube("sector", "ticker").agg(*aggregates)
+    everything = rows.sparkSession.range(1).select(F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("t"))
     same = F.col("sector").eqNullSafe(F.col("s")) & F.col("ticker").eqNullSafe(F.col("t"))
     return cells.join(everything, same, "full").drop("s", "t").na.fill(0.0, ["total_volume_m", "dollar_volume"])
 
 
+def slices(view: DataFrame) -> DataFrame:
+    """KPIs and dollar volume of every choice of the slicers, from the analysis view."""
+    return every_choice(view, [*_kpi_aggregates(), F.coalesce(F.sum("dollar_volume"), F.lit(0.0)).alias("dollar_volume")])
+
+
+def partial_sums(view: DataFrame) -> DataFrame:
+    """Per sector and ticker, sums of the analysis view that add up to the KPIs of any slice."""
+    return view.groupBy("sector", "ticker").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("close_price").alias("closes"),
+        F.sum("close_price").alias("close_sum"),
+        F.sum(F.col("volume").cast("decimal(20,0)")).alias("volume"),
+        F.count("rolling_volatility").alias("volatilities"),
+        F.sum("rolling_volatility").alias("volatility_sum"),
+        F.max("daily_return").alias("best"),
+        F.min("daily_return").alias("worst"),
+        F.sum("dollar_volume").alias("dollar_volume"),
+    )
+
+
+def slices_of_sums(sums: DataFrame) -> DataFrame:
+    """What ``slices`` gives, from the partial sums of all sectors and tickers."""
+    return every_choice(
+        sums,
+        [
+            ratio(F.sum("close_sum"), F.sum("closes")).alias("avg_close"),
+            (F.coalesce(F.sum("volume"), F.lit(0)).cast("double") / 1e6).alias("total_volume_m"),
+            ratio(F.sum("volatility_sum"), F.sum("volatilities")).alias("avg_volatility_pct"),
+            (F.max("best") * 100).alias("max_gain_pct"),
+            (F.min("worst") * 100).alias("max_loss_pct"),
+            F.coalesce(F.sum("dollar_volume"), F.lit(0.0)).alias("dollar_volume"),
+        ],
+    )
+
+
 def kpi_labels(kpi_row: DataFrame) -> DataFrame:
     """Display text for the KPIs."""
     return kpi_row.select(

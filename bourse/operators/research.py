@@ -12,7 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.columns import ratio, valid_number
+from bourse.functions.columns import day_start, ratio, valid_number
+from bourse.operators.cleaning import copy_key
 from bourse.plans.joins import sized_broadcast
 from bourse.sources.storage import write_checkpointed
 
@@ -231,3 +232,92 @@ def momentum_backtest(silver: DataFrame, staging_path: str, k: int = 10, lookbac
         "turnover",
         F.product(1 + F.col("month_return")).over(Window.orderBy("m")).alias("growth"),
     )
+
+
+EVENT_DAYS = (-5, 20)
+
+
+def results_reaction(silver: DataFrame, statements: DataFrame, benchmark: str, staging_path: str) -> DataFrame:
+    """Mean return above the benchmark's around the day annual results become known, after better and worse results.
+
+    Results are better or worse than those of the ticker's year before, by net
+    income as first reported.  Day 0 is the ticker's first row on or after the
+    day of the fetch.  Results and prices of a ticker lie on one time line, on
+    which every price row learns its number and every result the number of the
+    row that follows; only the rows around an event are then repeated for it.
+    ``staging_path`` receives the benchmark's returns, one row per trading day.
+    """
+    first, last = EVENT_DAYS
+    reported = (
+        _annual_lines(statements)
+        .where(F.col("line") == "netincome")
+        .groupBy("ticker", "period_end")
+        .agg(F.min(F.struct("fetched_at", (-F.col("value")).alias("loss"))).alias("r"))
+        .select("ticker", "period_end", F.to_date("r.fetched_at").alias("known"), (-F.col("r.loss")).alias("income"))
+    )
+    before = F.lag("income").over(Window.partitionBy("ticker").orderBy("period_end"))
+    outcome = F.when(F.col("income") > before, "better").when(F.col("income") < before, "worse")
+    events = reported.withColumn("outcome", outcome).where(F.col("outcome").isNotNull()).select("ticker", F.col("known").alias("day"), "outcome")
+
+    market = silver.where(F.col("ticker") == benchmark).select(F.to_date("date").alias("day"), F.col("daily_return").alias("market"))
+    market = sized_broadcast(write_checkpointed(market, staging_path))
+    bars = silver.select("ticker", F.to_date("date").alias("day"), "daily_return").join(market, "day", "left")
+    bars = bars.select("ticker", "day", F.struct((F.col("daily_return") - F.col("market")).alias("above")).alias("bar"))
+    # An event stands before the bar of its own day, which it counts as day 0.
+    order = Window.partitionBy("ticker").orderBy("day", F.col("bar").isNotNull())
+    line = bars.unionByName(events, allowMissingColumns=True)
+    line = line.withColumn("number", F.count("bar").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    line = line.withColumn("total", F.count("bar").over(Window.partitionBy("ticker")))
+    # Event rows have counted the bars before them, so day 0 has the next number.
+    whole = (F.col("number") + 1 + first >= 1) & (F.col("number") + 1 + last <= F.col("total"))
+    starts = line.where(F.col("outcome").isNotNull() & whole).select("ticker", "outcome", (F.col("number") + 1).alias("zero"))
+    days = starts.withColumn("day_offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    days = days.select("ticker", "outcome", "day_offset", (F.col("zero") + F.col("day_offset")).alias("number"))
+    numbered = line.where(F.col("bar").isNotNull()).select("ticker", "number", "bar.above")
+    means = days.join(numbered, ["ticker", "number"]).groupBy("outcome", "day_offset").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("above").alias("abnormal_return")
+    )
+    so_far = Window.partitionBy("outcome").orderBy("day_offset")
+    return means.withColumn("cumulative_return", F.sum(F.coalesce("abnormal_return", F.lit(0.0))).over(so_far))
+
+
+def volume_revisions(bronze: DataFrame) -> DataFrame:
+    """Each month's dollar volume as it was known after every later month, as late and restated bars arrived.
+
+    A copy of a bar matters from the age at which it arrived.  Of the copies
+    that arrived at one age only the winning one can count, so a bar adds to a
+    month's volume once for each age at which it was restated: the new value
+    less the one it replaces.  Running totals then give every age.
+    """
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    rows = bronze.where(F.col("ticker").isNotNull()).select("*", day_start("bar_date").alias("date"))
+    latest = rows.agg(F.max(month_number("ingestion_time"))).first()[0]
+    # A copy loaded before its own month ended is known at age 0.
+    age = F.greatest(F.lit(0), month_number("ingestion_time") - month_number("date")).alias("age")
+    copies = rows.select("*", age).groupBy("ticker", "date", "age").agg(F.max(copy_key()).alias("copy"))
+    by_age = Window.partitionBy("ticker", "date").orderBy("age")
+    value = F.col("best.bar_close") * F.col("best.bar_volume")
+    known = copies.withColumn("best", F.max("copy").over(by_age)).select(
+        "ticker", "date", F.trunc("date", "month").alias("month"), "age", value.alias("value")
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    before = F.lag("value").over(by_age)
+    steps = known.select(
+        "month",
+        "age",
+        (zero(F.col("value")) - zero(before)).alias("change"),
+        (F.col("value").isNotNull().cast("long") - before.isNotNull().cast("long")).alias("more_days"),
+    )
+    changes = steps.groupBy("month", "age").agg(F.sum("change").alias("change"), F.sum("more_days").alias("more_days"))
+    # One row per month and age, a table of the calendar's size.
+    greatest = F.greatest(F.lit(0), F.lit(latest) - month_number("month"))
+    every_age = changes.select("month").distinct().withColumn("age", F.explode(F.sequence(F.lit(0), greatest)))
+    so_far = Window.partitionBy("month").orderBy("age")
+    totals = every_age.join(changes, ["month", "age"], "left").select(
+        "month",
+        "age",
+        F.coalesce(F.sum("more_days").over(so_far), F.lit(0)).alias("ticker_days"),
+        zero(F.sum("change").over(so_far)).alias("dollar_volume"),
+    )
+    last = F.last("dollar_volume").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return totals.withColumn("share_of_latest", ratio(F.col("dollar_volume"), last))

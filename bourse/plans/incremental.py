@@ -9,13 +9,16 @@ and of repeats.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.operators import cleaning, dashboard
+from bourse.plans.joins import sized_broadcast
 from bourse.sources import schemas
-from bourse.sources.storage import BucketedTable
+from bourse.sources.storage import BucketedTable, remove_own, write_checkpointed
 
 VOLATILITY_STORE = T.StructType(
     list(schemas.SILVER_PRICES.fields) + [T.StructField("rolling_volatility", T.DoubleType())]
@@ -52,13 +55,33 @@ def upsert_silver(store: BucketedTable, bronze_batch: DataFrame) -> list[int]:
 
 
 def refresh_volatility(store: BucketedTable, bronze_batch: DataFrame) -> list[int]:
-    """Merge a batch and recompute returns and volatility of the tickers in touched buckets."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return dashboard.price_volatility(_merge_silver(rows.drop("rolling_volatility")))
+    """Merge a batch; returns and volatility change only where a close did, and on the later days of that ticker.
 
-    rows = _as_silver_rows(bronze_batch).withColumn("rolling_volatility", F.lit(None).cast("double"))
-    return store.upsert(rows, merge)
+    Most of a batch repeats bars that are stored already.  Tickers without a
+    new or restated close keep their stored figures and need no window, and so
+    do the days of other tickers before their first changed one.
+    """
+    spark, staging = store.spark, f"{store.path}_updates/{uuid.uuid4().hex}"
+    copies = write_checkpointed(cleaning.latest_copies(bronze_batch), f"{staging}/copies")
+    ids = store.bucket_ids(copies)
+    if not ids:
+        return ids
+    stored, touched = store.read_buckets(ids), sized_broadcast(copies.select("ticker").distinct())
+    known = stored.join(touched, "ticker", "left_semi")
+    figures = ["daily_return", "rolling_volatility"]
+    before = known.select("ticker", "date", F.col("close_price").alias("_close"), *(F.col(c).alias(f"_{c}") for c in figures), F.lit(True).alias("_known"))
+    merged = cleaning.merge_silver_copies(known.drop(*figures).unionByName(copies)).join(before, ["ticker", "date"], "left")
+    merged = write_checkpointed(merged, f"{staging}/merged")
+    changed = F.col("_known").isNull() | ~F.col("close_price").eqNullSafe(F.col("_close"))
+    since = sized_broadcast(merged.where(changed).groupBy("ticker").agg(F.min("date").alias("_since")))
+    renewed = dashboard.price_volatility(cleaning.with_daily_return(merged.join(since, "ticker")))
+    renewed = renewed.select(
+        *cleaning.SILVER_FIELDS, *(F.when(F.col("date") < F.col("_since"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in figures)
+    )
+    same = merged.join(since, "ticker", "left_anti").select(*cleaning.SILVER_FIELDS, *(F.col(f"_{c}").alias(c) for c in figures))
+    store.replace_buckets(ids, stored.join(touched, "ticker", "left_anti").unionByName(same).unionByName(renewed))
+    remove_own(spark, staging)
+    return ids
 
 
 def upsert_profiles(store: BucketedTable, fundamentals_batch: DataFrame) -> list[int]:

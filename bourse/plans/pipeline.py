@@ -202,7 +202,10 @@ def build_gold(
         dim_company = write_dim_company(
             spark, companies, builds.table_path(build_id, GOLD_DIM_COMPANY), lake.staging("company_key")
         )
-        replace_table(star.fact_performance(silver, dim_company), builds.table_path(build_id, GOLD_FACT))
+        fact = star.fact_performance(silver, dim_company)
+        # In this order, a reader of one company skips most files and row groups.
+        order = ("company_key", "date_key")
+        replace_table(fact.repartitionByRange(*order).sortWithinPartitions(*order), builds.table_path(build_id, GOLD_FACT))
 
     run_together(
         company_and_fact,

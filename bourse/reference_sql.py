@@ -902,6 +902,65 @@ SELECT *, value - prev_value AS change,
 FROM g"""
 )
 
+
+# Dollar volume of each month from only the bars loaded by each later month's end.
+VOLUME_REVISIONS = """
+WITH b AS (
+    SELECT ticker, CAST(bar_date AS DATE) AS d, date_trunc('month', bar_date)::DATE AS month, ingestion_time AS it,
+           CASE WHEN isnan(bar_close) THEN NULL ELSE bar_close END AS c, bar_volume AS v,
+           CASE WHEN isnan(bar_open) THEN NULL ELSE bar_open END AS o, CASE WHEN isnan(bar_high) THEN NULL ELSE bar_high END AS h,
+           CASE WHEN isnan(bar_low) THEN NULL ELSE bar_low END AS l
+    FROM price_bars WHERE ticker IS NOT NULL
+),
+months AS (SELECT DISTINCT month FROM b),
+ages AS (
+    SELECT month, unnest(generate_series(0, greatest(0, datediff('month', month, (SELECT max(it) FROM b)::DATE)))) AS age FROM months
+),
+known AS (
+    SELECT a.month, a.age, c, v, row_number() OVER (PARTITION BY a.month, a.age, ticker, d ORDER BY it DESC,
+        c DESC NULLS LAST, v DESC NULLS LAST, o DESC NULLS LAST, h DESC NULLS LAST, l DESC NULLS LAST) AS rn
+    FROM ages a JOIN b ON b.month = a.month AND b.it < a.month + to_months(CAST(a.age + 1 AS INTEGER))
+),
+totals AS (
+    SELECT a.month, a.age, count(k.c * k.v) AS ticker_days, coalesce(sum(k.c * k.v), 0) AS dollar_volume
+    FROM ages a LEFT JOIN known k ON k.month = a.month AND k.age = a.age AND k.rn = 1 GROUP BY ALL
+)
+SELECT month, CAST(age AS INTEGER) AS age, ticker_days, dollar_volume,
+       dollar_volume / nullif(last_value(dollar_volume) OVER (PARTITION BY month ORDER BY age
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS share_of_latest
+FROM totals
+"""
+
+# Mean return above the benchmark's around better and worse annual results.
+RESULTS_REACTION = f"""
+WITH {_SILVER},
+numbered AS (
+    SELECT ticker, CAST(date AS DATE) AS d, daily_return, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
+           count(*) OVER (PARTITION BY ticker) AS total FROM silver
+),
+market AS (SELECT d, daily_return AS m FROM numbered WHERE ticker = 'ZQIX'),
+reported AS (
+    SELECT ticker, period_end, value, CAST(fetched_at AS DATE) AS known,
+           row_number() OVER (PARTITION BY ticker, period_end ORDER BY fetched_at, value DESC) AS rn
+    FROM statement_lines
+    WHERE period_type = 'annual' AND lower(replace(metric, ' ', '')) = 'netincome' AND value IS NOT NULL AND NOT isnan(value)
+),
+compared AS (
+    SELECT *, value - lag(value) OVER (PARTITION BY ticker ORDER BY period_end) AS change FROM reported WHERE rn = 1
+),
+events AS (
+    SELECT e.ticker, e.period_end, CASE WHEN change > 0 THEN 'better' ELSE 'worse' END AS outcome, min(n) AS zero, min(total) AS total
+    FROM compared e JOIN numbered p ON p.ticker = e.ticker AND p.d >= e.known WHERE change <> 0 GROUP BY ALL
+),
+means AS (
+    SELECT outcome, CAST(n - zero AS INTEGER) AS day_offset, count(*) AS events, avg(daily_return - m) AS abnormal_return
+    FROM events e JOIN numbered p ON p.ticker = e.ticker AND n BETWEEN zero - 5 AND zero + 20 LEFT JOIN market USING (d)
+    WHERE zero > 5 AND zero + 20 <= e.total GROUP BY ALL
+)
+SELECT *, sum(coalesce(abnormal_return, 0)) OVER (PARTITION BY outcome ORDER BY day_offset) AS cumulative_return FROM means
+"""
+
+
 ALL = {
     "statement_growth": STATEMENT_GROWTH,
     "volume_spikes": VOLUME_SPIKES,
@@ -966,6 +1025,8 @@ ALL = {
     "indicator_yoy_change": INDICATOR_YOY_CHANGE,
     "indicator_gaps": INDICATOR_GAPS,
     "metric_catalog": METRIC_CATALOG,
+    "results_reaction": RESULTS_REACTION,
+    "volume_revisions": VOLUME_REVISIONS,
     "bronze_preview": BRONZE_PREVIEW,
     "load_audit": LOAD_AUDIT,
     "duplicate_bar_audit": DUPLICATE_BAR_AUDIT,

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,12 +274,14 @@ class BucketedTable:
     uninterrupted run.  Replaced versions stay for readers that began earlier.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: list[str], schema: T.StructType, buckets: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, bucket_by: list[str], schema: T.StructType, buckets: int = 64, bucket: Column | None = None
+    ):
+        """Rows go to one of ``buckets`` by a hash of the key, or to the whole number that ``bucket`` gives."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.bucket_by = bucket_by
         self.schema = schema
-        self.buckets = buckets
+        self.bucket = bucket_of(*bucket_by, buckets=buckets) if bucket is None else bucket.cast("int")
 
     def _manifests(self) -> list[str]:
         return [n for n in list_names(self.spark, f"{self.path}/_manifests") if not n.startswith(".")]
@@ -293,7 +295,7 @@ class BucketedTable:
         return {int(bucket): version for bucket, version in json.loads(text).items()}
 
     def read(self) -> DataFrame:
-        return self.read_buckets(list(range(self.buckets)))
+        return self.read_buckets(sorted(self._versions()))
 
     def read_buckets(self, ids: list[int]) -> DataFrame:
         """Rows of some buckets only; the folders of the others are not listed."""
@@ -304,8 +306,8 @@ class BucketedTable:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.schema.fieldNames())
 
     def bucket_ids(self, df: DataFrame) -> list[int]:
-        """Buckets that the rows of ``df`` fall in (at most ``buckets`` integers)."""
-        rows = df.select(bucket_of(*self.bucket_by, buckets=self.buckets).alias(BUCKET)).distinct().collect()
+        """Buckets that the rows of ``df`` fall in."""
+        rows = df.select(self.bucket.alias(BUCKET)).distinct().collect()
         return sorted(r[0] for r in rows)
 
     def replace_buckets(self, ids: list[int], content: DataFrame) -> None:
@@ -320,7 +322,7 @@ class BucketedTable:
         written = f"{self.path}/{VERSION}={version}"
         (
             content.select(*self.schema.fieldNames())
-            .withColumn(BUCKET, bucket_of(*self.bucket_by, buckets=self.buckets))
+            .withColumn(BUCKET, self.bucket)
             # Group rows by bucket, but let adaptive execution split a large bucket over
             # several tasks (and files) and merge small ones.
             .hint("rebalance", BUCKET)

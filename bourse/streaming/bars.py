@@ -7,7 +7,7 @@ failure or restart changes nothing and no landed row is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,14 +122,20 @@ def _merge_latest(store: BucketedTable, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updates.select(*LATEST_BAR.fieldNames()))
 
 
+def by_month(date: str = "date") -> Column:
+    """A bucket for each calendar month, counted through the years."""
+    return F.coalesce(F.year(date) * 12 + F.month(date), F.lit(0))
+
+
 def stream_daily_dollar_volume(
     stream: DataFrame, winners: BucketedTable, daily: BucketedTable, checkpoint: str, available_now: bool = True
 ):
     """Maintain dollar volume per trading day from the winning copy of each bar.
 
-    Both stores are bucketed by date.  A micro-batch merges its copies into the
-    winners of the touched date buckets, then recomputes the daily totals of
-    exactly those buckets, so superseded copies drop out of the totals.
+    Both stores are bucketed by date, best with ``by_month``, as new bars are
+    mostly of the last days.  A micro-batch merges its copies into the winners of
+    the touched buckets, then recomputes the daily totals of exactly those, so
+    superseded copies drop out of the totals.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
