@@ -14,7 +14,7 @@ PIECES = [
     "anna.b+c@mail.example.org", "@", "a@b", "x@y.z%q@r.s-t.u", "😀", "é", " ", "  ", ".", "-", "+", "\n", "1", "12", "4111 1111 1111 1111",
     "4111-1111-1111-1112", "3782 822463 10005", "10.0.255.1", "1.2.3.4.5.6.7.8", "256.1.1.1", "007.000.1.0", "+49 (30) 1234-5678",
     "+1", "+1 2", "+123456789012345678", "(030) 1234 5678", "word", "%", "_",
-]
+]
 
 
 def passes_luhn(digits: str) -> bool:
