@@ -23,9 +23,11 @@ from bourse.operators import (
     ingest,
     insights,
     research,
+    securities,
     star,
     statements,
 )
+from bourse.operators import risk_factors as factors
 from bourse.plans import figures, incremental, pipeline
 from bourse.plans.parallel import run_together
 from bourse.sources.landed import landed_path, read_landed, stream_landed
@@ -422,6 +424,26 @@ def volume_revisions(spark: SparkSession, landing: str) -> DataFrame:
     return research.volume_revisions(_bronze(spark, landing))
 
 
+def risk_factors(spark: SparkSession, landing: str, k: int = 5, min_days: int = 30) -> DataFrame:
+    """The common factors behind all tickers' returns, with each ticker's exposure to them."""
+    lake = Lake.for_run(spark, "risk_factors")
+    return factors.risk_factors(_silver(spark, landing), lake.staging("factors"), k, min_days)
+
+
+def security_master(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """One record per security across all landed tables; in a kept store, ids given once stay."""
+    lake = _lake(spark, "security_master", store)
+    builds = BuildSet(spark, lake.path(pipeline.SILVER, "security_master"))
+    tables = [read_landed(spark, landing, name) for name in ("price_bars", "statement_lines", "watchlist")]
+    records = securities.master_records(tables[0], _fundamentals(spark, landing), *tables[1:])
+    records = write_checkpointed(records, lake.staging("records"))
+    known = builds.read("securities") if builds.current() else spark.createDataFrame([], "ticker string, security_id long")
+    build = builds.new_build_id()
+    securities.with_lasting_ids(records, known, lake.staging("new")).write.parquet(builds.table_path(build, "securities"))
+    builds.commit(build)
+    return builds.read("securities")
+
+
 def watchlist_risk(spark: SparkSession, landing: str) -> DataFrame:
     """Value-at-risk and expected shortfall of each watchlist, equally weighted."""
     members = insights.watchlist_members(read_landed(spark, landing, "watchlist"))
