@@ -85,8 +85,9 @@ def _dim_company(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
 
 
 def _star(spark: SparkSession, landing: str, label: str):
+    """Silver prices, stored once for all that reads them, the company dimension and the fact."""
     lake = Lake.for_run(spark, label)
-    silver = _silver(spark, landing)
+    silver = pipeline.write_silver_prices(spark, _bronze(spark, landing), lake)
     dim = _dim_company(spark, landing, lake)
     return silver, dim, star.fact_performance(silver, dim)
 
@@ -300,14 +301,16 @@ def daily_refresh(spark: SparkSession, landing: str) -> DataFrame:
 
 def star_join(spark: SparkSession, landing: str) -> DataFrame:
     """Fact rows with their company and calendar day."""
-    _, dim, fact = _star(spark, landing, "star_join")
-    return star.star_join(fact, dim, dim_date(spark, landing))
+    silver, dim, fact = _star(spark, landing, "star_join")
+    dates = write_checkpointed(star.dim_date(silver), Lake.for_run(spark, "star_join").staging("dates"))
+    return star.star_join(fact, dim, dates)
 
 
 def dim_date_unused_days(spark: SparkSession, landing: str) -> DataFrame:
     """Date-dimension days that no fact row uses."""
-    _, _, fact = _star(spark, landing, "dim_date_unused_days")
-    return audit.unused_days(dim_date(spark, landing), fact)
+    silver, _, fact = _star(spark, landing, "dim_date_unused_days")
+    dates = write_checkpointed(star.dim_date(silver), Lake.for_run(spark, "dim_date_unused_days").staging("dates"))
+    return audit.unused_days(dates, fact)
 
 
 def unmatched_tickers(spark: SparkSession, landing: str) -> DataFrame:
