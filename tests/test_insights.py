@@ -122,3 +122,14 @@ def test_weights_match_a_search_of_all_holdings(spark, scratch):
                 fits.append(weights / weights.sum())
         assert len(fits) == 1 and 0 < (fits[0] == 0).sum() < 6
         assert [found[t][name] for t in returns] == pytest.approx(fits[0].tolist(), abs=1e-9)
+
+
+def test_blocks_of_returns_are_shuffled_once_not_per_pair(spark, small_landing, scratch):
+    from bourse import jobs
+    from bourse.operators.correlation import cross_asset_correlation
+
+    silver = jobs.silver_prices(spark, small_landing)
+    plan = cross_asset_correlation(silver, scratch, block=2)._jdf.queryExecution().executedPlan().toString()
+    above, product, below = plan.partition("CartesianProduct")
+    assert product and "Exchange" in below
+    assert "Exchange" not in above
