@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from bourse import jobs
 from bourse.operators import correlation, insights
 from bourse.sources import schemas
 
@@ -229,3 +230,11 @@ def test_macro_resilience_compares_consecutive_years_only(spark):
     assert a.avg_return_down == pytest.approx(-0.2)
     assert a.avg_return_other == pytest.approx(0.3)
     assert (got["B"].years_down, got["B"].years_other) == (0, 0)
+
+
+def test_sector_figures_are_summed_where_pairs_arise(spark, small_landing):
+    plan = jobs.sector_correlation(spark, small_landing)._jdf.queryExecution().executedPlan().toString()
+    above, product, _ = plan.partition("CartesianProduct")
+    # Only partial sums of sector pairs are shuffled, never ticker pairs or their returns.
+    assert product and above.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" in above.split("partial_count")[0]
