@@ -7,6 +7,8 @@ and return the bronze rows; writing is left to the jobs in ``bourse.plans``.
 from __future__ import annotations
 
 import ast
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,46 +69,84 @@ def read_heading(heading: str) -> tuple[str, str]:
     return (parts[0], parts[1]) if isinstance(parts, tuple) and len(parts) == 2 else (heading, "")
 
 
-def flatten_download(download: DataFrame) -> DataFrame:
-    """One row per ticker and day of a download that has a column for each field and ticker.
+class Downloads(NamedTuple):
+    """Any number of downloads, each with columns of its own, as two tables.
 
-    Headings are the pairs that pandas writes for columns with two levels,
-    beside one column of dates.  The result has the price columns and
-    ``label``, the ticker exactly as in its headings.  Days on which a ticker
-    has no value in any field give no row; a field without a column is NULL.
+    ``headings`` has each ``download`` with the array of its column headings,
+    ``rows`` each row of a ``download`` with the array of its ``cells`` as text.
     """
-    names = [f"_{i}" for i in range(len(download.columns))]
+
+    headings: DataFrame
+    rows: DataFrame
+
+
+_LAYOUT = f"date int, tickers array<struct<label: string, {', '.join(f'{c}: int' for c in DOWNLOAD_FIELDS.values())}>>"
+
+
+def read_layout(headings):
+    """Where a download has its dates, and where each of its tickers has which field."""
     date, tickers = None, {}
-    for name, (field, ticker) in zip(names, map(read_heading, download.columns)):
+    for place, (field, ticker) in enumerate(map(read_heading, headings)):
         if field == DOWNLOAD_DATE:
-            date = name
+            date = place
         elif field in DOWNLOAD_FIELDS:
-            tickers.setdefault(ticker, {})[DOWNLOAD_FIELDS[field]] = name
+            tickers.setdefault(ticker, {})[field] = place
     if date is None:
-        raise ValueError(f"a download needs a column {DOWNLOAD_DATE!r}; it has {download.columns[:5]}")
+        raise ValueError(f"a download needs a column {DOWNLOAD_DATE!r}; it has {list(headings[:5])}")
+    return date, [(ticker, *map(found.get, DOWNLOAD_FIELDS)) for ticker, found in tickers.items()]
+
+
+def stack_downloads(downloads: list[DataFrame]) -> Downloads:
+    """Downloads that are tables of their own, stacked."""
+
+    def rows(number: int, download: DataFrame) -> DataFrame:
+        read_layout(download.columns)
+        # Columns are taken by position: tickers may differ only in case, which Spark's names don't tell apart.
+        names = [f"_{i}" for i in range(len(download.columns))]
+        cells = [F.col(n).cast("double") if isinstance(f.dataType, T.FloatType) else F.col(n) for n, f in zip(names, download.schema)]
+        return download.toDF(*names).select(F.lit(number).alias("download"), F.array(*(c.cast("string") for c in cells)).alias("cells"))
 
+    headings = [(number, download.columns) for number, download in enumerate(downloads)]
+    return Downloads(
+        downloads[0].sparkSession.createDataFrame(headings, "download int, headings array<string>"),
+        reduce(DataFrame.unionByName, [rows(*numbered) for numbered in enumerate(downloads)]),
+    )
+
+
+def flatten_downloads(downloads: Downloads) -> DataFrame:
+    """One row per ticker and day of downloads that have a column for each field and ticker.
+
+    Headings are the pairs that pandas writes for columns with two levels,
+    beside one column of dates.  The result has the price columns and
+    ``label``, the ticker exactly as in its headings.  Days on which a ticker
+    has no value in any field give no row; a field without a column is NULL.
+    Headings are read once per download, and all rows in one pass, however
+    many downloads there are.
+    """
     types = {f.name: f.dataType for f in schemas.PRICE_BARS.fields}
 
-    def value(found: dict[str, str], column: str) -> Column:
-        missing = F.lit(None).cast(types[column])
-        if column not in found:
-            return missing.alias(column)
-        number = F.col(found[column]).cast("double")
-        return F.when(valid_number(number), F.col(found[column])).cast(types[column]).alias(column)
+    def value(ticker: Column, column: str) -> Column:
+        text = F.get("cells", ticker[column])
+        # Whole numbers are not read as floating point, which would round large ones.
+        exact = text.cast("decimal(38,6)") if isinstance(types[column], T.LongType) else text
+        return F.when(valid_number(text.cast("double")), exact).cast(types[column]).alias(column)
 
     columns = list(DOWNLOAD_FIELDS.values())
-    # Columns are taken by position: tickers may differ only in case, which Spark's names don't tell apart.
-    bars = [F.struct(F.lit(t).alias("label"), *(value(found, c) for c in columns)) for t, found in tickers.items()]
-    types_of_bar = ", ".join(f"{c}: {types[c].simpleString()}" for c in columns)
-    every = F.array(*bars).cast(f"array<struct<label: string, {types_of_bar}>>")
+    layouts = downloads.headings.select("download", F.udf(read_layout, _LAYOUT)("headings").alias("layout"))
+    bars = F.transform("layout.tickers", lambda t: F.struct(t["label"].alias("label"), *(value(t, c) for c in columns)))
     return (
-        download.toDF(*names)
-        .select(F.to_date(date).cast("timestamp_ntz").alias("bar_date"), F.explode(every).alias("bar"))
+        downloads.rows.join(sized_broadcast(layouts), "download")
+        .select(F.to_date(F.get("cells", F.col("layout.date"))).cast("timestamp_ntz").alias("bar_date"), F.explode(bars).alias("bar"))
         .select("bar_date", "bar.*")
         .where(F.coalesce(*(F.col(c).cast("double") for c in columns)).isNotNull())
     )
 
 
+def flatten_download(download: DataFrame) -> DataFrame:
+    """One row per ticker and day of a single download (see ``flatten_downloads``)."""
+    return flatten_downloads(stack_downloads([download]))
+
+
 def of_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """Bars of the tickers in a table, chosen while the prices are scanned if the table is small."""
     return prices.join(sized_broadcast(tickers.select("ticker").distinct()), "ticker", "left_semi")

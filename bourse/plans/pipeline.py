@@ -96,10 +96,10 @@ def load_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake)
     return log.read()
 
 
-def load_wide_downloads(spark: SparkSession, downloads: list[DataFrame], lake: Lake) -> DataFrame:
+def load_wide_downloads(spark: SparkSession, downloads: ingest.Downloads | list[DataFrame], lake: Lake) -> DataFrame:
     """Append downloads with a column per field and ticker to the bronze price log, as one load."""
-    rows = reduce(DataFrame.unionByName, map(ingest.flatten_download, downloads))
-    return load_price_downloads(spark, rows, lake)
+    stacked = downloads if isinstance(downloads, ingest.Downloads) else ingest.stack_downloads(downloads)
+    return load_price_downloads(spark, ingest.flatten_downloads(stacked), lake)
 
 
 def ingest_company_profiles(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:

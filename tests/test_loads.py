@@ -93,6 +93,19 @@ def test_wide_downloads_become_rows(spark, scratch):
         ingest.flatten_download(wide.drop("('Date', '')"))
 
 
+def test_many_wide_downloads_are_read_in_one_pass(spark, scratch):
+    # Made-up volumes, each too large to be exact in floating point, in 300 downloads of two tickers.
+    count, volume = 300, 2**60 + 1
+    numbers = spark.range(count).selectExpr("cast(id as int) as download")
+    heading = lambda field, letter: F.concat(F.lit(f"('{field}', '{letter}"), F.col("download").cast("string"), F.lit("')"))
+    headings = numbers.select("download", F.array(F.lit("Date"), heading("Volume", "A"), heading("Close", "B")).alias("headings"))
+    cells = F.array(F.lit("2025-01-02"), (F.col("download") + F.lit(volume)).cast("string"), F.lit("1.5"))
+    downloads = ingest.Downloads(headings, numbers.select("download", cells.alias("cells")))
+    assert "Union" not in ingest.flatten_downloads(downloads)._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.ticker: (r.bar_close, r.bar_volume) for r in pipeline.load_wide_downloads(spark, downloads, Lake(scratch)).collect()}
+    assert found == {f"A{n}": (None, volume + n) for n in range(count)} | {f"B{n}": (1.5, None) for n in range(count)}
+
+
 def test_downloads_are_stamped(spark, small_landing, scratch):
     bars = read_landed(spark, small_landing, "price_bars").where("ticker is not null")
     downloads = bars.withColumnRenamed("ticker", "label").drop("ingestion_time")
