@@ -77,14 +77,19 @@ def latest_copies(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_silver_copies(rows: DataFrame) -> DataFrame:
+def merge_silver_copies(rows: DataFrame, *carried: str, within: tuple[str, ...] = ()) -> DataFrame:
     """Reduce silver-shaped rows (stored days plus new copies) to the winner per (ticker, date).
 
     The same rule as ``latest_copies``, applied to rows already renamed; used
-    by upserts, where stored rows compete with newly landed copies.
+    by upserts, where stored rows compete with newly landed copies.  Each of
+    ``carried`` keeps its largest value of the day.  Columns ``within`` which
+    all rows of a ticker agree are kept; rows already dealt out by them are not
+    shuffled again.
     """
-    best = rows.groupBy("ticker", "date").agg(F.max(copy_key(renamed=True)).alias("w"))
+    best = rows.groupBy(*within, "ticker", "date").agg(F.max(copy_key(renamed=True)).alias("w"), *(F.max(c).alias(c) for c in carried))
     return best.select(
+        *within,
+        *carried,
         "date",
         "w.open_price",
         "w.high_price",
@@ -96,15 +101,15 @@ def merge_silver_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_return(days: DataFrame, ffill: bool = True) -> DataFrame:
-    """Add ``daily_return`` per ticker in date order.
+def with_daily_return(days: DataFrame, ffill: bool = True, within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``daily_return`` per ticker in date order (``within`` as for ``merge_silver_copies``).
 
     With ``ffill`` a missing close is replaced by the last earlier close before
     comparing (closes 100, 125, NULL, 250, 0, 50 give NULL, 0.25, 0, 1, -1,
     NULL); without it each close is compared with the previous row's close
     only.  A zero previous close gives NULL.
     """
-    w = Window.partitionBy("ticker").orderBy("date")
+    w = Window.partitionBy(*within, "ticker").orderBy("date")
     if ffill:
         filled = F.last("close_price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
         out = days.withColumn("_a", filled).withColumn("_b", F.lag("_a").over(w))

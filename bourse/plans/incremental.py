@@ -9,16 +9,13 @@ and of repeats.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.operators import cleaning, dashboard
-from bourse.plans.joins import sized_broadcast
 from bourse.sources import schemas
-from bourse.sources.storage import BucketedTable, remove_own, write_checkpointed
+from bourse.sources.storage import BUCKET, BucketedTable
 
 VOLATILITY_STORE = T.StructType(
     list(schemas.SILVER_PRICES.fields) + [T.StructField("rolling_volatility", T.DoubleType())]
@@ -37,20 +34,22 @@ def profile_store(spark: SparkSession, path: str, buckets: int = 16) -> Bucketed
     return BucketedTable(spark, path, ["ticker"], schemas.FUNDAMENTALS, buckets)
 
 
-def _as_silver_rows(bronze_batch: DataFrame) -> DataFrame:
-    """New bronze copies reduced within the batch, in silver columns (returns pending)."""
-    return cleaning.latest_copies(bronze_batch).withColumn("daily_return", F.lit(None).cast("double"))
-
-
-def _merge_silver(rows: DataFrame) -> DataFrame:
-    return cleaning.with_daily_return(cleaning.merge_silver_copies(rows)).select(*schemas.SILVER_COLUMNS)
+def _touched(store: BucketedTable, bronze_batch: DataFrame) -> list[int]:
+    """Buckets of the batch's tickers, from the tickers alone."""
+    return store.bucket_ids(bronze_batch.where(F.col("ticker").isNotNull()).select("ticker"))
 
 
 def upsert_silver(store: BucketedTable, bronze_batch: DataFrame) -> list[int]:
-    """Merge a batch of bronze bars into silver by (ticker, day); returns are refreshed."""
-    rows = _as_silver_rows(bronze_batch).persist()
-    ids = store.upsert(rows, _merge_silver)
-    rows.unpersist()
+    """Merge a batch of bronze bars into silver by (ticker, day); returns are refreshed.
+
+    Stored rows are shuffled once: the merge, the returns and the write all
+    work on whole buckets.
+    """
+    ids = _touched(store, bronze_batch)
+    if ids:
+        rows = store.read_buckets(ids).drop("daily_return").unionByName(cleaning.latest_copies(bronze_batch))
+        merged = cleaning.merge_silver_copies(store.by_bucket(rows), within=(BUCKET,))
+        store.replace_buckets(ids, cleaning.with_daily_return(merged, within=(BUCKET,)))
     return ids
 
 
@@ -58,29 +57,23 @@ def refresh_volatility(store: BucketedTable, bronze_batch: DataFrame) -> list[in
     """Merge a batch; returns and volatility change only where a close did, and on the later days of that ticker.
 
     Most of a batch repeats bars that are stored already.  Tickers without a
-    new or restated close keep their stored figures and need no window, and so
-    do the days of other tickers before their first changed one.
+    new or restated close keep their stored figures, and so do the days of
+    other tickers before their first changed one.  Stored figures travel with
+    their rows, which are shuffled once, in whole buckets.
     """
-    spark, staging = store.spark, f"{store.path}_updates/{uuid.uuid4().hex}"
-    copies = write_checkpointed(cleaning.latest_copies(bronze_batch), f"{staging}/copies")
-    ids = store.bucket_ids(copies)
+    ids = _touched(store, bronze_batch)
     if not ids:
         return ids
-    stored, touched = store.read_buckets(ids), sized_broadcast(copies.select("ticker").distinct())
-    known = stored.join(touched, "ticker", "left_semi")
     figures = ["daily_return", "rolling_volatility"]
-    before = known.select("ticker", "date", F.col("close_price").alias("_close"), *(F.col(c).alias(f"_{c}") for c in figures), F.lit(True).alias("_known"))
-    merged = cleaning.merge_silver_copies(known.drop(*figures).unionByName(copies)).join(before, ["ticker", "date"], "left")
-    merged = write_checkpointed(merged, f"{staging}/merged")
-    changed = F.col("_known").isNull() | ~F.col("close_price").eqNullSafe(F.col("_close"))
-    since = sized_broadcast(merged.where(changed).groupBy("ticker").agg(F.min("date").alias("_since")))
-    renewed = dashboard.price_volatility(cleaning.with_daily_return(merged.join(since, "ticker")))
-    renewed = renewed.select(
-        *cleaning.SILVER_FIELDS, *(F.when(F.col("date") < F.col("_since"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in figures)
-    )
-    same = merged.join(since, "ticker", "left_anti").select(*cleaning.SILVER_FIELDS, *(F.col(f"_{c}").alias(c) for c in figures))
-    store.replace_buckets(ids, stored.join(touched, "ticker", "left_anti").unionByName(same).unionByName(renewed))
-    remove_own(spark, staging)
+    stored = store.read_buckets(ids).withColumn("_stored", F.struct("close_price", *figures)).drop(*figures)
+    rows = stored.unionByName(cleaning.latest_copies(bronze_batch), allowMissingColumns=True)
+    merged = cleaning.merge_silver_copies(store.by_bucket(rows), "_stored", within=(BUCKET,))
+    changed = F.col("_stored").isNull() | ~F.col("close_price").eqNullSafe(F.col("_stored.close_price"))
+    by_day = Window.partitionBy(BUCKET, "ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    renewed = cleaning.with_daily_return(merged.withColumn("_renew", F.max(changed).over(by_day)), within=(BUCKET,))
+    renewed = renewed.withColumn("rolling_volatility", dashboard.rolling_volatility(renewed, [BUCKET, "ticker"], ["date"]))
+    kept = (F.when(F.col("_renew"), F.col(c)).otherwise(F.col(f"_stored.{c}")).alias(c) for c in figures)
+    store.replace_buckets(ids, renewed.select(BUCKET, *cleaning.SILVER_FIELDS, *kept))
     return ids
 
 

@@ -310,25 +310,32 @@ class BucketedTable:
         rows = df.select(self.bucket.alias(BUCKET)).distinct().collect()
         return sorted(r[0] for r in rows)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket, shuffled so that each bucket lies in one task.
+
+        Groups and windows by bucket and key need no further shuffle, nor does
+        ``replace_buckets`` on their result.
+        """
+        return rows.withColumn(BUCKET, self.bucket).repartition(BUCKET)
+
     def replace_buckets(self, ids: list[int], content: DataFrame) -> None:
         """Make ``content`` the whole content of buckets ``ids``.
 
         ``content`` must hold at least one row in each bucket of ``ids``: an
         upsert keeps every key it was given, so an emptied bucket is refused.
+        Rows that kept their bucket from ``by_bucket`` are written as they lie.
         """
         if not ids:
             return
         version, published = uuid.uuid4().hex, self._manifests()
         written = f"{self.path}/{VERSION}={version}"
-        (
-            content.select(*self.schema.fieldNames())
-            .withColumn(BUCKET, self.bucket)
+        if BUCKET in content.columns:
+            placed = content.select(*self.schema.fieldNames(), BUCKET)
+        else:
             # Group rows by bucket, but let adaptive execution split a large bucket over
             # several tasks (and files) and merge small ones.
-            .hint("rebalance", BUCKET)
-            .write.partitionBy(BUCKET)
-            .parquet(written)
-        )
+            placed = content.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+        placed.write.partitionBy(BUCKET).parquet(written)
         prefix = f"{BUCKET}="
         filled = {int(n[len(prefix):]) for n in list_names(self.spark, written) if n.startswith(prefix)}
         emptied = sorted(set(ids) - filled)

@@ -13,7 +13,7 @@ from bourse import jobs
 from bourse.operators import dashboard, ingest
 from bourse.plans import incremental, pipeline
 from bourse.sources.landed import read_landed, stream_landed
-from bourse.sources.storage import BucketedTable, Lake
+from bourse.sources.storage import BUCKET, BucketedTable, Lake
 from bourse.streaming import bars as streams
 
 
@@ -94,3 +94,26 @@ def test_readers_of_one_company_skip_most_of_the_fact(spark, small_landing, scra
     wanted = keys[0].min
     assert len(files) >= 4
     assert sum(k.min <= wanted <= k.max for k in keys) <= len(files) // 2
+
+
+def shuffles_of_a_second_batch(store, update, bars, monkeypatch):
+    """Keys of the shuffles that merge a batch into stored rows, the write included."""
+    update(store, bars)
+    plans = []
+    write = store.replace_buckets
+
+    def watched(ids, content):
+        plans.append(content._jdf.queryExecution().executedPlan().toString())
+        assert BUCKET in content.columns
+        write(ids, content)
+
+    monkeypatch.setattr(store, "replace_buckets", watched)
+    update(store, bars)
+    return [line.split("hashpartitioning(")[1].split("#")[0] for line in plans[0].splitlines() if "Exchange" in line]
+
+
+def test_stored_volatility_is_shuffled_once_per_batch(spark, small_landing, scratch, monkeypatch):
+    bars = ingest.bronze_prices(read_landed(spark, small_landing, "price_bars"))
+    store = incremental.volatility_store(spark, f"{scratch}/store", buckets=4)
+    # The batch is reduced to one copy per ticker and day, then joins the stored rows in their buckets.
+    assert shuffles_of_a_second_batch(store, incremental.refresh_volatility, bars, monkeypatch) == ["bucket", "ticker"]
