@@ -117,3 +117,9 @@ def test_stored_volatility_is_shuffled_once_per_batch(spark, small_landing, scra
     store = incremental.volatility_store(spark, f"{scratch}/store", buckets=4)
     # The batch is reduced to one copy per ticker and day, then joins the stored rows in their buckets.
     assert shuffles_of_a_second_batch(store, incremental.refresh_volatility, bars, monkeypatch) == ["bucket", "ticker"]
+
+
+def test_stored_silver_is_shuffled_once_per_batch(spark, small_landing, scratch, monkeypatch):
+    bars = ingest.bronze_prices(read_landed(spark, small_landing, "price_bars"))
+    store = incremental.silver_store(spark, f"{scratch}/store", buckets=4)
+    assert shuffles_of_a_second_batch(store, incremental.upsert_silver, bars, monkeypatch) == ["bucket", "ticker"]
