@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from bourse import jobs
-from bourse.operators import correlation, insights
+from bourse.operators import cleaning, correlation, insights
 from bourse.sources import schemas
 
 BASE = dt.datetime(2024, 1, 1)
@@ -238,3 +238,32 @@ def test_sector_figures_are_summed_where_pairs_arise(spark, small_landing):
     # Only partial sums of sector pairs are shuffled, never ticker pairs or their returns.
     assert product and above.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning" in above.split("partial_count")[0]
+
+
+def test_blocks_of_returns_are_shuffled_once(spark, small_landing):
+    plan = jobs.sector_correlation(spark, small_landing)._jdf.queryExecution().executedPlan().toString()
+    product = plan.partition("CartesianProduct")[2]
+    # Each side of the product deals series out to their blocks and gathers them there.
+    assert product.count("- Exchange ") == 2
+
+
+def test_returns_need_only_closes(spark):
+    day = dt.datetime(2024, 1, 2)
+    rows = [
+        (BASE, 10.0, 1, "A", LOAD),
+        (day, 12.0, 1, "A", LOAD),  # of two copies of one load the larger close wins, not the larger volume
+        (day, 11.0, 9, "A", LOAD),
+        (day, 99.0, 9, "A", LOAD - dt.timedelta(days=1)),
+        (dt.datetime(2024, 1, 3), math.nan, 1, "A", LOAD),
+        (BASE, 10.0, 1, None, LOAD),
+    ]
+    bronze = spark.createDataFrame(
+        [(d, c, c, c, c, v, t, at) for d, c, v, t, at in rows],
+        "bar_date timestamp_ntz, bar_open double, bar_high double, bar_low double, bar_close double, "
+        "bar_volume bigint, ticker string, ingestion_time timestamp_ntz",
+    )
+    returns = cleaning.silver_returns(bronze)
+    assert "bar_volume" not in returns._jdf.queryExecution().optimizedPlan().toString().partition("LogicalRDD")[0]
+    got = [tuple(r) for r in returns.orderBy("date").collect()]
+    assert got == [("A", BASE, None), ("A", day, pytest.approx(0.2)), ("A", dt.datetime(2024, 1, 3), 0.0)]
+    assert got == [tuple(r) for r in cleaning.silver_prices(bronze).orderBy("date").select("ticker", "date", "daily_return").collect()]
