@@ -335,7 +335,8 @@ class BucketedTable:
             # Group rows by bucket, but let adaptive execution split a large bucket over
             # several tasks (and files) and merge small ones.
             placed = content.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
-        placed.write.partitionBy(BUCKET).parquet(written)
+        # Buckets are written anew with each batch; Zstandard makes them smaller than the default codec.
+        placed.write.partitionBy(BUCKET).option("compression", "zstd").parquet(written)
         prefix = f"{BUCKET}="
         filled = {int(n[len(prefix):]) for n in list_names(self.spark, written) if n.startswith(prefix)}
         emptied = sorted(set(ids) - filled)

@@ -123,3 +123,10 @@ def test_stored_silver_is_shuffled_once_per_batch(spark, small_landing, scratch,
     bars = ingest.bronze_prices(read_landed(spark, small_landing, "price_bars"))
     store = incremental.silver_store(spark, f"{scratch}/store", buckets=4)
     assert shuffles_of_a_second_batch(store, incremental.upsert_silver, bars, monkeypatch) == ["bucket", "ticker"]
+
+
+def test_stored_buckets_are_compressed_well(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/table", ["id"], spark.range(0).schema, buckets=2)
+    table.upsert(spark.range(100), lambda rows: rows)
+    files = glob.glob(f"{scratch}/table/version=*/bucket=*/*.parquet")
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
